@@ -162,3 +162,9 @@ SELECT strftime(shard_date, '%Y%m') AS year_month, site_id, setup, sum(played_se
        count(*) FILTER (WHERE rounds_date_id <> CAST(strftime(shard_date, '%Y%m%d') AS BIGINT)) AS late
 FROM fact_overview GROUP BY ALL
 """
+
+# Reference SQL (DuckDB): extracts of every month from January to June 2024.
+EXPORT_MONTHLY_FACTS_FIRST_HALF_SQL = f"""
+SELECT {_RELABEL_SELECT}, strftime(shard_date, '%Y%m') AS year_month FROM fact_overview
+WHERE shard_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
+"""

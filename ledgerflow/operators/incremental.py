@@ -6,32 +6,12 @@ import datetime as dt
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.sinks import replace_table, write_full_refresh
-
-_MISSING_TABLE_ERRORS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
-
-def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """The table at ``path``, or None when it does not exist (or holds no data files yet)."""
-    try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(path)
-        if schema is None:
-            df.schema  # resolve now so a missing table surfaces here
-        return df
-    except AnalysisException as err:
-        condition = err.getCondition() or ""
-        if any(code in condition or code in str(err) for code in _MISSING_TABLE_ERRORS):
-            return None
-        raise
-
+from ..sources.tables import read_if_exists
 
 def stored_columns(spark: SparkSession, path: str) -> list[str] | None:
     """Column names of the table as stored (partition columns included), or None."""

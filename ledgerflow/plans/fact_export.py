@@ -13,9 +13,10 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.dates import yyyymm, yyyymmdd
-from ..sources.schemas import FACT_OVERVIEW_LABELS
+from ..sources.schemas import FACT_OVERVIEW, FACT_OVERVIEW_LABELS
 from ..sources.sinks import overwrite_partitions
 
 EXTRACT_PARTITION = "year_month"
@@ -26,6 +27,19 @@ def extract_label(column: str) -> str:
     return FACT_OVERVIEW_LABELS[column].replace(" ", "_")
 
 
+def extract_schema() -> T.StructType:
+    """Schema of the stored extracts: the 28 labelled columns, then ``year_month``."""
+    types = {f.name: f.dataType for f in FACT_OVERVIEW.fields}
+    return T.StructType(
+        [T.StructField(extract_label(c), types[c]) for c in FACT_OVERVIEW_LABELS]
+        + [T.StructField(EXTRACT_PARTITION, T.StringType())]
+    )
+
+
+def read_extracts(spark, target: str) -> DataFrame:
+    return spark.read.schema(extract_schema()).parquet(target)
+
+
 def relabel(fact: DataFrame) -> DataFrame:
     """The 28 overview columns renamed to their labels in one projection (so no chain of
     renames can collide under case-insensitive resolution); ``shard_date`` is dropped."""

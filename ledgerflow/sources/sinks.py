@@ -10,8 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import run_folder
+from .tables import read_if_exists
 
 
 def write_full_refresh(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -64,3 +66,29 @@ def empty_partitions(spark: SparkSession, df_schema, path: str, column: str, val
     empty = spark.createDataFrame([], data_schema)
     for value in values:
         empty.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+
+
+def upsert_partitions(
+    updates: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    partition_by: Sequence[str],
+    schema,
+) -> None:
+    """Upsert ``updates`` into the partitioned table at ``path`` by ``keys`` (NULLs equal).
+
+    Only partitions that receive updates are read and rewritten: their current rows minus the
+    updated keys, plus the updates, are staged and then overwrite those partitions. Applying
+    the same updates twice gives the same table."""
+    spark = updates.sparkSession
+    staged_updates = stage(updates.select(*schema.fieldNames()), "upsert-updates")
+    existing = read_if_exists(spark, path, schema)
+    if existing is None:
+        new_rows = staged_updates
+    else:
+        touched = staged_updates.select(*partition_by).distinct()
+        part_match = [existing[c].eqNullSafe(touched[c]) for c in partition_by]
+        current = existing.join(F.broadcast(touched), part_match, "left_semi")
+        key_match = [current[c].eqNullSafe(staged_updates[c]) for c in keys]
+        new_rows = current.join(staged_updates, key_match, "left_anti").unionByName(staged_updates)
+    overwrite_partitions(stage(new_rows, "upsert-partitions"), path, partition_by)

@@ -6,6 +6,7 @@ declared schema, so scans prune columns and push filters into Parquet.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -46,6 +47,7 @@ def read_stream_table(
     schema: T.StructType,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
     """Read the Parquet files of ``folder`` matching ``file_glob`` as a stream.
 
@@ -54,6 +56,28 @@ def read_stream_table(
     nor repeats a file.
     """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+_MISSING_TABLE_ERRORS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The table at ``path``, or None when it does not exist (or holds no data files yet)."""
+    try:
+        reader = spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        df = reader.parquet(path)
+        if schema is None:
+            df.schema  # resolve now so a missing table surfaces here
+        return df
+    except AnalysisException as err:
+        condition = err.getCondition() or ""
+        if any(code in condition or code in str(err) for code in _MISSING_TABLE_ERRORS):
+            return None
+        raise
