@@ -10,12 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.dates import truncate_period
 from ..operators.relational import join_dimension
 from ..sources.schemas import LEAD_DIMENSIONS, PERSON_ATTRIBUTES
+from ..sources.sinks import overwrite_partitions
 
 # KPI names, in table order, with the exact status each counts. "count_leads_generated" counts
 # every event; "count_unknown" counts events whose status is present but none of the four.
@@ -123,3 +127,61 @@ def kpis_wide(kpis: DataFrame) -> DataFrame:
         F.max(F.when(F.col("kpiName") == F.lit(k), F.col("kpi_value").cast("bigint"))).alias(k) for k in KPI_NAMES
     ]
     return kpis.groupBy(*keys).agg(*cells)
+
+
+# The KPI table is stored partitioned by period type and period date, so a refresh can
+# replace just the periods it recomputes.
+KPI_PARTITIONS = ["periodType", "date"]
+
+
+def kpi_table_schema() -> T.StructType:
+    """The stored KPI table: partition columns (period type, date) last."""
+    return T.StructType(
+        [
+            T.StructField("kpiName", T.StringType()),
+            T.StructField("kpi_value", T.StringType()),
+            T.StructField("aggregationLevel", T.StringType()),
+            *[T.StructField(d, T.StringType()) for d in LEAD_DIMENSIONS],
+            T.StructField("periodType", T.StringType()),
+            T.StructField("date", T.DateType()),
+        ]
+    )
+
+
+def read_kpi_table(spark, path: str) -> DataFrame:
+    return spark.read.schema(kpi_table_schema()).parquet(path).select(*KPI_COLUMNS)
+
+
+def write_kpi_partitions(kpis: DataFrame, path: str) -> None:
+    """Write KPI rows, replacing exactly the (period type, date) partitions they cover."""
+    overwrite_partitions(kpis.select(*kpi_table_schema().fieldNames()), path, KPI_PARTITIONS)
+
+
+def touched_periods(batch: DataFrame, periods: Mapping[str, str] = PERIODS) -> list[tuple[str, dt.date | None]]:
+    """(period type, period date) pairs that events of ``batch`` fall in (bounded by the
+    calendar: two periods per week and month touched)."""
+    fan = F.array(
+        *[F.struct(F.lit(p).alias("periodType"), truncate_period("kafka_created", u).alias("date")) for p, u in periods.items()]
+    )
+    rows = batch.select(F.inline(fan)).distinct().collect()
+    return sorted(((r.periodType, r.date) for r in rows), key=lambda t: (t[0], t[1] or dt.date.min))
+
+
+def refresh_periods(leads: DataFrame, persons: DataFrame, batch: DataFrame, path: str) -> list[tuple]:
+    """Recompute the KPI periods that ``batch`` touches from ``leads`` (all events, the batch
+    included) and replace just those partitions of the KPI table at ``path``. Untouched
+    periods are not rewritten; running it again with the same batch changes nothing.
+    Returns the refreshed periods."""
+    touched = touched_periods(batch)
+    if not touched:
+        return []
+    dated = [d for _, d in touched if d is not None]
+    relevant = leads
+    if dated and all(d is not None for _, d in touched):
+        # Every touched period starts on or after the earliest touched date: prune the scan.
+        relevant = leads.where(F.col("kafka_created") >= F.lit(dt.datetime.combine(min(dated), dt.time())))
+    keys = F.struct(F.col("periodType"), F.col("date"))
+    wanted = F.array(*[F.struct(F.lit(p).alias("periodType"), F.lit(d).cast("date").alias("date")) for p, d in touched])
+    fresh = lead_kpis(relevant, persons).where(F.array_contains(wanted, keys))
+    write_kpi_partitions(fresh, path)
+    return touched

@@ -11,7 +11,6 @@ state holds one count per KPI row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans import lead_kpis as kpi
@@ -20,20 +19,6 @@ from ..sources.sinks import upsert_partitions
 KPI_KEY = ["kpiName", "aggregationLevel", "periodType", "date", *kpi.LEAD_DIMENSIONS]
 
 
-def kpi_table_schema() -> T.StructType:
-    """The stored KPI table: partition columns (period type, date) last."""
-    return T.StructType(
-        [
-            T.StructField("kpiName", T.StringType()),
-            T.StructField("kpi_value", T.StringType()),
-            T.StructField("aggregationLevel", T.StringType()),
-            *[T.StructField(d, T.StringType()) for d in kpi.LEAD_DIMENSIONS],
-            T.StructField("periodType", T.StringType()),
-            T.StructField("date", T.DateType()),
-        ]
-    )
-
-
 def start_lead_kpis_stream(
     events: DataFrame,
     persons: DataFrame,
@@ -44,7 +29,7 @@ def start_lead_kpis_stream(
     """Start the stream from ``events`` (a streaming DataFrame of lead events) into the KPI
     table at ``table_path``, partitioned by period type and date."""
     rows = kpi.lead_kpis(events, persons)
-    schema = kpi_table_schema()
+    schema = kpi.kpi_table_schema()
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         upsert_partitions(batch, table_path, KPI_KEY, ["periodType", "date"], schema)
@@ -55,4 +40,4 @@ def start_lead_kpis_stream(
 
 
 def read_kpi_table(spark, table_path: str) -> DataFrame:
-    return spark.read.schema(kpi_table_schema()).parquet(table_path).select(*kpi.KPI_COLUMNS)
+    return kpi.read_kpi_table(spark, table_path)
