@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import days_between
 from ..operators.quality import rules_to_rows
 from ..plans import round_load as rl
+from ..plans.session_anomalies import anomaly_scores
 from ..session import run_folder
 from ..sources.schemas import ROUND_TARGET_COLUMNS
 from ..sources.tables import read_named
@@ -179,6 +180,11 @@ def round_bet_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def round_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bot-likeness score of every game session from its round rhythm and stakes."""
+    return anomaly_scores(read_named(spark, tables_dir, "game_rounds"))
+
+
 def _round_load_sql(tenants_sql: str, days_lo: str, days_hi: str, start: str, as_of: str, auto: bool,
                     range_end: str) -> str:
     if auto:
