@@ -136,3 +136,25 @@ SELECT coalesce(CAST(max(last_modified_date) AS DATE), DATE '2024-01-01') AS win
        DATE '2024-07-01' AS window_end
 FROM calculation_inputs
 """
+
+# Reference SQL (DuckDB): rule counts over the wide table with its stored columns.
+CHECK_CALCULATION_TARGET_SQL = """
+SELECT 'duplicate_oid' AS rule, count(*) - count(DISTINCT calculation_oid) AS violations FROM calculation_inputs
+UNION ALL
+SELECT 'null_' || name AS rule, nulls AS violations FROM (
+  UNPIVOT (SELECT count(*) FILTER (WHERE calculation_oid IS NULL) AS calculation_oid,
+                  count(*) FILTER (WHERE created_date IS NULL) AS created_date,
+                  count(*) FILTER (WHERE last_modified_date IS NULL) AS last_modified_date,
+                  count(*) FILTER (WHERE annual_mileage IS NULL) AS annual_mileage,
+                  count(*) FILTER (WHERE cover__type IS NULL) AS cover__type,
+                  count(*) FILTER (WHERE driver__age IS NULL) AS driver__age,
+                  count(*) FILTER (WHERE no_claims_years IS NULL) AS no_claims_years,
+                  count(*) FILTER (WHERE notes IS NULL) AS notes,
+                  count(*) FILTER (WHERE payment_frequency IS NULL) AS payment_frequency,
+                  count(*) FILTER (WHERE postcode IS NULL) AS postcode,
+                  count(*) FILTER (WHERE start_date IS NULL) AS start_date,
+                  count(*) FILTER (WHERE vehicle_make IS NULL) AS vehicle_make,
+                  count(*) FILTER (WHERE vehicle_model IS NULL) AS vehicle_model
+           FROM calculation_inputs)
+  ON COLUMNS(*) INTO NAME name VALUE nulls)
+"""

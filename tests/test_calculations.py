@@ -121,3 +121,44 @@ def test_names_normalise_and_values_join(spark):
     assert names == ["a_b", "e", "n__1", "z"]
     assert (row["a_b"], row["e"], row["n__1"], row["z"]) == ("xy", "not applicable", "1.5", "unknown")
     assert row["last_modified_date"] == dt.datetime(2024, 1, 2, 0, 0, 0, 123000)
+
+
+def test_attribute_names_new_names_and_history_match_model(spark, sf001, docs):
+    names = {}
+    for js, oid, c, m, inputs in docs:
+        for n, _ in inputs:
+            if n is not None:
+                names.setdefault(model.norm(n), [set(), set()])
+                names[model.norm(n)][0].add(n)
+                names[model.norm(n)][1].add(oid)
+    got = {(r.inputs_name, r.spellings, r.documents, r.clashes_fixed) for r in jobs.calculation_attribute_names(spark, sf001).collect()}
+    assert got == {(n, len(s), len(d), n in model.FIXED) for n, (s, d) in names.items()}
+
+    june = {model.norm(n) for d in model.in_window(docs, dt.date(2024, 6, 1), dt.date(2024, 7, 1)) for n, _ in d[4] if n is not None}
+    cols = {c.lower() for c in pq.read_table(f"{sf001}/calculation_inputs.parquet").column_names}
+    assert {r.inputs_name for r in jobs.new_calculation_attributes(spark, sf001).collect()} == {n for n in june if n.lower() not in cols}
+
+    versions = {}
+    for js, oid, c, m, inputs in docs:
+        versions.setdefault(oid, set()).add((m, c, tuple(inputs)))
+    want = {}
+    for oid, vs in versions.items():
+        prev = {}
+        for m, c, inputs in sorted(vs, key=lambda v: (v[0], repr(v))):
+            by_name = {}
+            for n, v in inputs:
+                if n is not None:
+                    by_name.setdefault(model.norm(n), []).append(v if v is not None else "unknown")
+            for n, cell in model.cells(by_name).items():
+                cell = "".join(sorted(set(by_name[n])))
+                cnt = want.setdefault((oid, n), [0, 0])
+                cnt[0] += 1
+                if n in prev and prev[n] != cell:
+                    cnt[1] += 1
+                prev[n] = cell
+    got = {(r.calculation_oid, r.inputs_name): [r.versions, r.changes] for r in jobs.calculation_value_history(spark, sf001).collect()}
+    assert got == want
+
+
+def test_check_target_matches_sql(spark, sf001):
+    assert_same_rows(jobs.check_calculation_target(spark, sf001), duck(sf001), jobs.CHECK_CALCULATION_TARGET_SQL)
