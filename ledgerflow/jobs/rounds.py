@@ -27,7 +27,8 @@ def working_target(spark: SparkSession, tables_dir: str, name: str) -> str:
     """A working copy of the round target, partitioned by day, in a fresh run folder."""
     path = f"{run_folder(spark, name)}/round"
     staged = read_named(spark, tables_dir, "staged_rounds").select(*ROUND_TARGET_COLUMNS)
-    staged.write.partitionBy("date").parquet(path)
+    # Spread the copy over tasks by day, so each task writes whole days in parallel.
+    staged.repartition("date").write.partitionBy("date").parquet(path)
     return path
 
 

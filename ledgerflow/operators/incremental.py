@@ -79,12 +79,3 @@ def record_journal(spark: SparkSession, journal: str, run_id: str, status: str,
         .write.mode("append")
         .parquet(journal)
     )
-
-
-def unfinished_runs(spark: SparkSession, journal: str) -> DataFrame | None:
-    """Journal entries of runs that were planned but never marked done."""
-    log = read_if_exists(spark, journal)
-    if log is None:
-        return None
-    done = log.where(F.col("status") == "done").select("run_id").distinct()
-    return log.where(F.col("status") == "planned").join(done, "run_id", "left_anti")

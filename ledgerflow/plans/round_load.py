@@ -21,13 +21,14 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import END_OF_DAY, as_date, days_between
-from ..operators.incremental import ensure_table, new_run_id, read_if_exists, record_journal, unfinished_runs
+from ..operators.incremental import ensure_table, new_run_id, read_if_exists, record_journal
+from ..session import run_folder
 from ..sources.schemas import ROUND_LOAD_PLAN, ROUND_TARGET, ROUND_TARGET_COLUMNS
-from ..sources.sinks import empty_partitions, overwrite_partitions, stage
+from ..sources.sinks import empty_partitions, overwrite_partitions
 
 # Overlap re-read before a tenant's newest loaded row in automatic mode.
 AUTO_OVERLAP = dt.timedelta(minutes=5)
@@ -190,27 +191,42 @@ def new_day_contents(target: DataFrame, sources: DataFrame, plan: DataFrame, pla
     return kept.unionByName(added)
 
 
-def apply_plan(spark: SparkSession, target_path: str, sources: DataFrame, plan_rows: Sequence[tuple]) -> None:
-    """Replace the planned ranges of the target at ``target_path`` by the tagged tenant
-    ``sources``. Raises before writing if an added row's setup differs from its tenant's.
-    Days left without rows are emptied. Repeating the same plan changes nothing."""
-    if not plan_rows:
-        return
-    target = spark.read.schema(ROUND_TARGET).parquet(target_path).select(*ROUND_TARGET_COLUMNS)
-    contents = stage(new_day_contents(target, sources, plan_frame(spark, plan_rows), plan_rows), "round-load-days")
-    bad = contents.where(F.col("__setup_mismatch")).limit(5).collect()
-    if bad:
+def stage_plan(spark: SparkSession, target_path: str, sources: DataFrame, plan_rows: Sequence[tuple], staged_path: str) -> None:
+    """Write the new contents of every planned day to ``staged_path``; the target is not
+    touched. Raises if an added row's setup differs from its tenant's (counted while the
+    staged copy is written, so the check costs no extra pass)."""
+    target = read_target(spark, target_path)
+    contents = new_day_contents(target, sources, plan_frame(spark, plan_rows), plan_rows)
+    checks = Observation("round_load_checks")
+    contents.observe(checks, F.count_if(F.col("__setup_mismatch")).alias("mismatches")).write.parquet(staged_path)
+    if checks.get["mismatches"]:
+        bad = spark.read.parquet(staged_path).where(F.col("__setup_mismatch")).limit(5).collect()
         raise ValueError(
-            "source rows whose setup differs from their tenant's: "
+            f"{checks.get['mismatches']} source rows whose setup differs from their tenant's, e.g. "
             + ", ".join(f"setup {r.setup} on {r.date}" for r in bad)
         )
-    new_rows = contents.drop("__setup_mismatch")
-    overwrite_partitions(new_rows, target_path, ["date"])
+
+
+def publish_staged(spark: SparkSession, target_path: str, staged_path: str, plan_rows: Sequence[tuple]) -> None:
+    """Overwrite exactly the planned days of the target from the staged copy; planned days
+    that end up without rows are emptied. Repeating it gives the same target."""
+    staged = spark.read.parquet(staged_path).select(*ROUND_TARGET_COLUMNS)
+    overwrite_partitions(staged, target_path, ["date"])
     planned = {r[1] for r in plan_rows}
-    filled = {r.date for r in new_rows.select("date").distinct().collect()}
+    filled = {r.date for r in staged.select("date").distinct().collect()}
     empty_partitions(spark, ROUND_TARGET, target_path, "date", [d.isoformat() for d in sorted(planned - filled)])
 
 
+def apply_plan(spark: SparkSession, target_path: str, sources: DataFrame, plan_rows: Sequence[tuple]) -> None:
+    """Replace the planned ranges of the target by the tagged tenant ``sources`` (staged
+    first, then published). Repeating the same plan changes nothing."""
+    if not plan_rows:
+        return
+    staged_path = f"{run_folder(spark, 'round-load')}/days"
+    stage_plan(spark, target_path, sources, plan_rows, staged_path)
+    publish_staged(spark, target_path, staged_path, plan_rows)
+
+
 def load_rounds(
     spark: SparkSession,
     target_path: str,
@@ -232,32 +248,59 @@ def load_rounds(
     return plan
 
 
+def _journal(target_path: str) -> str:
+    return f"{target_path.rstrip('/')}/{JOURNAL_FOLDER}"
+
+
 def run_plan(spark: SparkSession, target_path: str, rounds: DataFrame, tenants: Sequence[Tenant], plan: Sequence[tuple]) -> None:
-    """Journal ``plan``, apply it, and mark it done."""
+    """Load ``plan`` crash-consistently.
+
+    The journal records the plan and its staging folder ('planned'), then that the new day
+    contents are staged ('staged'), then that the target was overwritten ('done'). A run
+    stopped before 'staged' left the target untouched; one stopped after it is finished from
+    its staged copy (see :func:`resume_loads`)."""
     if not plan:
         return
-    journal = f"{target_path.rstrip('/')}/{JOURNAL_FOLDER}"
+    journal = _journal(target_path)
     run_id = new_run_id()
-    record_journal(spark, journal, run_id, "planned", plan_frame(spark, plan))
-    apply_plan(spark, target_path, tenant_sources(rounds, tenant_frame(spark, tenants)), plan)
-    record_journal(spark, journal, run_id, "done", plan_frame(spark, plan))
+    staged_path = f"{run_folder(spark, 'round-load')}/days"
+    entries = plan_frame(spark, plan).withColumn("staged_path", F.lit(staged_path))
+    record_journal(spark, journal, run_id, "planned", entries)
+    stage_plan(spark, target_path, tenant_sources(rounds, tenant_frame(spark, tenants)), plan, staged_path)
+    record_journal(spark, journal, run_id, "staged", entries)
+    publish_staged(spark, target_path, staged_path, plan)
+    record_journal(spark, journal, run_id, "done", entries)
 
 
 def resume_loads(spark: SparkSession, target_path: str, rounds: DataFrame) -> int:
-    """Replay every journalled load that never finished, with exactly its recorded ranges.
-    Returns the number of runs replayed."""
-    journal = f"{target_path.rstrip('/')}/{JOURNAL_FOLDER}"
-    pending = unfinished_runs(spark, journal)
-    if pending is None:
+    """Finish every journalled load that never reached 'done', with exactly its recorded
+    ranges: from its staged copy when that was complete, else by staging it again (the
+    target was not touched yet). Returns the number of runs finished."""
+    journal = _journal(target_path)
+    log = read_if_exists(spark, journal)
+    if log is None:
         return 0
-    runs = {}
-    for r in pending.orderBy("recorded_at").collect():
-        runs.setdefault(r.run_id, []).append(tuple(r[c] for c in ROUND_LOAD_PLAN.fieldNames()))
-    for run_id, plan in runs.items():
-        tenants = sorted({Tenant(p[3], int(p[4])) for p in plan}, key=lambda t: t.setup)
-        apply_plan(spark, target_path, tenant_sources(rounds, tenant_frame(spark, tenants)), plan)
-        record_journal(spark, journal, run_id, "done", plan_frame(spark, plan))
-    return len(runs)
+    statuses = {}
+    plans = {}
+    for r in log.orderBy("recorded_at").collect():
+        statuses.setdefault(r.run_id, set()).add(r.status)
+        if r.status == "planned":
+            plans.setdefault(r.run_id, []).append((tuple(r[c] for c in ROUND_LOAD_PLAN.fieldNames()), r.staged_path))
+    finished = 0
+    for run_id, entries in plans.items():
+        if "done" in statuses[run_id]:
+            continue
+        plan = [p for p, _ in entries]
+        staged_path = entries[0][1]
+        if "staged" not in statuses[run_id]:
+            tenants = sorted({Tenant(p[3], int(p[4])) for p in plan}, key=lambda t: t.setup)
+            staged_path = f"{run_folder(spark, 'round-load')}/days"
+            stage_plan(spark, target_path, tenant_sources(rounds, tenant_frame(spark, tenants)), plan, staged_path)
+        publish_staged(spark, target_path, staged_path, plan)
+        done = plan_frame(spark, plan).withColumn("staged_path", F.lit(staged_path))
+        record_journal(spark, journal, run_id, "done", done)
+        finished += 1
+    return finished
 
 
 def ensure_round_target(spark: SparkSession, target_path: str) -> DataFrame:
