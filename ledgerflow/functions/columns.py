@@ -18,6 +18,12 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ts_lit(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal with exactly this wall-clock time, whatever the session
+    or machine time zone (built from text, never through an instant)."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def parse_change_time(c: str | Column) -> Column:
     """Parse change-log time text into ``timestamp_ntz``; malformed, empty or null text gives
     null. The zone marker is dropped, so the result does not depend on the session zone."""
@@ -39,7 +45,7 @@ def epoch_millis_to_timestamp(c: str | Column) -> Column:
     text = col_(c).cast("string")
     millis = F.when(F.trim(text).rlike(r"^-?\d+$"), F.trim(text).try_cast("decimal(20,0)"))
     seconds = (millis / F.lit(1000)).cast("decimal(18,3)")
-    return F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return ts_lit(_EPOCH) + F.make_dt_interval(secs=seconds)
 
 
 def is_integer_text(c: str | Column) -> Column:

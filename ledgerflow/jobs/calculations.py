@@ -7,11 +7,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.dates import days_between
 from ..operators.quality import count_rules, rules_to_rows
 from ..plans import calculation_inputs as ci
-from ..session import run_folder
+from ..session import run_folder, small_frame
 from ..sources.sinks import write_full_refresh
 from ..sources.tables import read_named, table_path
 
@@ -19,6 +20,7 @@ AUTO_START = dt.date(2024, 1, 1)
 AS_OF = dt.date(2024, 6, 30)
 JUNE = (dt.date(2024, 6, 1), dt.date(2024, 7, 1))
 RANGE = (dt.date(2024, 6, 1), dt.date(2024, 6, 15))
+WINDOW_SCHEMA = T.StructType([T.StructField("window_start", T.DateType()), T.StructField("window_end", T.DateType())])
 
 
 def _calculations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +75,7 @@ def calculation_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFra
     """The window the next automatic load would read."""
     target = spark.read.parquet(table_path(tables_dir, "calculation_inputs"))
     lo, hi = ci.load_window(target, "a", AUTO_START, as_of=AS_OF)
-    return spark.createDataFrame([(lo, hi)], "window_start date, window_end date")
+    return small_frame(spark, [(lo, hi)], WINDOW_SCHEMA)
 
 
 def load_calculation_inputs_auto(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,14 +6,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.dates import refresh_months
 from ..plans import fact_export as fx
-from ..session import run_folder
+from ..session import run_folder, small_frame
 from ..sources.shards import shard_inventory
 from ..sources.tables import read_named
 
 SHARD_TABLE = "fact_overview"
+RUN_MONTHS = T.StructType(
+    [T.StructField("run", T.StringType()), T.StructField("month_start", T.DateType()), T.StructField("month_end", T.DateType())]
+)
 
 
 def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,9 +60,10 @@ def refresh_month_window(spark: SparkSession, tables_dir: str) -> DataFrame:
         "auto_20240306": refresh_months("a", as_of=dt.date(2024, 3, 6)),
         "manual": refresh_months("m", start=dt.date(2024, 1, 20), end=dt.date(2024, 3, 2)),
     }
-    windows = spark.createDataFrame(
+    windows = small_frame(
+        spark,
         [(run, first, last) for run, months in runs.items() for first, last in months],
-        "run string, month_start date, month_end date",
+        RUN_MONTHS,
     )
     shards = (
         _fact(spark, tables_dir)

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import ts_lit
 from ..functions.dates import days_between
 from ..operators.quality import rules_to_rows
 from ..plans import round_load as rl
@@ -135,8 +136,8 @@ def reconcile_round_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     tenants = _registry_tenants(spark, tables_dir)
     src = (
         _active_sources(spark, tables_dir)
-        .where(F.col("created_at").between(F.lit(dt.datetime.combine(first, dt.time())),
-                                           F.lit(dt.datetime.combine(last, dt.time.max))))
+        .where(F.col("created_at").between(ts_lit(dt.datetime.combine(first, dt.time())),
+                                           ts_lit(dt.datetime.combine(last, dt.time.max))))
         .select(F.col("tenant_setup").alias("setup"), F.to_date("created_at").alias("date"), "id")
     )
     tgt = (

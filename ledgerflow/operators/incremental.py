@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.columns import ts_lit
+from ..session import small_frame
 from ..sources.sinks import replace_table, write_full_refresh
 from ..sources.tables import read_if_exists
 
@@ -43,7 +45,7 @@ def ensure_table(
     defaults = defaults or {}
     existing = read_if_exists(spark, path)
     if existing is None:
-        return write_full_refresh(spark.createDataFrame([], schema), path, partition_by)
+        return write_full_refresh(small_frame(spark, [], schema), path, partition_by)
     missing = [f for f in schema.fields if f.name.lower() not in {c.lower() for c in existing.columns}]
     if not missing:
         return existing
@@ -74,7 +76,7 @@ def record_journal(spark: SparkSession, journal: str, run_id: str, status: str,
     (
         entries.withColumn("run_id", F.lit(run_id))
         .withColumn("status", F.lit(status))
-        .withColumn("recorded_at", F.lit(dt.datetime.now(dt.UTC).replace(tzinfo=None)).cast("timestamp_ntz"))
+        .withColumn("recorded_at", ts_lit(dt.datetime.now(dt.UTC).replace(tzinfo=None)))
         .coalesce(1)
         .write.mode("append")
         .parquet(journal)

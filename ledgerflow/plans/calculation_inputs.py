@@ -23,11 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import epoch_millis_to_timestamp, fill_not_applicable, is_integer_text, normalize_name
+from ..functions.columns import ts_lit, epoch_millis_to_timestamp, fill_not_applicable, is_integer_text, normalize_name
 from ..functions.dates import as_date
 from ..operators.incremental import high_water_mark, read_if_exists
 from ..operators.relational import newest_per_key
-from ..session import DEFAULT_BROADCAST_ROWS, fits_broadcast
+from ..session import DEFAULT_BROADCAST_ROWS, fits_broadcast, small_frame
 from ..sources.schemas import CALCULATION_KEY_COLUMNS
 from ..sources.sinks import replace_table, stage
 
@@ -86,7 +86,7 @@ def in_window(docs: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Versions modified in [start, end)."""
     lo = dt.datetime.combine(start, dt.time())
     hi = dt.datetime.combine(end, dt.time())
-    return docs.where((F.col("last_modified_date") >= F.lit(lo)) & (F.col("last_modified_date") < F.lit(hi)))
+    return docs.where((F.col("last_modified_date") >= ts_lit(lo)) & (F.col("last_modified_date") < ts_lit(hi)))
 
 
 def input_value(value: Column) -> Column:
@@ -203,7 +203,7 @@ def merge_changed(
         raise ValueError(f"batch repeats document ids: {[r[KEY] for r in repeated]}")
     batch_attrs = attribute_columns(batch.columns)
     if target is None:
-        target = batch.sparkSession.createDataFrame([], batch.select(*CALCULATION_KEY_COLUMNS).schema)
+        target = small_frame(batch.sparkSession, [], batch.select(*CALCULATION_KEY_COLUMNS).schema)
     target_attrs = attribute_columns(target.columns)
     all_attrs = sorted(set(target_attrs) | set(batch_attrs))
     columns = [*CALCULATION_KEY_COLUMNS, *all_attrs]
@@ -218,7 +218,7 @@ def merge_changed(
         differs = F.lit(False)
         for c in ["created_date", "last_modified_date", *batch_attrs]:
             differs = differs | ~F.col(c).eqNullSafe(F.col(f"s__{c}"))
-        update = matched & (F.col("last_modified_date") < F.lit(guard_before)) & differs
+        update = matched & (F.col("last_modified_date") < ts_lit(guard_before)) & differs
         out = [F.col(KEY)]
         for c in columns[1:]:
             if c in ("created_date", "last_modified_date") or c in batch_attrs:
@@ -270,7 +270,7 @@ def load_calculation_inputs(
     batch, _names = batch_rows(accepted_documents(calculations), lo, hi)
     if batch.limit(1).count() == 0:
         if target is None:
-            empty = spark.createDataFrame([], batch.select(*CALCULATION_KEY_COLUMNS).schema)
+            empty = small_frame(spark, [], batch.select(*CALCULATION_KEY_COLUMNS).schema)
             return replace_table(empty, target_path)
         return target
     merged = merge_changed(target, batch, dt.datetime.combine(hi, dt.time()))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.columns import ts_lit
 from ..functions.dates import truncate_period
 from ..operators.relational import join_dimension
 from ..sources.schemas import LEAD_DIMENSIONS, PERSON_ATTRIBUTES
@@ -179,7 +180,7 @@ def refresh_periods(leads: DataFrame, persons: DataFrame, batch: DataFrame, path
     relevant = leads
     if dated and all(d is not None for _, d in touched):
         # Every touched period starts on or after the earliest touched date: prune the scan.
-        relevant = leads.where(F.col("kafka_created") >= F.lit(dt.datetime.combine(min(dated), dt.time())))
+        relevant = leads.where(F.col("kafka_created") >= ts_lit(dt.datetime.combine(min(dated), dt.time())))
     keys = F.struct(F.col("periodType"), F.col("date"))
     wanted = F.array(*[F.struct(F.lit(p).alias("periodType"), F.lit(d).cast("date").alias("date")) for p, d in touched])
     fresh = lead_kpis(relevant, persons).where(F.array_contains(wanted, keys))

@@ -23,10 +23,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ..functions.columns import ts_lit
 from ..functions.dates import END_OF_DAY, as_date, days_between
 from ..operators.incremental import ensure_table, new_run_id, read_if_exists, record_journal
-from ..session import run_folder
+from ..session import run_folder, small_frame
 from ..sources.schemas import ROUND_LOAD_PLAN, ROUND_TARGET, ROUND_TARGET_COLUMNS
 from ..sources.sinks import empty_partitions, overwrite_partitions
 
@@ -37,6 +39,7 @@ AUTO_RELOAD_DAYS = 3
 # Days ahead of as_of that the reference creates as empty partitions, and so counts as candidates.
 DAYS_AHEAD = 3
 JOURNAL_FOLDER = "_load_journal"
+TENANTS = T.StructType([T.StructField("setup_list", T.StringType()), T.StructField("tenant_setup", T.ShortType())])
 
 
 @dataclass(frozen=True)
@@ -71,7 +74,7 @@ def _checked(tenants: list[Tenant]) -> list[Tenant]:
 
 
 def tenant_frame(spark: SparkSession, tenants: Sequence[Tenant]) -> DataFrame:
-    return spark.createDataFrame([(t.schema, t.setup) for t in tenants], "setup_list string, tenant_setup smallint")
+    return small_frame(spark, [(t.schema, t.setup) for t in tenants], TENANTS)
 
 
 def tenant_sources(rounds: DataFrame, tenants: DataFrame) -> DataFrame:
@@ -149,7 +152,7 @@ def _plan_row(t: Tenant, day: dt.date, low: dt.datetime, high: dt.datetime) -> t
 
 
 def plan_frame(spark: SparkSession, plan: Sequence[tuple]) -> DataFrame:
-    return spark.createDataFrame(list(plan), ROUND_LOAD_PLAN)
+    return small_frame(spark, list(plan), ROUND_LOAD_PLAN)
 
 
 def to_target_rows(sources: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -179,7 +182,7 @@ def new_day_contents(target: DataFrame, sources: DataFrame, plan: DataFrame, pla
     kept = current.join(p, replaced, "left_anti").select(*ROUND_TARGET_COLUMNS).withColumn(
         "__setup_mismatch", F.lit(False)
     )
-    src = sources.where(F.col("created_at").between(F.lit(low), F.lit(high))).alias("s")
+    src = sources.where(F.col("created_at").between(ts_lit(low), ts_lit(high))).alias("s")
     loaded = (
         (F.col("s.setup_list") == F.col("p.setup_list"))
         & (F.to_date("s.created_at") == F.col("p.partition_start"))

@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest dimension (in rows) that is shipped to every executor as a broadcast.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -57,3 +58,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     restart from stored data instead of recomputing the whole lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def small_frame(spark: SparkSession, rows, schema) -> DataFrame:
+    """A DataFrame of a few driver-side rows (a plan, a date list) built from literals.
+
+    Unlike ``createDataFrame`` on a Python list, the rows live in the query plan itself, so
+    executing it needs no Python worker and no extra job. Meant for bounded metadata only."""
+    fields = schema.fields
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    def literal(v, f):
+        if isinstance(f.dataType, T.TimestampNTZType) and v is not None:
+            return F.lit(v.strftime("%Y-%m-%d %H:%M:%S.%f")).cast(f.dataType).alias(f.name)
+        return F.lit(v).cast(f.dataType).alias(f.name)
+
+    structs = [F.struct(*[literal(v, f) for v, f in zip(row, fields)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

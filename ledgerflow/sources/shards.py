@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import days_between, yyyymmdd
+from ..session import small_frame
 
 
 def shard_inventory(stacked: DataFrame, table: str, start: dt.date, end: dt.date, day_col: str = "shard_date") -> DataFrame:
@@ -23,7 +24,7 @@ def shard_inventory(stacked: DataFrame, table: str, start: dt.date, end: dt.date
     The per-day counts are one aggregation over the range (pushed down to the scan); the day
     list is built on the driver from the two dates, so it is bounded by the range."""
     spark = stacked.sparkSession
-    days = spark.createDataFrame([(d,) for d in days_between(start, end)], "day date")
+    days = small_frame(spark, [(d,) for d in days_between(start, end)], T.StructType([T.StructField("day", T.DateType())]))
     counts = (
         stacked.where(F.col(day_col).between(F.lit(start), F.lit(end)))
         .groupBy(F.col(day_col).alias("day"))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import run_folder
+from ..session import run_folder, small_frame
 from .tables import read_if_exists
 
 
@@ -63,7 +63,7 @@ def empty_partitions(spark: SparkSession, df_schema, path: str, column: str, val
     receive rows), so each emptied day is overwritten directly with an empty file that carries
     the schema."""
     data_schema = type(df_schema)([f for f in df_schema.fields if f.name != column])
-    empty = spark.createDataFrame([], data_schema)
+    empty = small_frame(spark, [], data_schema)
     for value in values:
         empty.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
 

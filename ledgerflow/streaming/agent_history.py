@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans import agent_history as ah
+from ..session import small_frame
 from ..sources.schemas import RAW_SALES_AGENT
 from ..sources.sinks import overwrite_partitions, stage
 from ..sources.tables import read_if_exists
@@ -34,7 +35,7 @@ def fold_batch(batch_raw: DataFrame, table_path: str) -> None:
         return
     current = read_if_exists(spark, table_path, LATEST_SCHEMA)
     if current is None:
-        current = spark.createDataFrame([], LATEST_SCHEMA)
+        current = small_frame(spark, [], LATEST_SCHEMA)
     touched = current.where(F.col("date_start").isin(days)).select(*LATEST_SCHEMA.fieldNames())
     new_days = stage(ah.fold_latest(touched, batch).select(*LATEST_SCHEMA.fieldNames()), "agent-stream-days")
     overwrite_partitions(new_days, table_path, ["date_start"])
