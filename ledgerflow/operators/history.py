@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.sinks import stage
+
 
 def latest_per_group(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
     """Rows whose ``ts`` equals the greatest ``ts`` of their ``keys`` group; ties (repeated
@@ -44,7 +46,8 @@ def validity_dates(
     order_key = F.struct(*[F.col(c) for c in tiebreak])
     per_date = df.groupBy(*keys).agg(F.max(order_key).alias("__last"))
     date_order = Window.partitionBy(*by).orderBy(start) if by else Window.orderBy(start)
-    per_date = per_date.withColumn("__next", F.lead(start).over(date_order))
+    # Staged once: both the rows that keep their own date and the last rows read it.
+    per_date = stage(per_date.withColumn("__next", F.lead(start).over(date_order)), "validity-per-date")
     if not by:
         # One row per distinct date: bounded by the calendar, safe to broadcast.
         per_date = F.broadcast(per_date)

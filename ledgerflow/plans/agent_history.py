@@ -44,8 +44,12 @@ def history_from_latest(latest: DataFrame, per_agent: bool = False) -> DataFrame
 
 
 def agent_history(raw: DataFrame, per_agent: bool = False) -> DataFrame:
-    """The 26-column daily history of sales agents."""
-    return history_from_latest(latest_per_day(raw), per_agent)
+    """The 26-column daily history of sales agents.
+
+    The newest-per-day rows are staged once: the validity step reads them twice (for the
+    per-date last row and for the join back), and the staged copy spares a second parse of
+    the whole change log."""
+    return history_from_latest(stage(latest_per_day(raw), "agent-latest"), per_agent)
 
 
 def fold_latest(current: DataFrame, batch_raw: DataFrame) -> DataFrame:
