@@ -26,8 +26,24 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
+def check_stored_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
+    """Raise if the table at ``path`` lacks a declared column or stores it with another type.
+
+    Reading with a declared schema alone would turn a missing column into NULLs; this check
+    reads only file metadata and fails the job instead."""
+    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    problems = [
+        f"{f.name}: missing" if f.name not in stored else f"{f.name}: {stored[f.name].simpleString()} != {f.dataType.simpleString()}"
+        for f in declared.fields
+        if f.name not in stored or stored[f.name] != f.dataType
+    ]
+    if problems:
+        raise ValueError(f"{path} does not match its declared schema: " + "; ".join(problems))
+
+
 def read_named(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet`` with the declared schema of ``name`` if known."""
+    """Read ``<tables_dir>/<name>.parquet`` with the declared schema of ``name`` if known,
+    after checking that the stored schema agrees with it."""
     declared = {
         "fact_leads": schemas.FACT_LEADS,
         "dim_persons": schemas.DIM_PERSONS,
@@ -38,7 +54,10 @@ def read_named(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
         "calculations": schemas.CALCULATIONS,
         "fact_overview": schemas.FACT_OVERVIEW,
     }.get(name)
-    return read_table(spark, table_path(tables_dir, name), declared)
+    path = table_path(tables_dir, name)
+    if declared is not None:
+        check_stored_schema(spark, path, declared)
+    return read_table(spark, path, declared)
 
 
 def read_stream_table(

@@ -118,16 +118,17 @@ def batch(docs, lo, hi):
 
 
 def merge(target_rows, target_names, batch_rows, batch_names, guard: dt.datetime):
+    """MERGE semantics: every target row is matched on its own (a target that repeats an id
+    keeps and updates each copy); unmatched batch rows are inserted."""
     names = sorted(set(target_names) | set(batch_names))
-    out = {}
-    for r in target_rows:
-        out[r["calculation_oid"]] = {**{n: NA for n in names}, **r}
-    for oid, s in batch_rows.items():
-        if oid not in out:
-            out[oid] = {**{n: NA for n in names}, **s}
+    out = [{**{n: NA for n in names}, **r} for r in target_rows]
+    present = {r["calculation_oid"] for r in out}
+    for t in out:
+        s = batch_rows.get(t["calculation_oid"])
+        if s is None:
             continue
-        t = out[oid]
         differs = any(t[c] != s[c] for c in ["created_date", "last_modified_date", *batch_names])
         if t["last_modified_date"] < guard and differs:
             t.update({c: s[c] for c in ["created_date", "last_modified_date", *batch_names]})
-    return list(out.values()), names
+    out += [{**{n: NA for n in names}, **s} for oid, s in batch_rows.items() if oid not in present]
+    return out, names

@@ -11,9 +11,16 @@ from . import calc_oracle as model
 from .compare import assert_same_rows, duck
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def calc_dir(request, data_root):
+    import os
+
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def raw(sf001):
-    return [d["json_string"] for d in pq.read_table(f"{sf001}/calculations.parquet").to_pylist()]
+def raw(calc_dir):
+    return [d["json_string"] for d in pq.read_table(f"{calc_dir}/calculations.parquet").to_pylist()]
 
 
 @pytest.fixture(scope="module")
@@ -29,10 +36,10 @@ def _key(d):
     return tuple(sorted((k, str(v)) for k, v in d.items()))
 
 
-def test_parse_matches_model(spark, sf001, raw):
+def test_parse_matches_model(spark, calc_dir, raw):
     got = {(r.calculation_oid, r.created_date, r.last_modified_date,
             tuple((i.name, i.value) for i in r.inputs) if r.inputs is not None else None, r.reject_reason)
-           for r in jobs.parse_calculation_documents(spark, sf001).collect()}
+           for r in jobs.parse_calculation_documents(spark, calc_dir).collect()}
     want = set()
     for js in set(raw):
         oid, c, m, inputs, reason = model.parse(js)
@@ -40,48 +47,48 @@ def test_parse_matches_model(spark, sf001, raw):
     assert got == want
 
 
-def test_long_and_pivot_match_model(spark, sf001, docs):
+def test_long_and_pivot_match_model(spark, calc_dir, docs):
     long = model.long_rows(docs, dt.date(2024, 6, 1), dt.date(2024, 7, 1))
-    got = {tuple(r) for r in jobs.calculation_inputs_long(spark, sf001).collect()}
+    got = {tuple(r) for r in jobs.calculation_inputs_long(spark, calc_dir).collect()}
     assert got == long
     table, names = model.pivot(long)
-    out = jobs.pivot_calculation_inputs(spark, sf001)
+    out = jobs.pivot_calculation_inputs(spark, calc_dir)
     assert out.columns == [*model.FIXED, *names]
     assert sorted(map(_key, _dicts(out))) == sorted(map(_key, table))
 
 
-def _target_rows(sf001):
-    t = pq.read_table(f"{sf001}/calculation_inputs.parquet")
+def _target_rows(calc_dir):
+    t = pq.read_table(f"{calc_dir}/calculation_inputs.parquet")
     return t.to_pylist(), [c for c in t.column_names if c not in model.FIXED]
 
 
-def test_range_load_and_merge_match_model(spark, sf001, docs):
-    target, target_names = _target_rows(sf001)
+def test_range_load_and_merge_match_model(spark, calc_dir, docs):
+    target, target_names = _target_rows(calc_dir)
     rows, names = model.batch(docs, dt.date(2024, 6, 1), dt.date(2024, 6, 16))
     want, all_names = model.merge(target, target_names, rows, names, dt.datetime(2024, 6, 16))
     for job in (jobs.load_calculation_inputs_range, jobs.merge_calculation_inputs):
-        out = job(spark, sf001)
+        out = job(spark, calc_dir)
         assert out.columns == [*model.FIXED, *all_names]
         assert sorted(map(_key, _dicts(out))) == sorted(map(_key, want))
 
 
-def test_auto_load_matches_model(spark, sf001, docs):
-    target, target_names = _target_rows(sf001)
+def test_auto_load_matches_model(spark, calc_dir, docs):
+    target, target_names = _target_rows(calc_dir)
     start = max(r["last_modified_date"] for r in target).date()
     rows, names = model.batch(docs, start, dt.date(2024, 7, 1))
     want, _ = model.merge(target, target_names, rows, names, dt.datetime(2024, 7, 1))
-    assert sorted(map(_key, _dicts(jobs.load_calculation_inputs_auto(spark, sf001)))) == sorted(map(_key, want))
+    assert sorted(map(_key, _dicts(jobs.load_calculation_inputs_auto(spark, calc_dir)))) == sorted(map(_key, want))
 
 
-def test_initial_load_then_noop(spark, sf001, docs):
+def test_initial_load_then_noop(spark, calc_dir, docs):
     rows, names = model.batch(docs, dt.date(2024, 6, 1), dt.date(2024, 7, 1))
-    out = jobs.load_calculation_inputs_initial(spark, sf001)
+    out = jobs.load_calculation_inputs_initial(spark, calc_dir)
     assert out.columns == [*model.FIXED, *names]
     assert sorted(map(_key, _dicts(out))) == sorted(map(_key, rows.values()))
 
 
-def test_high_water_mark_matches_sql(spark, sf001):
-    assert_same_rows(jobs.calculation_high_water_mark(spark, sf001), duck(sf001), jobs.CALCULATION_HIGH_WATER_MARK_SQL)
+def test_high_water_mark_matches_sql(spark, calc_dir):
+    assert_same_rows(jobs.calculation_high_water_mark(spark, calc_dir), duck(calc_dir), jobs.CALCULATION_HIGH_WATER_MARK_SQL)
 
 
 def test_merge_rules_on_small_rows(spark, tmp_path):
@@ -123,7 +130,7 @@ def test_names_normalise_and_values_join(spark):
     assert row["last_modified_date"] == dt.datetime(2024, 1, 2, 0, 0, 0, 123000)
 
 
-def test_attribute_names_new_names_and_history_match_model(spark, sf001, docs):
+def test_attribute_names_new_names_and_history_match_model(spark, calc_dir, docs):
     names = {}
     for js, oid, c, m, inputs in docs:
         for n, _ in inputs:
@@ -131,12 +138,12 @@ def test_attribute_names_new_names_and_history_match_model(spark, sf001, docs):
                 names.setdefault(model.norm(n), [set(), set()])
                 names[model.norm(n)][0].add(n)
                 names[model.norm(n)][1].add(oid)
-    got = {(r.inputs_name, r.spellings, r.documents, r.clashes_fixed) for r in jobs.calculation_attribute_names(spark, sf001).collect()}
+    got = {(r.inputs_name, r.spellings, r.documents, r.clashes_fixed) for r in jobs.calculation_attribute_names(spark, calc_dir).collect()}
     assert got == {(n, len(s), len(d), n in model.FIXED) for n, (s, d) in names.items()}
 
     june = {model.norm(n) for d in model.in_window(docs, dt.date(2024, 6, 1), dt.date(2024, 7, 1)) for n, _ in d[4] if n is not None}
-    cols = {c.lower() for c in pq.read_table(f"{sf001}/calculation_inputs.parquet").column_names}
-    assert {r.inputs_name for r in jobs.new_calculation_attributes(spark, sf001).collect()} == {n for n in june if n.lower() not in cols}
+    cols = {c.lower() for c in pq.read_table(f"{calc_dir}/calculation_inputs.parquet").column_names}
+    assert {r.inputs_name for r in jobs.new_calculation_attributes(spark, calc_dir).collect()} == {n for n in june if n.lower() not in cols}
 
     versions = {}
     for js, oid, c, m, inputs in docs:
@@ -156,9 +163,9 @@ def test_attribute_names_new_names_and_history_match_model(spark, sf001, docs):
                 if n in prev and prev[n] != cell:
                     cnt[1] += 1
                 prev[n] = cell
-    got = {(r.calculation_oid, r.inputs_name): [r.versions, r.changes] for r in jobs.calculation_value_history(spark, sf001).collect()}
+    got = {(r.calculation_oid, r.inputs_name): [r.versions, r.changes] for r in jobs.calculation_value_history(spark, calc_dir).collect()}
     assert got == want
 
 
-def test_check_target_matches_sql(spark, sf001):
-    assert_same_rows(jobs.check_calculation_target(spark, sf001), duck(sf001), jobs.CHECK_CALCULATION_TARGET_SQL)
+def test_check_target_matches_sql(spark, calc_dir):
+    assert_same_rows(jobs.check_calculation_target(spark, calc_dir), duck(calc_dir), jobs.CHECK_CALCULATION_TARGET_SQL)

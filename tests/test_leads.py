@@ -53,3 +53,12 @@ def test_kpi_edge_cases(spark):
         ("d", "count_leads_open"): "0",
     }
     assert {r.date for r in out.collect()} == {dt.date(2024, 1, 1)}
+
+
+def test_declared_schema_is_enforced(spark, tmp_path):
+    from ledgerflow.sources.tables import read_named
+
+    folder = tmp_path / "tables"
+    spark.createDataFrame([(1, "x")], "lead_id bigint, status string").write.parquet(str(folder / "fact_leads.parquet"))
+    with pytest.raises(ValueError, match="person_id: missing"):
+        read_named(spark, str(folder), "fact_leads")
