@@ -34,7 +34,7 @@ def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def working_target(spark: SparkSession, tables_dir: str, name: str) -> str:
     """A working copy of the wide target in a fresh run folder."""
     path = f"{run_folder(spark, name)}/calculation_inputs"
-    spark.read.parquet(table_path(tables_dir, "calculation_inputs")).write.parquet(path)
+    ci.write_target(spark.read.parquet(table_path(tables_dir, "calculation_inputs")), path)
     return path
 
 
@@ -93,11 +93,9 @@ def load_calculation_inputs_range(spark: SparkSession, tables_dir: str) -> DataF
 def merge_calculation_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the staged batch of 2024-06-01 .. 2024-06-15 into a copy of the target."""
     target_path = working_target(spark, tables_dir, "merge_calculation_inputs")
-    target = spark.read.parquet(target_path)
-    lo, hi = ci.load_window(target, "m", *RANGE)
+    lo, hi = ci.load_window(None, "m", *RANGE)
     batch, _ = ci.batch_rows(_docs(spark, tables_dir), lo, hi)
-    merged = ci.merge_changed(target, batch, dt.datetime.combine(hi, dt.time()))
-    return ci.replace_table(merged, target_path)
+    return ci.merge_into_target(spark, target_path, batch, dt.datetime.combine(hi, dt.time()))
 
 
 def load_calculation_inputs_initial(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def calculation_inputs_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     target = working_target(spark, tables_dir, "calculation_inputs_stream")
     docs = _stream(spark, tables_dir, "calculations", schemas.CALCULATIONS)
     calc_stream.start_calculation_stream(docs, target, f"{target}_checkpoint").awaitTermination()
-    return spark.read.parquet(target)
+    return calc_stream.ci.read_target(spark, target)
 
 
 # Reference SQL (DuckDB): every active tenant's row with a time, in the target's shape.

@@ -19,17 +19,18 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import ts_lit, epoch_millis_to_timestamp, fill_not_applicable, is_integer_text, normalize_name
 from ..functions.dates import as_date
-from ..operators.incremental import high_water_mark, read_if_exists
+from ..operators.incremental import high_water_mark
 from ..operators.relational import newest_per_key
 from ..session import DEFAULT_BROADCAST_ROWS, fits_broadcast, small_frame
 from ..sources.schemas import CALCULATION_KEY_COLUMNS
-from ..sources.sinks import replace_table, stage
+from ..sources.sinks import empty_partitions, overwrite_partitions, stage
 
 KEY = "calculation_oid"
 NOT_APPLICABLE = "not applicable"
@@ -254,9 +255,74 @@ def load_window(target: DataFrame | None, mode: str, start, end=None, as_of=None
     return as_date(start), as_date(end) + dt.timedelta(days=1)
 
 
+# The wide target is stored partitioned by the month its documents were created in. A
+# document's versions usually follow its creation closely, so a batch touches few months and
+# only those are rewritten. Columns added by a batch are written only into the partitions it
+# rewrites; readers merge the Parquet schemas and show 'not applicable' where a partition
+# predates a column.
+TARGET_PARTITION = "created_month"
+
+
+def target_partition(created: Column) -> Column:
+    return F.date_format(created, "yyyyMM")
+
+
 def read_target(spark: SparkSession, path: str) -> DataFrame | None:
-    """The wide target, or None if it does not exist yet."""
-    return read_if_exists(spark, path)
+    """The wide target as one table (fixed columns, then attributes sorted by name), or None
+    if it does not exist yet."""
+    try:
+        stored = spark.read.option("mergeSchema", "true").parquet(path)
+        stored.schema
+    except AnalysisException as err:
+        if any(code in str(err) for code in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")):
+            return None
+        raise
+    attrs = sorted(c for c in attribute_columns(stored.columns) if c != TARGET_PARTITION)
+    return stored.select(*CALCULATION_KEY_COLUMNS, *[fill_not_applicable(F.col(c)).alias(c) for c in attrs])
+
+
+def write_target(table: DataFrame, path: str) -> DataFrame:
+    """Write a whole wide table (a first load, or a copy of an existing table) partitioned by
+    creation month, and return it as stored."""
+    table.withColumn(TARGET_PARTITION, target_partition(F.col("created_date"))).repartition(TARGET_PARTITION).write.mode(
+        "overwrite"
+    ).partitionBy(TARGET_PARTITION).parquet(path)
+    return read_target(table.sparkSession, path)
+
+
+def _month_filter(months: set) -> Column:
+    named = sorted(m for m in months if m is not None)
+    month = F.col(TARGET_PARTITION).cast("string")
+    cond = month.isin(*named) if named else F.lit(False)
+    return cond | month.isNull() if None in months else cond
+
+
+def merge_into_target(spark: SparkSession, path: str, batch: DataFrame, guard_before: dt.datetime) -> DataFrame:
+    """Merge a staged wide batch into the partitioned target at ``path``; only the creation
+    months holding a batch document (before or after the merge) are read and rewritten.
+    Returns the whole table."""
+    target = read_target(spark, path)
+    if target is None:
+        return write_target(merge_changed(None, batch, guard_before), path)
+    stored = spark.read.option("mergeSchema", "true").parquet(path)
+    batch_keys = batch.select(KEY)
+    located = stored.select(KEY, TARGET_PARTITION).join(F.broadcast(batch_keys) if fits_broadcast(batch_keys) else batch_keys, KEY, "left_semi")
+    # Partition values are read back as numbers; compare them as text.
+    months = {r[0] for r in located.select(F.col(TARGET_PARTITION).cast("string")).distinct().collect()}
+    months |= {r[0] for r in batch.select(target_partition(F.col("created_date"))).distinct().collect()}
+    current = stored.where(_month_filter(months))
+    current = current.select(
+        *CALCULATION_KEY_COLUMNS,
+        *[fill_not_applicable(F.col(c)).alias(c) for c in sorted(attribute_columns(stored.columns)) if c != TARGET_PARTITION],
+    )
+    merged = merge_changed(current, batch, guard_before)
+    rewritten = stage(merged.withColumn(TARGET_PARTITION, target_partition(F.col("created_date"))), "calculation-merge")
+    overwrite_partitions(rewritten, path, [TARGET_PARTITION])
+    filled = {r[0] for r in rewritten.select(TARGET_PARTITION).distinct().collect()}
+    emptied = sorted(m for m in months - filled if m is not None)
+    if emptied:
+        empty_partitions(spark, rewritten.schema, path, TARGET_PARTITION, emptied)
+    return read_target(spark, path)
 
 
 def load_calculation_inputs(
@@ -270,11 +336,9 @@ def load_calculation_inputs(
     batch, _names = batch_rows(accepted_documents(calculations), lo, hi)
     if batch.limit(1).count() == 0:
         if target is None:
-            empty = small_frame(spark, [], batch.select(*CALCULATION_KEY_COLUMNS).schema)
-            return replace_table(empty, target_path)
+            return write_target(small_frame(spark, [], batch.select(*CALCULATION_KEY_COLUMNS).schema), target_path)
         return target
-    merged = merge_changed(target, batch, dt.datetime.combine(hi, dt.time()))
-    return replace_table(merged, target_path)
+    return merge_into_target(spark, target_path, batch, dt.datetime.combine(hi, dt.time()))
 
 
 def attribute_name_stats(docs: DataFrame) -> DataFrame:

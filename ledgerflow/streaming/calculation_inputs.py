@@ -25,9 +25,7 @@ def merge_document_batch(batch_raw: DataFrame, table_path: str) -> None:
         return
     lo, hi = bounds[0], bounds[1] + dt.timedelta(days=1)
     batch, _ = ci.batch_rows(docs, lo, hi)
-    target = ci.read_target(spark, table_path)
-    merged = ci.merge_changed(target, batch, dt.datetime.combine(hi, dt.time()))
-    ci.replace_table(merged, table_path)
+    ci.merge_into_target(spark, table_path, batch, dt.datetime.combine(hi, dt.time()))
 
 
 def start_calculation_stream(documents: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -169,3 +169,23 @@ def test_attribute_names_new_names_and_history_match_model(spark, calc_dir, docs
 
 def test_check_target_matches_sql(spark, calc_dir):
     assert_same_rows(jobs.check_calculation_target(spark, calc_dir), duck(calc_dir), jobs.CHECK_CALCULATION_TARGET_SQL)
+
+
+def test_merge_rewrites_only_touched_months(spark, tmp_path):
+    import os
+
+    t1, t2 = dt.datetime(2024, 1, 10), dt.datetime(2024, 2, 10)
+    schema = "calculation_oid string, created_date timestamp_ntz, last_modified_date timestamp_ntz, p string"
+    target = spark.createDataFrame([("a", t1, t1, "1"), ("b", t2, t2, "2"), ("c", t2, t2, "3")], schema)
+    path = str(tmp_path / "wide")
+    ci.write_target(target, path)
+    january = sorted(os.listdir(os.path.join(path, "created_month=202401")))
+    # "b" gets a new value and a new column; "c" moves to March (its creation time changed).
+    batch = spark.createDataFrame(
+        [("b", t2, dt.datetime(2024, 2, 20), "9", "x"), ("c", dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 2), "3", "y")],
+        schema + ", q string",
+    )
+    out = {r.calculation_oid: r.asDict() for r in ci.merge_into_target(spark, path, batch, dt.datetime(2024, 4, 1)).collect()}
+    assert sorted(os.listdir(os.path.join(path, "created_month=202401"))) == january
+    assert out["a"]["q"] == "not applicable" and out["b"]["p"] == "9" and out["b"]["q"] == "x"
+    assert out["c"]["created_date"] == dt.datetime(2024, 3, 1) and len(out) == 3
