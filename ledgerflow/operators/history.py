@@ -22,7 +22,7 @@ def latest_per_group(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
     for k in keys:
         valid = valid.where(F.col(k).isNotNull())
     maxima = valid.groupBy(*keys).agg(F.max(ts).alias(ts))
-    return valid.join(maxima, on=[*keys, ts], how="left_semi")
+    return valid.join(maxima, on=[*keys, ts], how="left_semi").select(*df.columns)
 
 
 def validity_dates(
@@ -31,6 +31,7 @@ def validity_dates(
     tiebreak: Sequence[str],
     by: Sequence[str] = (),
     end: str = "date_end",
+    next_dates: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``end``: the ``start`` of the next row when rows are ordered by
     (``by``, ``start``, ``tiebreak``), NULL for the last row (of each ``by`` group, or of the
@@ -41,13 +42,20 @@ def validity_dates(
     when ``by`` is empty), the next date is computed on the small table of distinct
     (``by``, ``start``) values and joined back; only the copies of each group's last message
     are ranked, to give the next date to exactly one of them.
+
+    ``next_dates`` (``start``, ``__next``), for the whole-table order only, supplies each
+    date's successor when ``df`` holds just some dates of a larger table.
     """
     keys = [*by, start]
     order_key = F.struct(*[F.col(c) for c in tiebreak])
     per_date = df.groupBy(*keys).agg(F.max(order_key).alias("__last"))
     date_order = Window.partitionBy(*by).orderBy(start) if by else Window.orderBy(start)
     # Staged once: both the rows that keep their own date and the last rows read it.
-    per_date = stage(per_date.withColumn("__next", F.lead(start).over(date_order)), "validity-per-date")
+    if next_dates is not None and not by:
+        per_date = per_date.join(next_dates, start, "left")
+    else:
+        per_date = per_date.withColumn("__next", F.lead(start).over(date_order))
+    per_date = stage(per_date, "validity-per-date")
     if not by:
         # One row per distinct date: bounded by the calendar, safe to broadcast.
         per_date = F.broadcast(per_date)

@@ -8,17 +8,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.columns import parse_change_time
 from ..operators.history import latest_per_group, validity_dates
-from ..sources.schemas import AGENT_COLUMNS
-from ..sources.sinks import stage
+from ..sources.schemas import AGENT_COLUMNS, RAW_SALES_AGENT
+from ..session import small_frame
+from ..sources.sinks import overwrite_partitions, stage, write_full_refresh
 
 MESSAGE_KEY = ["kafka_topic", "k_partition", "kafka_offset"]
 GROUP_KEY = ["id", "k_partition", "date_start"]
 # Total order of history rows after the start date, for the validity dates.
 GLOBAL_TIEBREAK = ["id", "k_partition", "kafka_offset", "kafka_topic"]
 AGENT_TIEBREAK = ["k_partition", "kafka_offset", "kafka_topic"]
+HISTORY_SCHEMA = T.StructType(
+    [T.StructField(f.name, T.TimestampNTZType() if f.name == "k_timestamp" else f.dataType) for f in RAW_SALES_AGENT.fields]
+    + [T.StructField("date_start", T.DateType()), T.StructField("date_end", T.DateType())]
+)
+HISTORY_COLUMNS = HISTORY_SCHEMA.fieldNames()
+NEXT_DATES = T.StructType([T.StructField("date_start", T.DateType()), T.StructField("__next", T.DateType())])
 
 
 def parse_agent_log(raw: DataFrame) -> DataFrame:
@@ -85,6 +93,38 @@ def upsert_history(history: DataFrame, batch_raw: DataFrame) -> DataFrame:
     return history_from_latest(latest)
 
 
+def write_history(history: DataFrame, path: str) -> DataFrame:
+    """Store a history table partitioned by ``date_start`` and return it as stored."""
+    write_full_refresh(history, path, ["date_start"])
+    return read_history(history.sparkSession, path)
+
+
+def read_history(spark, path: str) -> DataFrame:
+    return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*HISTORY_COLUMNS)
+
+
+def upsert_history_partitions(spark, path: str, batch_raw: DataFrame) -> list:
+    """Fold a batch into the stored history at ``path``, rewriting only the days whose rows
+    can change: the batch's days, and the day before each day the batch adds (its last row
+    now ends on the new day). Returns the rewritten days; rerunning changes nothing."""
+    batch = stage(batch_raw.select(*AGENT_COLUMNS), "agent-upsert-batch")
+    batch_days = {r[0] for r in latest_input(batch).select("date_start").distinct().collect()}
+    if not batch_days:
+        return []
+    history = read_history(spark, path)
+    known = {r[0] for r in history.select("date_start").distinct().collect()}
+    days = sorted(known | batch_days)
+    previous = {d: p for p, d in zip(days, days[1:])}
+    affected = sorted(batch_days | {previous[d] for d in batch_days - known if d in previous})
+    successor = dict(zip(days, days[1:]))
+    next_dates = small_frame(spark, [(d, successor.get(d)) for d in affected], NEXT_DATES)
+    current = history.where(F.col("date_start").isin(affected)).drop("date_end")
+    latest = stage(fold_latest(current, batch), "agent-upsert-latest")
+    rows = validity_dates(latest, "date_start", GLOBAL_TIEBREAK, next_dates=next_dates)
+    overwrite_partitions(stage(rows.select(*HISTORY_COLUMNS), "agent-upsert-rows"), path, ["date_start"])
+    return affected
+
+
 def ingest_changelog(raw: DataFrame) -> DataFrame:
     """One row per message (redelivered copies collapse) with ``reject_reason``:
     'missing_id', else 'bad_timestamp', else NULL for an accepted message."""

@@ -87,3 +87,25 @@ def test_upsert_equals_rebuild_and_is_idempotent(spark, sf001):
     cols = full.columns
     assert sorted(map(tuple, once.select(*cols).collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
     assert sorted(map(tuple, twice.select(*cols).collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
+
+
+def test_partition_upsert_equals_rebuild_and_is_idempotent(spark, sf001, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from ledgerflow.functions.columns import parse_change_time, ts_lit
+    from ledgerflow.sources.tables import read_named
+
+    raw = read_named(spark, sf001, "raw_sales_agent")
+    before = F.coalesce(parse_change_time("k_timestamp") < ts_lit(dt.datetime(2024, 6, 1)), F.lit(False))
+    path = str(tmp_path / "history")
+    ah.write_history(ah.agent_history(raw.where(before)), path)
+    untouched = sorted(os.listdir(os.path.join(path, "date_start=2024-03-01")))
+    days = ah.upsert_history_partitions(spark, path, raw.where(~before))
+    assert min(days) >= dt.date(2024, 5, 1)
+    assert sorted(os.listdir(os.path.join(path, "date_start=2024-03-01"))) == untouched
+    full = sorted(map(tuple, ah.agent_history(raw).collect()), key=repr)
+    assert sorted(map(tuple, ah.read_history(spark, path).collect()), key=repr) == full
+    ah.upsert_history_partitions(spark, path, raw.where(~before))
+    assert sorted(map(tuple, ah.read_history(spark, path).collect()), key=repr) == full
