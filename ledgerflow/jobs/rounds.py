@@ -182,6 +182,30 @@ def round_bet_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def tenant_load_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each active tenant's loaded rounds trail its source: newest source and target
+    times, the gap in seconds, and source rows newer than the target's newest row (what the
+    next automatic load must at least pick up)."""
+    tenants = _registry_tenants(spark, tables_dir)
+    src = _active_sources(spark, tables_dir).where(F.col("created_at").isNotNull())
+    tgt = (
+        read_named(spark, tables_dir, "staged_rounds")
+        .where(F.col("setup").isin([t.setup for t in tenants]))
+        .groupBy("setup")
+        .agg(F.max("created_at").alias("target_newest"))
+    )
+    per_tenant = src.join(F.broadcast(tgt), src["tenant_setup"] == tgt["setup"], "left").groupBy(
+        F.col("setup_list").alias("tenant_schema"), F.col("tenant_setup").alias("setup")
+    ).agg(
+        F.max("created_at").alias("source_newest"),
+        F.max("target_newest").alias("target_newest"),
+        F.count_if(F.col("target_newest").isNull() | (F.col("created_at") > F.col("target_newest"))).alias("unloaded_rows"),
+    )
+    gap = F.expr("CAST(floor(timestampdiff(MICROSECOND, target_newest, source_newest) / 1000000) AS BIGINT)")
+    return per_tenant.select("tenant_schema", "setup", "source_newest", "target_newest",
+                             gap.alias("lag_seconds"), "unloaded_rows")
+
+
 def round_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bot-likeness score of every game session from its round rhythm and stakes."""
     return anomaly_scores(read_named(spark, tables_dir, "game_rounds"))
@@ -289,6 +313,19 @@ SELECT k.setup, k.date,
 FROM k
 """
 
+# Reference SQL (DuckDB): load lag per active tenant.
+TENANT_LOAD_LAG_SQL = f"""
+WITH t AS ({_ACTIVE_TENANTS_SQL}),
+tg AS (SELECT setup, max(created_at) AS target_newest FROM staged_rounds GROUP BY setup),
+s AS (SELECT t.setup_list AS tenant_schema, t.setup, g.created_at FROM game_rounds g
+      JOIN t ON trim(g.tenant_schema) = t.setup_list WHERE g.created_at IS NOT NULL)
+SELECT s.tenant_schema, s.setup, max(s.created_at) AS source_newest, max(tg.target_newest) AS target_newest,
+       (epoch_us(max(s.created_at)) - epoch_us(max(tg.target_newest))) // 1000000 AS lag_seconds,
+       count(*) FILTER (WHERE tg.target_newest IS NULL OR s.created_at > tg.target_newest) AS unloaded_rows
+FROM s LEFT JOIN tg ON s.setup = tg.setup
+GROUP BY s.tenant_schema, s.setup
+"""
+
 # Reference SQL (DuckDB): activity per game session and day.
 SESSION_DAILY_ACTIVITY_SQL = """
 SELECT session_id, CAST(created_at AS DATE) AS date, count(*) AS rounds, min(created_at) AS first_at,

@@ -62,3 +62,7 @@ def test_declared_schema_is_enforced(spark, tmp_path):
     spark.createDataFrame([(1, "x")], "lead_id bigint, status string").write.parquet(str(folder / "fact_leads.parquet"))
     with pytest.raises(ValueError, match="person_id: missing"):
         read_named(spark, str(folder), "fact_leads")
+
+
+def test_lead_funnel_matches_sql(spark, sf001, con):
+    assert_same_rows(leads.lead_funnel_by_campaign(spark, sf001), con, leads.LEAD_FUNNEL_BY_CAMPAIGN_SQL)

@@ -95,3 +95,7 @@ def test_setup_mismatch_raises_before_writing(spark, tmp_path):
     with pytest.raises(ValueError, match="setup"):
         rl.load_rounds(spark, target, src, [rl.Tenant("a", 1)], "m", dt.date(2024, 1, 10), dt.date(2024, 1, 10), dt.date(2024, 1, 10))
     assert rl.read_target(spark, target).count() == 0
+
+
+def test_tenant_load_lag_matches_sql(spark, sf001, con):
+    assert_same_rows(rounds.tenant_load_lag(spark, sf001), con, rounds.TENANT_LOAD_LAG_SQL)
