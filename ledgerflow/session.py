@@ -14,18 +14,15 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """Return the cluster's shared checkpoint folder.
 
-    On a cluster this setting names shared storage. Only when it is unset (a local session,
-    as in tests) is a fresh local folder created and registered for the session.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    That is the ``spark.checkpoint.dir`` setting, or the folder already given to
+    ``SparkContext.setCheckpointDir``. Only when neither exists (a local session, as in
+    tests) is a fresh local folder created and registered for the session."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-ckpt-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="ledgerflow-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
