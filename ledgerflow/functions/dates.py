@@ -48,7 +48,7 @@ def yyyymm(c: str | Column) -> Column:
 def date_from_yyyymmdd(c: str | Column) -> Column:
     """``yyyyMMdd`` text or number to a date; other values give null."""
     text = col_(c).cast("string")
-    return F.when(text.rlike(r"^\d{8}$"), F.try_to_date(text, F.lit("yyyyMMdd")))
+    return F.when(text.rlike(r"^\d{8}$"), F.try_to_date(text, "yyyyMMdd"))
 
 
 def date_serial(c: str | Column) -> Column:
