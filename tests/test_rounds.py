@@ -99,3 +99,11 @@ def test_setup_mismatch_raises_before_writing(spark, tmp_path):
 
 def test_tenant_load_lag_matches_sql(spark, sf001, con):
     assert_same_rows(rounds.tenant_load_lag(spark, sf001), con, rounds.TENANT_LOAD_LAG_SQL)
+
+
+def test_ensure_target_creates_missing_and_is_idempotent(spark, tmp_path):
+    path = str(tmp_path / "round")
+    first = rl.ensure_round_target(spark, path)
+    assert first.columns == rl.ROUND_TARGET_COLUMNS and first.count() == 0
+    again = rl.ensure_round_target(spark, path)
+    assert again.count() == 0 and rl.read_target(spark, path).columns == rl.ROUND_TARGET_COLUMNS
