@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import ts_lit, epoch_millis_to_timestamp, fill_not_applicable, is_integer_text, normalize_name
+from ..functions.columns import epoch_millis_to_timestamp, fill_not_applicable, is_integer_text, normalize_name, ts_lit
 from ..functions.dates import as_date
 from ..operators.incremental import high_water_mark
 from ..operators.relational import newest_per_key
@@ -48,7 +48,6 @@ _DOCUMENT_SCHEMA = T.StructType(
         T.StructField("_corrupt", T.StringType()),
     ]
 )
-PARSED_COLUMNS = ["json_string", KEY, "created_date", "last_modified_date", "inputs", "reject_reason"]
 
 
 def parse_documents(calculations: DataFrame) -> DataFrame:

@@ -62,10 +62,28 @@ def extract_rows(fact: DataFrame, months: Sequence[tuple[dt.date, dt.date]], day
     )
 
 
+MANIFEST_FOLDER = "_shards"
+
+
 def export_months(fact: DataFrame, target: str, months: Sequence[tuple[dt.date, dt.date]]) -> DataFrame:
     """Write one extract per month with rows, replacing those months only, and return the
-    rebuilt months as stored."""
+    rebuilt months as stored.
+
+    The existing shards of the months (days with rows, and their row counts) are listed first
+    and written beside the extracts as a manifest, one folder per month, so each extract
+    states which days it was built from; days without a shard are simply absent."""
     rows = extract_rows(fact, months)
+    if months:
+        first, last = min(m[0] for m in months), max(m[1] for m in months)
+        manifest = (
+            fact.where(F.col("shard_date").between(F.lit(first), F.lit(last)))
+            .groupBy("shard_date")
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .withColumn(EXTRACT_PARTITION, yyyymm("shard_date"))
+        )
+        keys = [f"{m[0]:%Y%m}" for m in months]
+        manifest = manifest.where(F.col(EXTRACT_PARTITION).isin(keys))
+        overwrite_partitions(manifest.coalesce(1), f"{target.rstrip('/')}/{MANIFEST_FOLDER}", [EXTRACT_PARTITION])
     overwrite_partitions(rows, target, [EXTRACT_PARTITION])
     spark = fact.sparkSession
     keys = [f"{m[0]:%Y%m}" for m in months]
