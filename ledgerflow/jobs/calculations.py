@@ -51,12 +51,12 @@ def parse_calculation_documents(spark: SparkSession, tables_dir: str) -> DataFra
 
 def calculation_inputs_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest value per document and attribute for documents modified in June 2024."""
-    return ci.long_inputs(_docs(spark, tables_dir), *JUNE)
+    return ci.long_inputs(ci.documents_in_window(_calculations(spark, tables_dir), *JUNE), *JUNE)
 
 
 def pivot_calculation_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The June 2024 long table pivoted to one column per attribute name."""
-    return ci.pivot_long(ci.long_inputs(_docs(spark, tables_dir), *JUNE))
+    return ci.pivot_long(ci.long_inputs(ci.documents_in_window(_calculations(spark, tables_dir), *JUNE), *JUNE))
 
 
 def calculation_attribute_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def calculation_attribute_names(spark: SparkSession, tables_dir: str) -> DataFra
 def new_calculation_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names found in June 2024 documents that the target lacks as columns."""
     target_cols = {c.lower() for c in spark.read.parquet(table_path(tables_dir, "calculation_inputs")).columns}
-    names = ci.explode_inputs(ci.in_window(_docs(spark, tables_dir), *JUNE)).select("inputs_name").distinct()
+    names = ci.explode_inputs(ci.documents_in_window(_calculations(spark, tables_dir), *JUNE)).select("inputs_name").distinct()
     return names.where(~F.lower("inputs_name").isin(*sorted(target_cols)))
 
 
@@ -94,7 +94,7 @@ def merge_calculation_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the staged batch of 2024-06-01 .. 2024-06-15 into a copy of the target."""
     target_path = working_target(spark, tables_dir, "merge_calculation_inputs")
     lo, hi = ci.load_window(None, "m", *RANGE)
-    batch, _ = ci.batch_rows(_docs(spark, tables_dir), lo, hi)
+    batch, _ = ci.batch_rows(ci.documents_in_window(_calculations(spark, tables_dir), lo, hi), lo, hi)
     return ci.merge_into_target(spark, target_path, batch, dt.datetime.combine(hi, dt.time()))
 
 

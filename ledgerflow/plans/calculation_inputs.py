@@ -33,6 +33,7 @@ from ..sources.schemas import CALCULATION_KEY_COLUMNS
 from ..sources.sinks import empty_partitions, overwrite_partitions, stage
 
 KEY = "calculation_oid"
+_EPOCH = dt.datetime(1970, 1, 1)
 NOT_APPLICABLE = "not applicable"
 UNKNOWN = "unknown"
 # Spark's own limit on discovered pivot values; a batch with more names is refused.
@@ -89,6 +90,25 @@ def in_window(docs: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     return docs.where((F.col("last_modified_date") >= ts_lit(lo)) & (F.col("last_modified_date") < ts_lit(hi)))
 
 
+def modified_between(calculations: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Raw document rows that may have been modified in [start, end).
+
+    The modification time lives inside the JSON text, so no scan can prune on it. This
+    reads just that one field (a streaming lookup, far cheaper than parsing whole documents
+    with their long notes) and keeps rows inside the window, plus rows where the field
+    cannot be read; the full parse then runs on those rows only."""
+    raw = F.trim(F.get_json_object("json_string", "$['last_modified_date']['$date']"))
+    millis = F.when(raw.rlike(r"^-?\d+$"), raw.try_cast("decimal(20,0)"))
+    lo = int((dt.datetime.combine(start, dt.time()) - _EPOCH).total_seconds() * 1000)
+    hi = int((dt.datetime.combine(end, dt.time()) - _EPOCH).total_seconds() * 1000)
+    return calculations.where(millis.isNull() | ((millis >= F.lit(lo)) & (millis < F.lit(hi))))
+
+
+def documents_in_window(calculations: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Accepted document versions modified in [start, end)."""
+    return in_window(accepted_documents(modified_between(calculations, start, end)), start, end)
+
+
 def input_value(value: Column) -> Column:
     """Attribute value as text; JSON null becomes 'unknown'."""
     return F.coalesce(value, F.lit(UNKNOWN))
@@ -332,7 +352,7 @@ def load_calculation_inputs(
     nothing."""
     target = read_target(spark, target_path)
     lo, hi = load_window(target, mode, start, end, as_of)
-    batch, _names = batch_rows(accepted_documents(calculations), lo, hi)
+    batch, _names = batch_rows(documents_in_window(calculations, lo, hi), lo, hi)
     if batch.limit(1).count() == 0:
         if target is None:
             return write_target(small_frame(spark, [], batch.select(*CALCULATION_KEY_COLUMNS).schema), target_path)

@@ -189,3 +189,21 @@ def test_merge_rewrites_only_touched_months(spark, tmp_path):
     assert sorted(os.listdir(os.path.join(path, "created_month=202401"))) == january
     assert out["a"]["q"] == "not applicable" and out["b"]["p"] == "9" and out["b"]["q"] == "x"
     assert out["c"]["created_date"] == dt.datetime(2024, 3, 1) and len(out) == 3
+
+
+def test_window_prefilter_keeps_every_document_of_the_window(spark, calc_dir):
+    from ledgerflow.sources.tables import read_named
+
+    calcs = read_named(spark, calc_dir, "calculations")
+    lo, hi = dt.date(2024, 6, 1), dt.date(2024, 6, 16)
+    direct = ci.in_window(ci.accepted_documents(calcs), lo, hi)
+    fast = ci.documents_in_window(calcs, lo, hi)
+    assert sorted(map(repr, fast.collect())) == sorted(map(repr, direct.collect()))
+    # Made-up documents: quoted and spaced times and an escaped key all stay in the window.
+    odd = spark.createDataFrame(
+        [('{"_id":{"$oid":"a"},"last_modified_date":{"$date":" 1717243200000"}}',),
+         ('{"_id":{"$oid":"b"},"last_modified_date":{"\\u0024date":1717243200000}}',),
+         ('{"_id":{"$oid":"c"},"last_modified_date":{"$date":1}}',)],
+        "json_string string",
+    )
+    assert sorted(r.calculation_oid for r in ci.documents_in_window(odd, lo, hi).collect()) == ["a", "b"]
