@@ -70,3 +70,31 @@ def test_agent_stream_late_messages_and_replay(spark, sf001, tmp_path):
     # Folding a batch that was already applied changes nothing.
     agent_stream.fold_batch(spark.read.parquet(os.path.join(landing, "part005")), table)
     assert rows_of_spark(agent_stream.read_latest_table(spark, table)) == rows_of_spark(want, got.columns)
+
+
+def test_round_stream_restart_and_quarantine(spark, sf001, tmp_path):
+    from ledgerflow.plans import round_load as rl
+    from ledgerflow.streaming import rounds as round_stream
+
+    rounds_df = read_named(spark, sf001, "game_rounds")
+    tenants = rl.tenants_from_registry(read_named(spark, sf001, "tenant_setups"))
+    landing, target, quarantine, ckpt = (str(tmp_path / n) for n in ("landing", "round", "quarantine", "ckpt"))
+    order = F.col("created_at").asc_nulls_first()
+    # Made-up rows for the test: a copy of one source row that claims another tenant's setup.
+    wrong = rounds_df.where(F.col("tenant_schema").contains("orbit")).limit(1).withColumn("setup", F.lit(2).cast("smallint"))
+    rounds_df.unionByName(wrong).write.parquet(str(tmp_path / "source"))
+    source = spark.read.parquet(str(tmp_path / "source"))
+    _land(source, landing, 3, order, which=[1, 2])
+    for q in round_stream.start_round_streams(
+        read_stream_table(spark, landing, schemas.GAME_ROUNDS, max_files_per_trigger=1, recursive=True),
+        tenants, target, quarantine, ckpt,
+    ):
+        q.awaitTermination()
+    _land(source, landing, 3, order, which=[3])
+    for q in round_stream.start_round_streams(
+        read_stream_table(spark, landing, schemas.GAME_ROUNDS, max_files_per_trigger=1, recursive=True),
+        tenants, target, quarantine, ckpt,
+    ):
+        q.awaitTermination()
+    assert_same_rows(round_stream.read_streamed_target(spark, target), duck(sf001), streams.LOAD_ROUNDS_STREAM_SQL)
+    assert spark.read.parquet(quarantine).count() == 1
