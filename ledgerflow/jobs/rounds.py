@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import ts_lit
 from ..functions.dates import days_between
-from ..operators.quality import rules_to_rows
 from ..plans import round_load as rl
 from ..plans.session_anomalies import anomaly_scores
 from ..session import run_folder

@@ -10,7 +10,7 @@ from ..plans import fact_export as fx
 from ..plans import round_load as rl
 from ..session import run_folder
 from ..sources import schemas
-from ..sources.tables import read_named, read_stream_table, table_path
+from ..sources.tables import read_named, read_stream_table
 from ..streaming import agent_history as agent_stream
 from ..streaming import calculation_inputs as calc_stream
 from ..streaming import fact_overview as fact_stream

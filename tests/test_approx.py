@@ -4,7 +4,7 @@ import pytest
 
 from ledgerflow.jobs import facts, leads, rounds
 
-from .compare import duck, rows_of_spark
+from .compare import duck
 
 
 def _by_key(counter, nkeys):

@@ -2,7 +2,6 @@ import datetime as dt
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerflow.jobs import calculations as jobs
 from ledgerflow.plans import calculation_inputs as ci

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerflow.jobs import rounds
 from ledgerflow.plans import round_load as rl
