@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A change-log time: 'yyyy-MM-dd HH:mm:ss', optional fraction, 'T' allowed for the space,
@@ -62,3 +62,20 @@ def fill_not_applicable(c: str | Column, label: str = "not applicable") -> Colum
     """An empty or missing pivot cell becomes ``label``."""
     cell = col_(c)
     return F.coalesce(F.nullif(cell, F.lit("")), F.lit(label))
+
+
+def split_zip(df: DataFrame, first: str, second: str, names: tuple[str, str] = ("first", "second")) -> DataFrame:
+    """Split two comma-separated text columns, trim the items and pair them by position, one
+    output row per pair; the shorter list is padded with NULL."""
+    a = F.transform(F.split(F.col(first), ","), lambda x: F.trim(x))
+    b = F.transform(F.split(F.col(second), ","), lambda x: F.trim(x))
+    zipped = F.arrays_zip(a.alias(names[0]), b.alias(names[1]))
+    return df.select(*[c for c in df.columns if c not in (first, second)], F.inline(zipped))
+
+
+def string_agg(values: str | Column, sep: str = "", distinct: bool = False) -> Column:
+    """Aggregate text values of a group joined by ``sep`` in sorted order; with ``distinct``
+    each value appears once. NULLs are skipped; an all-NULL group gives ''."""
+    v = col_(values)
+    items = F.collect_set(v) if distinct else F.collect_list(v)
+    return F.concat_ws(sep, F.array_sort(items))

@@ -45,6 +45,25 @@ def yyyymm(c: str | Column) -> Column:
     return F.date_format(col_(c), "yyyyMM")
 
 
+def date_keys(c: str | Column, prefix: str = "") -> list[Column]:
+    """Year, month, day, zero-padded ``yyyyMMdd`` and ``yyyyMM`` keys and ISO text of a date."""
+    d = F.to_date(col_(c))
+    return [
+        F.year(d).alias(f"{prefix}year"),
+        F.month(d).alias(f"{prefix}month"),
+        F.dayofmonth(d).alias(f"{prefix}day"),
+        yyyymmdd(d).alias(f"{prefix}yyyymmdd"),
+        yyyymm(d).alias(f"{prefix}yyyymm"),
+        F.date_format(d, "yyyy-MM-dd").alias(f"{prefix}iso"),
+    ]
+
+
+def month_bounds(c: str | Column) -> tuple[Column, Column]:
+    """First and last day of the month of a date."""
+    d = F.to_date(col_(c))
+    return F.trunc(d, "month"), F.last_day(d)
+
+
 def date_from_yyyymmdd(c: str | Column) -> Column:
     """``yyyyMMdd`` text or number to a date; other values give null."""
     text = col_(c).cast("string")

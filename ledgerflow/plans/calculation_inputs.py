@@ -24,7 +24,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import epoch_millis_to_timestamp, fill_not_applicable, is_integer_text, normalize_name, ts_lit
+from ..functions.columns import (
+    epoch_millis_to_timestamp,
+    fill_not_applicable,
+    is_integer_text,
+    normalize_name,
+    string_agg,
+    ts_lit,
+)
 from ..functions.dates import as_date
 from ..operators.incremental import high_water_mark
 from ..operators.relational import newest_per_key
@@ -148,7 +155,7 @@ def long_inputs(docs: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 
 def joined_cell(values: Column) -> Column:
     """A pivot cell: the distinct values sharing it, sorted and joined without separator."""
-    return F.concat_ws("", F.array_sort(F.collect_set(values)))
+    return string_agg(values, "", distinct=True)
 
 
 def attribute_names(long_rows: DataFrame) -> list[str]:

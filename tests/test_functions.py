@@ -59,3 +59,15 @@ def test_shard_folders_skip_missing_days(spark, tmp_path):
     got = read_shard_folders(spark, root, "fact_overview", months, FACT_OVERVIEW)
     assert sorted((r.shard_date, r.site_id) for r in got.collect()) == [(dt.date(2024, 2, 9), 1), (dt.date(2024, 2, 11), 2)]
     assert read_shard_folders(spark, root, "fact_overview", D.months_between(dt.date(2024, 5, 1), dt.date(2024, 5, 2)), FACT_OVERVIEW) is None
+
+
+def test_split_zip_string_agg_and_date_keys(spark):
+    df = spark.createDataFrame([(" stg_orbit, stg_lumen", "1 ,3, 4")], "schemas string, setups string")
+    pairs = [tuple(r) for r in C.split_zip(df, "schemas", "setups", ("schema", "setup")).collect()]
+    assert pairs == [("stg_orbit", "1"), ("stg_lumen", "3"), (None, "4")]
+    g = spark.createDataFrame([(1, "b"), (1, "a"), (1, "b"), (1, None), (2, None)], "k int, v string")
+    got = {r.k: (r.plain, r.dist) for r in g.groupBy("k").agg(C.string_agg("v", ",").alias("plain"), C.string_agg("v", "", True).alias("dist")).collect()}
+    assert got == {1: ("a,b,b", "ab"), 2: ("", "")}
+    row = spark.range(1).select(*D.date_keys(F.lit(dt.date(2024, 3, 5))), *D.month_bounds(F.lit(dt.date(2024, 2, 10)))).first()
+    assert tuple(row)[:6] == (2024, 3, 5, "20240305", "202403", "2024-03-05")
+    assert tuple(row)[6:] == (dt.date(2024, 2, 1), dt.date(2024, 2, 29))
