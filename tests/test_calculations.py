@@ -206,3 +206,17 @@ def test_window_prefilter_keeps_every_document_of_the_window(spark, calc_dir):
         "json_string string",
     )
     assert sorted(r.calculation_oid for r in ci.documents_in_window(odd, lo, hi).collect()) == ["a", "b"]
+
+
+def test_daily_calculation_replay_matches_model(spark, calc_dir, docs):
+    target, target_names = _target_rows(calc_dir)
+    names = target_names
+    for day in range(20, 31):
+        as_of = dt.date(2024, 6, day)
+        start = max(r["last_modified_date"] for r in target).date()
+        rows, batch_names = model.batch(docs, start, as_of + dt.timedelta(days=1))
+        if rows:
+            target, names = model.merge(target, names, rows, batch_names, dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time()))
+    out = jobs.replay_calculation_batches(spark, calc_dir)
+    assert out.columns == [*model.FIXED, *sorted(names)]
+    assert sorted(map(_key, _dicts(out))) == sorted(map(_key, target))

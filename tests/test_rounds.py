@@ -106,3 +106,21 @@ def test_ensure_target_creates_missing_and_is_idempotent(spark, tmp_path):
     assert first.columns == rl.ROUND_TARGET_COLUMNS and first.count() == 0
     again = rl.ensure_round_target(spark, path)
     assert again.count() == 0 and rl.read_target(spark, path).columns == rl.ROUND_TARGET_COLUMNS
+
+
+def test_daily_replay_equals_chained_reference_sql(spark, sf001):
+    import duckdb
+
+    con = duckdb.connect()
+    for t in ("tenant_setups", "game_rounds"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+    con.execute(f"CREATE TABLE staged_rounds AS SELECT * FROM read_parquet('{sf001}/staged_rounds.parquet')")
+    active = "SELECT trim(schema_name) AS setup_list, setup FROM tenant_setups WHERE is_active"
+    for day in range(22, 31):
+        as_of = dt.date(2024, 6, day)
+        sql = rounds._round_load_result_sql(rounds._round_load_sql(
+            active, str(as_of - dt.timedelta(days=2)), str(as_of), "2024-06-01", str(as_of), True, str(as_of)))
+        con.execute(f"CREATE TABLE next_target AS {sql}")
+        con.execute("DROP TABLE staged_rounds")
+        con.execute("ALTER TABLE next_target RENAME TO staged_rounds")
+    assert_same_rows(rounds.replay_round_loads_daily(spark, sf001), con, "SELECT * FROM staged_rounds")
