@@ -98,3 +98,33 @@ def test_round_stream_restart_and_quarantine(spark, sf001, tmp_path):
         q.awaitTermination()
     assert_same_rows(round_stream.read_streamed_target(spark, target), duck(sf001), streams.LOAD_ROUNDS_STREAM_SQL)
     assert spark.read.parquet(quarantine).count() == 1
+
+
+def test_extract_stream_restart_with_late_shards(spark, sf001, tmp_path):
+    from ledgerflow.plans import fact_export as fx
+    from ledgerflow.streaming import fact_overview as fact_stream
+
+    fact = read_named(spark, sf001, "fact_overview")
+    landing, target, ckpt = (str(tmp_path / n) for n in ("landing", "extracts", "ckpt"))
+    # Shards arrive out of order: newest first, the oldest (late) ones after a restart.
+    order = F.col("shard_date").desc()
+    _land(fact, landing, 4, order, which=[1, 2])
+    stream = read_stream_table(spark, landing, schemas.FACT_OVERVIEW, max_files_per_trigger=1, recursive=True)
+    fact_stream.start_extract_stream(stream, target, ckpt).awaitTermination()
+    _land(fact, landing, 4, order, which=[3, 4])
+    stream = read_stream_table(spark, landing, schemas.FACT_OVERVIEW, max_files_per_trigger=1, recursive=True)
+    fact_stream.start_extract_stream(stream, target, ckpt).awaitTermination()
+    assert_same_rows(fx.read_extracts(spark, target), duck(sf001), facts.EXPORT_MONTHLY_FACTS_FIRST_HALF_SQL)
+
+
+def test_calculation_batch_replay_changes_nothing(spark, sf001, tmp_path):
+    from ledgerflow.jobs import calculations as calc_jobs
+    from ledgerflow.plans import calculation_inputs as ci
+    from ledgerflow.streaming import calculation_inputs as calc_stream
+
+    target = calc_jobs.working_target(spark, sf001, "replay-test")
+    batch = read_named(spark, sf001, "calculations").where(F.col("json_string").contains('"$oid":"0'))
+    calc_stream.merge_document_batch(batch, target)
+    once = rows_of_spark(ci.read_target(spark, target))
+    calc_stream.merge_document_batch(batch, target)
+    assert rows_of_spark(ci.read_target(spark, target)) == once
