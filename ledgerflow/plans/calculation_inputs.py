@@ -381,19 +381,38 @@ def value_history(docs: DataFrame) -> DataFrame:
     """Per document and normalised name: how many versions carry it and how often its value
     (raw names joined as in the pivot) changed from the previous version carrying it.
 
-    Versions are the distinct parsed documents ordered by modification time; the window runs
-    per (document, name), which holds one row per version."""
+    Versions are the distinct parsed documents ordered by modification time. Comparing each
+    version with the previous one needs that order, but a window per (document, name) would
+    put a document with a huge number of versions in one task. So the cells are range
+    partitioned on (document, name, time) - a long history spreads over consecutive
+    partitions - and staged; the previous cell is found inside each partition, and for the
+    first row of a group in a partition, from the last row of that group in the partition
+    before (a window over at most one row per partition)."""
     versions = docs.select(KEY, "created_date", "last_modified_date", "inputs").distinct()
     versions = versions.withColumn("__version", F.xxhash64(F.to_json(F.struct("created_date", "inputs"))))
+    group = [KEY, "inputs_name"]
+    order = ["last_modified_date", "__version"]
     cells = (
         explode_inputs(versions)
-        .groupBy(KEY, "inputs_name", "last_modified_date", "__version")
+        .groupBy(*group, *order)
         .agg(joined_cell(F.col("inputs_value")).alias("cell"))
     )
-    order = Window.partitionBy(KEY, "inputs_name").orderBy("last_modified_date", "__version")
-    prev = F.lag("cell").over(order)
+    ranged = stage(
+        cells.repartitionByRange(*group, *order).withColumn("__part", F.spark_partition_id()),
+        "value-history-ranged",
+    )
+    in_part = Window.partitionBy("__part", *group).orderBy(*order)
+    ranked = ranged.withColumn("__prev", F.lag("cell").over(in_part)).withColumn(
+        "__first", F.row_number().over(in_part) == 1
+    )
+    last_in_part = ranged.groupBy("__part", *group).agg(F.max_by("cell", F.struct(*order)).alias("__last"))
+    carried = last_in_part.withColumn(
+        "__carried", F.lag("__last").over(Window.partitionBy(*group).orderBy("__part"))
+    ).select("__part", *group, "__carried")
+    joined = ranked.join(carried, ["__part", *group], "left")
+    prev = F.when(F.col("__first"), F.col("__carried")).otherwise(F.col("__prev"))
     return (
-        cells.withColumn("__changed", (prev.isNotNull() & (prev != F.col("cell"))).cast("int"))
-        .groupBy(KEY, "inputs_name")
+        joined.withColumn("__changed", (prev.isNotNull() & (prev != F.col("cell"))).cast("int"))
+        .groupBy(*group)
         .agg(F.count(F.lit(1)).alias("versions"), F.sum("__changed").cast("bigint").alias("changes"))
     )

@@ -220,3 +220,20 @@ def test_daily_calculation_replay_matches_model(spark, calc_dir, docs):
     out = jobs.replay_calculation_batches(spark, calc_dir)
     assert out.columns == [*model.FIXED, *sorted(names)]
     assert sorted(map(_key, _dicts(out))) == sorted(map(_key, target))
+
+
+def test_value_history_across_range_partitions(spark):
+    # Made-up versions of one document: 400 versions whose value flips every 7th version,
+    # split over many range partitions; a second document with a single version.
+    rows = []
+    for i in range(400):
+        ms = 1704067200000 + i * 1000
+        rows.append((f'{{"_id":{{"$oid":"hot"}},"last_modified_date":{{"$date":{ms}}},"inputs":[{{"name":"A","value":{i // 7}}}]}}',))
+    rows.append(('{"_id":{"$oid":"cold"},"last_modified_date":{"$date":1704067200000},"inputs":[{"name":"A","value":1}]}',))
+    docs = ci.accepted_documents(spark.createDataFrame(rows, "json_string string").repartition(13))
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    try:
+        got = {(r.calculation_oid, r.inputs_name): (r.versions, r.changes) for r in ci.value_history(docs).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert got == {("hot", "a"): (400, 399 // 7), ("cold", "a"): (1, 0)}
