@@ -39,7 +39,9 @@ def join_dimension(
             F.lit(0).cast("bigint")
         ),
     )
-    salted_dim = dim.withColumn(spread, F.lit(0).cast("bigint"))
+    # Written as an expression of the key (always 0 for a non-NULL key) rather than a literal,
+    # so the optimizer keeps it as a join key instead of folding it into a filter.
+    salted_dim = dim.withColumn(spread, F.when(F.col(key).isNull(), F.lit(-1)).otherwise(F.lit(0)).cast("bigint"))
     return salted_fact.join(salted_dim, on=[key, spread], how="left").drop(spread)
 
 

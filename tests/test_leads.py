@@ -66,3 +66,24 @@ def test_declared_schema_is_enforced(spark, tmp_path):
 
 def test_lead_funnel_matches_sql(spark, sf001, con):
     assert_same_rows(leads.lead_funnel_by_campaign(spark, sf001), con, leads.LEAD_FUNNEL_BY_CAMPAIGN_SQL)
+
+
+def test_shuffled_dimension_join_equals_broadcast(spark, odd):
+    from ledgerflow.operators.relational import join_dimension
+    from ledgerflow.sources.tables import read_named
+
+    from .compare import rows_of_spark
+
+    leads_df = read_named(spark, odd, "fact_leads")
+    persons = read_named(spark, odd, "dim_persons")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = join_dimension(leads_df, persons, "person_id", broadcast_max_rows=0)
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+        got = rows_of_spark(shuffled)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Both the key and the spread column are join keys, so NULL keys spread over partitions.
+    assert "SortMergeJoin [person_id" in plan and "__null_key_spread" in plan.split("SortMergeJoin")[1].split("\n")[0]
+    assert got == rows_of_spark(join_dimension(leads_df, persons, "person_id"), shuffled.columns)
