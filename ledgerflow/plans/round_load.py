@@ -36,7 +36,7 @@ from ..sources.sinks import empty_partitions, overwrite_partitions
 AUTO_OVERLAP = dt.timedelta(minutes=5)
 # Days reloaded in automatic mode: as_of and the two days before it.
 AUTO_RELOAD_DAYS = 3
-# Days ahead of as_of that the reference creates as empty partitions, and so counts as candidates.
+# Days after as_of that a target keeps ready as (empty) partitions; they count as candidate days.
 DAYS_AHEAD = 3
 JOURNAL_FOLDER = "_load_journal"
 TENANTS = T.StructType([T.StructField("setup_list", T.StringType()), T.StructField("tenant_setup", T.ShortType())])
