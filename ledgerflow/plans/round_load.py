@@ -194,11 +194,19 @@ def new_day_contents(target: DataFrame, sources: DataFrame, plan: DataFrame, pla
     return kept.unionByName(added)
 
 
-def stage_plan(spark: SparkSession, target_path: str, sources: DataFrame, plan_rows: Sequence[tuple], staged_path: str) -> None:
+def stage_plan(
+    spark: SparkSession,
+    target_path: str,
+    sources: DataFrame,
+    plan_rows: Sequence[tuple],
+    staged_path: str,
+    target: DataFrame | None = None,
+) -> None:
     """Write the new contents of every planned day to ``staged_path``; the target is not
     touched. Raises if an added row's setup differs from its tenant's (counted while the
-    staged copy is written, so the check costs no extra pass)."""
-    target = read_target(spark, target_path)
+    staged copy is written, so the check costs no extra pass). ``target`` may pass the
+    target as already read, to save listing its partitions again."""
+    target = target if target is not None else read_target(spark, target_path)
     contents = new_day_contents(target, sources, plan_frame(spark, plan_rows), plan_rows)
     checks = Observation("round_load_checks")
     contents.observe(checks, F.count_if(F.col("__setup_mismatch")).alias("mismatches")).write.parquet(staged_path)
@@ -245,9 +253,9 @@ def load_rounds(
     ``rounds`` are the stacked tenant source tables (with ``tenant_schema``). The target is
     created if absent and widened with ``valid`` if it predates that column."""
     ensure_round_target(spark, target_path)
-    target = read_if_exists(spark, target_path, ROUND_TARGET)
+    target = read_target(spark, target_path)
     plan = load_plan(spark, target, tenants, mode, start, end, as_of)
-    run_plan(spark, target_path, rounds, tenants, plan)
+    run_plan(spark, target_path, rounds, tenants, plan, target)
     return plan
 
 
@@ -255,7 +263,14 @@ def _journal(target_path: str) -> str:
     return f"{target_path.rstrip('/')}/{JOURNAL_FOLDER}"
 
 
-def run_plan(spark: SparkSession, target_path: str, rounds: DataFrame, tenants: Sequence[Tenant], plan: Sequence[tuple]) -> None:
+def run_plan(
+    spark: SparkSession,
+    target_path: str,
+    rounds: DataFrame,
+    tenants: Sequence[Tenant],
+    plan: Sequence[tuple],
+    target: DataFrame | None = None,
+) -> None:
     """Load ``plan`` crash-consistently.
 
     The journal records the plan and its staging folder ('planned'), then that the new day
@@ -269,7 +284,7 @@ def run_plan(spark: SparkSession, target_path: str, rounds: DataFrame, tenants:
     staged_path = f"{run_folder(spark, 'round-load')}/days"
     entries = plan_frame(spark, plan).withColumn("staged_path", F.lit(staged_path))
     record_journal(spark, journal, run_id, "planned", entries)
-    stage_plan(spark, target_path, tenant_sources(rounds, tenant_frame(spark, tenants)), plan, staged_path)
+    stage_plan(spark, target_path, tenant_sources(rounds, tenant_frame(spark, tenants)), plan, staged_path, target)
     record_journal(spark, journal, run_id, "staged", entries)
     publish_staged(spark, target_path, staged_path, plan)
     record_journal(spark, journal, run_id, "done", entries)
