@@ -70,6 +70,25 @@ def replay_round_loads_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rl.read_target(spark, target)
 
 
+def round_load_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the automatic load of 2024-06-30 and then the backfill of 2024-06-10 .. 2024-06-20
+    on one copy of the target, and return the journal both left: per run, tenant and day,
+    when it was planned, staged and finished."""
+    target = working_target(spark, tables_dir, "round_load_journal")
+    rounds = read_named(spark, tables_dir, "game_rounds")
+    tenants = _registry_tenants(spark, tables_dir)
+    rl.load_rounds(spark, target, rounds, tenants, "a", start=AUTO_START, as_of=AUTO_AS_OF)
+    rl.load_rounds(spark, target, rounds, tenants, "m", **BACKFILL)
+    journal = rl.read_journal(spark, target)
+    keys = ["run_id", "setup", "partition_start"]
+    return journal.groupBy(*keys).agg(
+        F.first("setup_list").alias("setup_list"),
+        F.first("start_created_at").alias("start_created_at"),
+        F.first("end_created_at").alias("end_created_at"),
+        *[F.max(F.when(F.col("status") == s, F.col("recorded_at"))).alias(f"{s}_at") for s in ("planned", "staged", "done")],
+    )
+
+
 def round_load_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dry run of the automatic load: the plan rows, nothing written."""
     target = read_named(spark, tables_dir, "staged_rounds")

@@ -321,6 +321,12 @@ def resume_loads(spark: SparkSession, target_path: str, rounds: DataFrame) -> in
     return finished
 
 
+def read_journal(spark: SparkSession, target_path: str) -> DataFrame | None:
+    """The load journal of the target: one row per plan row and status ('planned',
+    'staged', 'done') with its run id, staging folder and time."""
+    return read_if_exists(spark, _journal(target_path))
+
+
 def ensure_round_target(spark: SparkSession, target_path: str) -> DataFrame:
     """Create the day-partitioned round target if absent; add ``valid`` (true for old rows)
     to an older target that lacks it. Never drops a column."""

@@ -124,3 +124,13 @@ def test_daily_replay_equals_chained_reference_sql(spark, sf001):
         con.execute("DROP TABLE staged_rounds")
         con.execute("ALTER TABLE next_target RENAME TO staged_rounds")
     assert_same_rows(rounds.replay_round_loads_daily(spark, sf001), con, "SELECT * FROM staged_rounds")
+
+
+def test_round_load_journal_records_every_step(spark, sf001):
+    journal = rounds.round_load_journal(spark, sf001).collect()
+    runs = {r.run_id for r in journal}
+    assert len(runs) == 2
+    assert all(r.planned_at <= r.staged_at <= r.done_at for r in journal)
+    auto_plan = rounds.round_load_plan(spark, sf001).count()
+    tenants = len(rl.tenants_from_registry(rounds.read_named(spark, sf001, "tenant_setups")))
+    assert len(journal) == auto_plan + tenants * 11
