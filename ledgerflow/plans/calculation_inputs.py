@@ -293,9 +293,9 @@ def target_partition(created: Column) -> Column:
     return F.date_format(created, "yyyyMM")
 
 
-def read_target(spark: SparkSession, path: str) -> DataFrame | None:
-    """The wide target as one table (fixed columns, then attributes sorted by name), or None
-    if it does not exist yet."""
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The target's files with their schemas merged and the partition column, or None if it
+    does not exist yet."""
     try:
         stored = spark.read.option("mergeSchema", "true").parquet(path)
         stored.schema
@@ -303,10 +303,22 @@ def read_target(spark: SparkSession, path: str) -> DataFrame | None:
         if any(code in str(err) for code in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")):
             return None
         raise
+    return stored
+
+
+def as_table(stored: DataFrame) -> DataFrame:
+    """Stored files as the wide table: fixed columns, then attributes sorted by name, with
+    'not applicable' where a partition predates a column."""
     attrs = sorted(c for c in attribute_columns(stored.columns) if c != TARGET_PARTITION)
     return stored.select(*CALCULATION_KEY_COLUMNS, *[fill_not_applicable(F.col(c)).alias(c) for c in attrs])
 
 
+def read_target(spark: SparkSession, path: str) -> DataFrame | None:
+    """The wide target as one table, or None if it does not exist yet."""
+    stored = read_stored(spark, path)
+    return None if stored is None else as_table(stored)
+
+
 def write_target(table: DataFrame, path: str) -> DataFrame:
     """Write a whole wide table (a first load, or a copy of an existing table) partitioned by
     creation month, and return it as stored."""
@@ -323,14 +335,15 @@ def _month_filter(months: set) -> Column:
     return cond | month.isNull() if None in months else cond
 
 
-def merge_into_target(spark: SparkSession, path: str, batch: DataFrame, guard_before: dt.datetime) -> DataFrame:
+def merge_into_target(
+    spark: SparkSession, path: str, batch: DataFrame, guard_before: dt.datetime, stored: DataFrame | None = None
+) -> DataFrame:
     """Merge a staged wide batch into the partitioned target at ``path``; only the creation
     months holding a batch document (before or after the merge) are read and rewritten.
-    Returns the whole table."""
-    target = read_target(spark, path)
-    if target is None:
+    ``stored`` may pass the target's files as already read. Returns the whole table."""
+    stored = stored if stored is not None else read_stored(spark, path)
+    if stored is None:
         return write_target(merge_changed(None, batch, guard_before), path)
-    stored = spark.read.option("mergeSchema", "true").parquet(path)
     batch_keys = batch.select(KEY)
     located = stored.select(KEY, TARGET_PARTITION).join(F.broadcast(batch_keys) if fits_broadcast(batch_keys) else batch_keys, KEY, "left_semi")
     # Partition values are read back as numbers; compare them as text.
@@ -357,14 +370,15 @@ def load_calculation_inputs(
     """One load of calculation documents into the wide table at ``target_path``; returns
     the table. A missing target is treated as empty and created; an empty batch changes
     nothing."""
-    target = read_target(spark, target_path)
+    stored = read_stored(spark, target_path)
+    target = None if stored is None else as_table(stored)
     lo, hi = load_window(target, mode, start, end, as_of)
     batch, _names = batch_rows(documents_in_window(calculations, lo, hi), lo, hi)
     if batch.limit(1).count() == 0:
         if target is None:
             return write_target(small_frame(spark, [], batch.select(*CALCULATION_KEY_COLUMNS).schema), target_path)
         return target
-    return merge_into_target(spark, target_path, batch, dt.datetime.combine(hi, dt.time()))
+    return merge_into_target(spark, target_path, batch, dt.datetime.combine(hi, dt.time()), stored)
 
 
 def attribute_name_stats(docs: DataFrame) -> DataFrame:
