@@ -15,12 +15,6 @@ from ..session import small_frame
 from ..sources.sinks import replace_table, write_full_refresh
 from ..sources.tables import read_if_exists
 
-def stored_columns(spark: SparkSession, path: str) -> list[str] | None:
-    """Column names of the table as stored (partition columns included), or None."""
-    df = read_if_exists(spark, path)
-    return None if df is None else df.columns
-
-
 def evolve_schema(df: DataFrame, columns: Sequence[tuple[str, T.DataType, Column | None]]) -> DataFrame:
     """Add each missing ``(name, type, default)`` column, filling existing rows with the
     default (NULL when None); existing columns are never dropped or retyped."""
