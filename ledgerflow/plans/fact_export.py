@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.dates import yyyymm, yyyymmdd
+from ..functions.dates import refresh_months, yyyymm, yyyymmdd
 from ..sources.schemas import FACT_OVERVIEW, FACT_OVERVIEW_LABELS
+from ..sources.shards import read_shard_folders
 from ..sources.sinks import overwrite_partitions
 
 EXTRACT_PARTITION = "year_month"
@@ -126,3 +127,26 @@ def site_totals(fact: DataFrame, day_col: str = "shard_date") -> DataFrame:
         F.sum("ggr_eur").alias("ggr_eur"),
         F.count_if(late).alias("late"),
     )
+
+
+def export_shard_folders(
+    spark,
+    root: str,
+    table: str,
+    target: str,
+    mode: str,
+    start=None,
+    end=None,
+    as_of=None,
+) -> DataFrame | None:
+    """The export run over daily shards stored as folders ``<root>/<table>_<yyyyMMdd>``.
+
+    Only existing shards of the refreshed months are read (one glob per month; a missing day
+    matches nothing, any other read error propagates), tagged with their day from the folder
+    name, and exported as :func:`export_months` does. Returns the rebuilt months, or None if
+    no month has a shard (then no extract is touched)."""
+    months = refresh_months(mode, start, end, as_of)
+    shards = read_shard_folders(spark, root, table, months, FACT_OVERVIEW)
+    if shards is None:
+        return None
+    return export_months(shards.select(*FACT_OVERVIEW.fieldNames()), target, months)

@@ -56,3 +56,22 @@ def test_month_without_shards_keeps_old_extract(spark, tmp_path):
     stored = spark.read.schema(fx.extract_rows(full, months).schema).parquet(target)
     got = sorted((r.year_month, int(r.Credits_Local)) for r in stored.collect())
     assert got == [("202401", 10), ("202402", 20)]
+
+
+def test_export_from_shard_folders_equals_stacked_export(spark, sf001, tmp_path):
+    from ledgerflow.sources.tables import read_named
+
+    fact = read_named(spark, sf001, "fact_overview").where(
+        F.col("shard_date").between(F.lit(dt.date(2024, 2, 1)), F.lit(dt.date(2024, 3, 31)))
+    )
+    root = tmp_path / "shards"
+    for day in sorted({r.shard_date for r in fact.select("shard_date").distinct().collect()}):
+        fact.where(F.col("shard_date") == F.lit(day)).drop("shard_date").write.parquet(str(root / f"fact_overview_{day:%Y%m%d}"))
+    got = fx.export_shard_folders(spark, str(root), "fact_overview", str(tmp_path / "a"), "m",
+                                  start=dt.date(2024, 2, 10), end=dt.date(2024, 3, 5))
+    want = fx.export_months(fact, str(tmp_path / "b"), refresh_months("m", start=dt.date(2024, 2, 10), end=dt.date(2024, 3, 5)))
+    from .compare import rows_of_spark
+
+    assert rows_of_spark(got) == rows_of_spark(want, got.columns)
+    assert fx.export_shard_folders(spark, str(root), "fact_overview", str(tmp_path / "c"), "m",
+                                   start=dt.date(2024, 5, 1), end=dt.date(2024, 5, 2)) is None
