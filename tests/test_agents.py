@@ -37,6 +37,7 @@ def test_agent_history_on_odd_tables(spark, odd):
 
 
 def _raw(spark, rows):
+    # Made-up change-log rows for the test: only the keys and the time are filled in.
     full = []
     for id_, part, offset, ts in rows:
         r = {c: None for c in RAW_SALES_AGENT.fieldNames()}

@@ -39,6 +39,7 @@ def test_refresh_months_rules():
 
 
 def test_month_without_shards_keeps_old_extract(spark, tmp_path):
+    # Made-up shard rows for the test: one in January, one in February.
     rows = spark.createDataFrame(
         [(dt.date(2024, 1, 5), 10), (dt.date(2024, 2, 7), 20)], "shard_date date, credits int"
     )

@@ -59,6 +59,7 @@ def test_auto_plan_windows(spark):
 
 
 def _source(spark, rows):
+    # Made-up tenant rounds for the test.
     return spark.createDataFrame(
         [(bytes([i]), "spin", False, 1, None, 1, None, b"s", ts, setup, schema) for i, (ts, setup, schema) in enumerate(rows)],
         "id binary, type string, bonus boolean, round int, total_bet decimal(38,2), lines smallint, win decimal(38,2), "
