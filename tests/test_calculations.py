@@ -91,6 +91,7 @@ def test_high_water_mark_matches_sql(spark, calc_dir):
 
 
 def test_merge_rules_on_small_rows(spark, tmp_path):
+    # Made-up wide rows for the test.
     t0 = dt.datetime(2024, 1, 1)
     target = spark.createDataFrame(
         [("a", t0, t0, "1", "x"), ("b", t0, t0, "2", "y")],
@@ -173,6 +174,7 @@ def test_check_target_matches_sql(spark, calc_dir):
 def test_merge_rewrites_only_touched_months(spark, tmp_path):
     import os
 
+    # Made-up wide rows for the test.
     t1, t2 = dt.datetime(2024, 1, 10), dt.datetime(2024, 2, 10)
     schema = "calculation_oid string, created_date timestamp_ntz, last_modified_date timestamp_ntz, p string"
     target = spark.createDataFrame([("a", t1, t1, "1"), ("b", t2, t2, "2"), ("c", t2, t2, "3")], schema)

@@ -37,6 +37,7 @@ def test_lead_jobs_on_odd_tables(spark, odd):
 def test_kpi_edge_cases(spark):
     import datetime as dt
 
+    # Made-up lead events and one person for the test.
     t = dt.datetime(2024, 1, 3, 10)
     leads_df = spark.createDataFrame(
         [(1, 7, "OPEN", t, "c"), (2, 7, "LOST", t, "c"), (3, 7, None, t, "c"), (None, 8, "OPEN", t, "d")],

@@ -41,6 +41,7 @@ def test_tenant_lists_are_checked():
 
 def test_auto_plan_windows(spark):
     # Target ends Jan 4; auto run on Jan 10 from Jan 1 reloads Jan 8-10 only.
+    # Made-up target rows for the test.
     target = spark.createDataFrame(
         [(1, dt.date(2024, 1, 4), dt.datetime(2024, 1, 4, 12))], "setup smallint, date date, created_at timestamp_ntz"
     )
