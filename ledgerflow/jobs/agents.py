@@ -17,15 +17,16 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def agent_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily history with validity dates across the whole table, written as a full refresh."""
+    """Daily history with validity dates across the whole table, written as a full refresh
+    partitioned by start day (the layout later upserts rewrite day by day)."""
     target = f"{run_folder(spark, 'agent_history')}/history"
-    return write_full_refresh(ah.agent_history(_raw(spark, tables_dir)), target)
+    return ah.write_history(ah.agent_history(_raw(spark, tables_dir)), target)
 
 
 def agent_history_by_agent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily history whose validity dates follow each agent's own changes."""
     target = f"{run_folder(spark, 'agent_history_by_agent')}/history"
-    return write_full_refresh(ah.agent_history(_raw(spark, tables_dir), per_agent=True), target)
+    return ah.write_history(ah.agent_history(_raw(spark, tables_dir), per_agent=True), target)
 
 
 def agent_latest_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
