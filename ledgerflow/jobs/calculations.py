@@ -158,3 +158,40 @@ SELECT 'null_' || name AS rule, nulls AS violations FROM (
            FROM calculation_inputs)
   ON COLUMNS(*) INTO NAME name VALUE nulls)
 """
+
+# Reference SQL (DuckDB): accepted documents' named inputs (valid JSON, non-empty id, integer
+# modification time), shared by the attribute-name queries below.
+_NAMED_INPUTS_SQL = r"""
+acc AS (
+  SELECT json_string AS j, json_extract_string(json_string, '$._id."$oid"') AS oid,
+         CAST(trim(json_extract_string(json_string, '$.last_modified_date."$date"')) AS BIGINT) AS modified_ms
+  FROM calculations
+  WHERE json_valid(json_string)
+    AND coalesce(json_extract_string(json_string, '$._id."$oid"'), '') <> ''
+    AND regexp_full_match(trim(coalesce(json_extract_string(json_string, '$.last_modified_date."$date"'), '')), '-?\d+')
+),
+items AS (
+  SELECT oid, modified_ms, unnest(CAST(json_extract(j, '$.inputs') AS JSON[])) AS item FROM acc
+  WHERE json_type(json_extract(j, '$.inputs')) = 'ARRAY'
+),
+named AS (
+  SELECT oid, modified_ms, json_extract_string(item, '$.name') AS name,
+         lower(replace(replace(replace(json_extract_string(item, '$.name'), '-', '__'), '.', '_'), ' ', '_')) AS inputs_name
+  FROM items WHERE json_extract_string(item, '$.name') IS NOT NULL
+)"""
+
+# Reference SQL (DuckDB): normalised attribute names with spellings and documents.
+CALCULATION_ATTRIBUTE_NAMES_SQL = f"""
+WITH {_NAMED_INPUTS_SQL}
+SELECT inputs_name, count(DISTINCT name) AS spellings, count(DISTINCT oid) AS documents,
+       inputs_name IN ('calculation_oid', 'created_date', 'last_modified_date') AS clashes_fixed
+FROM named GROUP BY inputs_name
+"""
+
+# Reference SQL (DuckDB): names of June 2024 documents missing from the target's columns.
+NEW_CALCULATION_ATTRIBUTES_SQL = f"""
+WITH {_NAMED_INPUTS_SQL}
+SELECT DISTINCT inputs_name FROM named
+WHERE modified_ms >= 1717200000000 AND modified_ms < 1719792000000
+  AND lower(inputs_name) NOT IN (SELECT lower(column_name) FROM (DESCRIBE calculation_inputs))
+"""

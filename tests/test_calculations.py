@@ -249,3 +249,9 @@ def test_merge_shuffle_path_equals_broadcast_path(spark, calc_dir):
     wide = ci.merge_changed(target, batch, guard, broadcast_max_rows=0)
     small = ci.merge_changed(target, batch, guard)
     assert sorted(map(_key, _dicts(wide))) == sorted(map(_key, _dicts(small)))
+
+
+def test_attribute_name_queries_match_sql(spark, calc_dir):
+    con = duck(calc_dir)
+    assert_same_rows(jobs.calculation_attribute_names(spark, calc_dir), con, jobs.CALCULATION_ATTRIBUTE_NAMES_SQL)
+    assert_same_rows(jobs.new_calculation_attributes(spark, calc_dir), con, jobs.NEW_CALCULATION_ATTRIBUTES_SQL)
