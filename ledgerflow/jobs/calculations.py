@@ -195,3 +195,49 @@ SELECT DISTINCT inputs_name FROM named
 WHERE modified_ms >= 1717200000000 AND modified_ms < 1719792000000
   AND lower(inputs_name) NOT IN (SELECT lower(column_name) FROM (DESCRIBE calculation_inputs))
 """
+
+# Reference SQL (DuckDB): newest value per document and raw name in June 2024, long form.
+CALCULATION_INPUTS_LONG_SQL = r"""
+WITH acc AS (
+  SELECT json_string AS j, json_extract_string(json_string, '$._id."$oid"') AS oid,
+         CAST(trim(json_extract_string(json_string, '$.last_modified_date."$date"')) AS BIGINT) AS modified_ms,
+         TRY_CAST(trim(json_extract_string(json_string, '$.created_date."$date"')) AS BIGINT) AS created_ms
+  FROM calculations
+  WHERE json_valid(json_string)
+    AND coalesce(json_extract_string(json_string, '$._id."$oid"'), '') <> ''
+    AND regexp_full_match(trim(coalesce(json_extract_string(json_string, '$.last_modified_date."$date"'), '')), '-?\d+')
+),
+items AS (
+  SELECT oid, modified_ms, created_ms, unnest(CAST(json_extract(j, '$.inputs') AS JSON[])) AS item FROM acc
+  WHERE json_type(json_extract(j, '$.inputs')) = 'ARRAY'
+    AND modified_ms >= 1717200000000 AND modified_ms < 1719792000000
+),
+named AS (
+  SELECT oid, modified_ms, created_ms, json_extract_string(item, '$.name') AS name,
+         lower(replace(replace(replace(json_extract_string(item, '$.name'), '-', '__'), '.', '_'), ' ', '_')) AS inputs_name,
+         CASE WHEN json_type(json_extract(item, '$.value')) = 'VARCHAR' THEN json_extract_string(item, '$.value')
+              WHEN json_type(json_extract(item, '$.value')) IS NULL OR json_type(json_extract(item, '$.value')) = 'NULL' THEN 'unknown'
+              ELSE CAST(json_extract(item, '$.value') AS VARCHAR) END AS inputs_value
+  FROM items WHERE json_extract_string(item, '$.name') IS NOT NULL
+),
+best AS (
+  SELECT oid, name, max((modified_ms, inputs_value, created_ms, inputs_name)) AS b FROM named GROUP BY oid, name
+)
+SELECT DISTINCT oid AS calculation_oid, b[4] AS inputs_name, b[2] AS inputs_value,
+       make_timestamp(b[3] * 1000) AS created_date, make_timestamp(b[1] * 1000) AS last_modified_date
+FROM best
+"""
+
+# Reference SQL (DuckDB): the June 2024 long table pivoted at the grain of version times.
+PIVOT_CALCULATION_INPUTS_SQL = f"""
+SELECT calculation_oid, created_date, last_modified_date,
+       coalesce(nullif(COLUMNS(* EXCLUDE (calculation_oid, created_date, last_modified_date)), ''), 'not applicable')
+FROM (
+  PIVOT (
+    SELECT calculation_oid, created_date, last_modified_date, inputs_name,
+           string_agg(DISTINCT inputs_value, '' ORDER BY inputs_value) AS cell
+    FROM ({CALCULATION_INPUTS_LONG_SQL}) AS long_rows
+    GROUP BY ALL
+  ) ON inputs_name USING first(cell) GROUP BY calculation_oid, created_date, last_modified_date
+)
+"""

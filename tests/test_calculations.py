@@ -255,3 +255,9 @@ def test_attribute_name_queries_match_sql(spark, calc_dir):
     con = duck(calc_dir)
     assert_same_rows(jobs.calculation_attribute_names(spark, calc_dir), con, jobs.CALCULATION_ATTRIBUTE_NAMES_SQL)
     assert_same_rows(jobs.new_calculation_attributes(spark, calc_dir), con, jobs.NEW_CALCULATION_ATTRIBUTES_SQL)
+
+
+def test_long_and_pivot_match_sql(spark, calc_dir):
+    con = duck(calc_dir)
+    assert_same_rows(jobs.calculation_inputs_long(spark, calc_dir), con, jobs.CALCULATION_INPUTS_LONG_SQL)
+    assert_same_rows(jobs.pivot_calculation_inputs(spark, calc_dir), con, jobs.PIVOT_CALCULATION_INPUTS_SQL)
