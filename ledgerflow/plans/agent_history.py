@@ -94,8 +94,9 @@ def upsert_history(history: DataFrame, batch_raw: DataFrame) -> DataFrame:
 
 
 def write_history(history: DataFrame, path: str) -> DataFrame:
-    """Store a history table partitioned by ``date_start`` and return it as stored."""
-    write_full_refresh(history, path, ["date_start"])
+    """Store a history table partitioned by ``date_start`` and return it as stored. Rows are
+    grouped by day first, so each day is written as one file rather than one per task."""
+    write_full_refresh(history.repartition("date_start"), path, ["date_start"])
     return read_history(history.sparkSession, path)
 
 
