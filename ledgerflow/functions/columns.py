@@ -18,6 +18,10 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The years 1 to 9999 in epoch milliseconds.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def ts_lit(value: dt.datetime) -> Column:
     """A ``timestamp_ntz`` literal with exactly this wall-clock time, whatever the session
     or machine time zone (built from text, never through an instant)."""
@@ -39,25 +43,17 @@ def normalize_name(c: str | Column) -> Column:
 
 def epoch_millis_to_timestamp(c: str | Column) -> Column:
     """Epoch milliseconds (a number, or text holding an integer) to ``timestamp_ntz``,
-    keeping the milliseconds. Text that is not an integer gives null.
+    keeping the milliseconds. Text that is not an integer, or lies outside the years 1 to 9999,
+    gives null.
 
     Adding an interval to the epoch keeps the arithmetic zone-free."""
     text = col_(c).cast("string")
-    millis = F.when(F.trim(text).rlike(r"^-?\d+$"), F.trim(text).try_cast("decimal(20,0)"))
+    number = F.when(F.trim(text).rlike(r"^-?\d+$"), F.trim(text).try_cast("decimal(20,0)"))
+    millis = F.when(number.between(FIRST_MILLIS, LAST_MILLIS), number)
     seconds = (millis / F.lit(1000)).cast("decimal(18,3)")
     return ts_lit(_EPOCH) + F.make_dt_interval(secs=seconds)
 
 
-def is_integer_text(c: str | Column) -> Column:
-    """True when the text (or number) is a plain integer."""
-    return F.coalesce(F.trim(col_(c).cast("string")).rlike(r"^-?\d+$"), F.lit(False))
-
-
-def coalesce_default(c: str | Column, default: str) -> Column:
-    """NULL becomes ``default``."""
-    return F.coalesce(col_(c), F.lit(default))
-
-
 def fill_not_applicable(c: str | Column, label: str = "not applicable") -> Column:
     """An empty or missing pivot cell becomes ``label``."""
     cell = col_(c)

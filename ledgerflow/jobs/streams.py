@@ -10,7 +10,7 @@ from ..plans import fact_export as fx
 from ..plans import round_load as rl
 from ..session import run_folder
 from ..sources import schemas
-from ..sources.tables import read_named, read_stream_table
+from ..sources.tables import read_named, read_stream_table, table_path
 from ..streaming import agent_history as agent_stream
 from ..streaming import calculation_inputs as calc_stream
 from ..streaming import fact_overview as fact_stream
@@ -20,7 +20,7 @@ from .calculations import working_target
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
-    return read_stream_table(spark, tables_dir, schema, file_glob=f"{name}.parquet")
+    return read_stream_table(spark, table_path(tables_dir, name), schema)
 
 
 def lead_kpis_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from ..functions.columns import ts_lit
 from ..session import small_frame
-from ..sources.sinks import replace_table, write_full_refresh
+from ..sources.sinks import replace_table
 from ..sources.tables import read_if_exists
 
 def evolve_schema(df: DataFrame, columns: Sequence[tuple[str, T.DataType, Column | None]]) -> DataFrame:
@@ -39,7 +39,9 @@ def ensure_table(
     defaults = defaults or {}
     existing = read_if_exists(spark, path)
     if existing is None:
-        return write_full_refresh(small_frame(spark, [], schema), path, partition_by)
+        # Appending no rows creates the table and leaves whatever the folder already holds.
+        small_frame(spark, [], schema).write.mode("append").partitionBy(*partition_by).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     missing = [f for f in schema.fields if f.name.lower() not in {c.lower() for c in existing.columns}]
     if not missing:
         return existing

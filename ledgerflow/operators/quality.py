@@ -31,8 +31,3 @@ def repeated_row_count(df: DataFrame, columns: Sequence[str] | None = None) -> D
         .agg(F.count(F.lit(1)).alias("n"))
         .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("repeated"))
     )
-
-
-def null_counts(df: DataFrame, prefix: str = "null_") -> DataFrame:
-    """``(rule, violations)`` with one ``null_<column>`` rule per column."""
-    return count_rules(df, {f"{prefix}{c}": F.col(c).isNull() for c in df.columns})

@@ -1,37 +1,25 @@
-"""Joins, newest-row selection, duplicate detection and set operations."""
+"""Joins, newest-row selection and duplicate detection."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
-
 # Number of buckets over which fact rows with a NULL join key are spread. Such rows can never
 # match, but without spreading they would all hash to one shuffle partition.
 NULL_KEY_SPREAD = 64
 
 
-def join_dimension(
-    fact: DataFrame,
-    dim: DataFrame,
-    key: str,
-    broadcast_max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def join_dimension(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Left equi-join of a fact with a dimension on ``key``.
 
     Orphan facts get NULL dimension columns and a key listed twice in the dimension
-    multiplies its facts, as a SQL left join does. A dimension of at most
-    ``broadcast_max_rows`` rows is broadcast, so the fact is never shuffled. A larger one is
-    joined by shuffle: NULL fact keys are spread over ``NULL_KEY_SPREAD`` partitions and
-    adaptive execution splits partitions skewed by a hot non-null key.
+    multiplies its facts, as a SQL left join does. Spark broadcasts the dimension if its measured
+    size allows. Otherwise both sides are shuffled: NULL fact keys are spread over
+    ``NULL_KEY_SPREAD`` partitions and adaptive execution splits partitions skewed by a hot key.
     """
-    small = broadcast_if_small(dim, broadcast_max_rows)
-    if small is not dim:
-        return fact.join(small, on=key, how="left")
     spread = "__null_key_spread"
     salted_fact = fact.withColumn(
         spread,
@@ -76,17 +64,3 @@ def repeated_keys(df: DataFrame, keys: Sequence[str], min_rows: int = 2) -> Data
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(row).alias("versions"))
         .where(F.col("copies") >= min_rows)
     )
-
-
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """Stack frames by column name, keeping duplicates."""
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
-def align_columns(df: DataFrame, columns: Sequence[str], defaults: dict[str, Column] | None = None) -> DataFrame:
-    """Select ``columns`` in order; a missing column takes its default (or NULL)."""
-    defaults = defaults or {}
-    present = set(df.columns)
-    return df.select(
-        *[F.col(c) if c in present else defaults.get(c, F.lit(None)).alias(c) for c in columns]
-    )

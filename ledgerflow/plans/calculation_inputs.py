@@ -27,7 +27,6 @@ from pyspark.sql import types as T
 from ..functions.columns import (
     epoch_millis_to_timestamp,
     fill_not_applicable,
-    is_integer_text,
     normalize_name,
     string_agg,
     ts_lit,
@@ -35,16 +34,14 @@ from ..functions.columns import (
 from ..functions.dates import as_date
 from ..operators.incremental import high_water_mark
 from ..operators.relational import newest_per_key
-from ..session import DEFAULT_BROADCAST_ROWS, fits_broadcast, small_frame
+from ..session import small_frame
 from ..sources.schemas import CALCULATION_KEY_COLUMNS
-from ..sources.sinks import empty_partitions, overwrite_partitions, stage
+from ..sources.sinks import empty_partitions, overwrite_partitions, stage, write_full_refresh
 
 KEY = "calculation_oid"
 _EPOCH = dt.datetime(1970, 1, 1)
 NOT_APPLICABLE = "not applicable"
 UNKNOWN = "unknown"
-# Spark's own limit on discovered pivot values; a batch with more names is refused.
-MAX_ATTRIBUTES = 10_000
 
 INPUT_ITEM = T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.StringType())])
 _DOCUMENT_SCHEMA = T.StructType(
@@ -58,29 +55,43 @@ _DOCUMENT_SCHEMA = T.StructType(
 )
 
 
+def is_json(text: Column) -> Column:
+    """Whether the text is exactly one valid JSON value.
+
+    The parser itself stops after the first value; inside brackets, anything that follows makes
+    the list invalid or longer than one element."""
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    first, second = (F.try_variant_get(listed, f"$[{i}]", "variant") for i in (0, 1))
+    return F.coalesce(first.isNotNull() & second.isNull(), F.lit(False))
+
+
 def parse_documents(calculations: DataFrame) -> DataFrame:
     """Typed fields of every document version plus ``reject_reason``.
 
     Values read into a text field keep strings as they are and render any other JSON value
     as compact JSON text (``1.50`` -> ``'1.5'``); JSON null stays NULL. Reasons:
     'malformed_json', 'missing_oid' (absent or empty ``_id.$oid``), 'bad_modified_date'
-    (``last_modified_date.$date`` not an integer or quoted integer); NULL when accepted."""
+    (``last_modified_date.$date`` not an integer or quoted integer, or no time before the year
+    10000); NULL when accepted.
+
+    A repeated key is valid JSON. Spark refuses it unless told otherwise, so this sets
+    ``spark.sql.variant.allowDuplicateKeys`` for the session."""
+    calculations.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = F.from_json("json_string", _DOCUMENT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
     parsed = calculations.select("json_string", doc.alias("d"))
-    malformed = F.col("d._corrupt").isNotNull() & F.try_parse_json("json_string").isNull()
     oid = F.col("d._id.$oid")
-    modified = F.col("d.last_modified_date.$date")
+    modified = epoch_millis_to_timestamp(F.col("d.last_modified_date.$date"))
     reason = (
-        F.when(malformed, F.lit("malformed_json"))
+        F.when(~is_json(F.col("json_string")), F.lit("malformed_json"))
         .when(oid.isNull() | (oid == F.lit("")), F.lit("missing_oid"))
-        .when(~is_integer_text(modified), F.lit("bad_modified_date"))
+        .when(modified.isNull(), F.lit("bad_modified_date"))
     )
     accepted = reason.isNull()
     return parsed.select(
         "json_string",
         F.when(accepted, oid).alias(KEY),
         F.when(accepted, epoch_millis_to_timestamp(F.col("d.created_date.$date"))).alias("created_date"),
-        F.when(accepted, epoch_millis_to_timestamp(modified)).alias("last_modified_date"),
+        F.when(accepted, modified).alias("last_modified_date"),
         F.when(accepted, F.coalesce(F.col("d.inputs"), F.array().cast(T.ArrayType(INPUT_ITEM)))).alias("inputs"),
         reason.alias("reject_reason"),
     )
@@ -161,8 +172,6 @@ def joined_cell(values: Column) -> Column:
 def attribute_names(long_rows: DataFrame) -> list[str]:
     """Sorted distinct attribute names of a long table (bounded metadata for the pivot)."""
     names = sorted(r[0] for r in long_rows.select("inputs_name").distinct().collect())
-    if len(names) > MAX_ATTRIBUTES:
-        raise ValueError(f"{len(names)} attribute names exceed the limit of {MAX_ATTRIBUTES}")
     clash = sorted(set(names) & set(CALCULATION_KEY_COLUMNS))
     if clash:
         raise ValueError(f"attribute names clash with fixed columns: {clash}")
@@ -171,13 +180,15 @@ def attribute_names(long_rows: DataFrame) -> list[str]:
 
 def pivot_cells(long_rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
     """One row per ``keys`` and one column per name, in the given order; a missing or empty
-    cell is 'not applicable'. Cells are joined per (keys, name) first, so the pivot itself
-    only moves one value per cell."""
+    cell is 'not applicable'. A row's cells are gathered as one JSON object and read back with one
+    field per name, which costs no expression per column and so holds any number of names."""
     cells = long_rows.groupBy(*keys, "inputs_name").agg(joined_cell(F.col("inputs_value")).alias("cell"))
     if not names:
         return cells.select(*keys).distinct()
-    wide = cells.groupBy(*keys).pivot("inputs_name", list(names)).agg(F.first("cell"))
-    return wide.select(*keys, *[fill_not_applicable(F.col(f"`{n}`")).alias(n) for n in names])
+    named = F.map_from_entries(F.collect_list(F.struct("inputs_name", F.coalesce(F.nullif("cell", F.lit("")), F.lit(NOT_APPLICABLE)))))
+    wide = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    rows = cells.groupBy(*keys).agg(F.from_json(F.to_json(named), wide).alias("cells")).select(*keys, "cells.*")
+    return rows.fillna(NOT_APPLICABLE, subset=list(names))
 
 
 def pivot_long(long_rows: DataFrame) -> DataFrame:
@@ -214,7 +225,7 @@ def merge_changed(
     target: DataFrame | None,
     batch: DataFrame,
     guard_before: dt.datetime,
-    broadcast_max_rows: int = DEFAULT_BROADCAST_ROWS,
+    keep_newer: bool = False,
 ) -> DataFrame:
     """Merge a wide batch into the target by ``calculation_oid`` without deleting.
 
@@ -222,9 +233,8 @@ def merge_changed(
     'not applicable' in new columns. A new id is inserted. A matched row whose
     ``last_modified_date`` is before ``guard_before`` and that differs in a timestamp or a
     batch column takes the batch's timestamps and batch columns; its other columns stay.
-    Raises if the batch repeats an id.
-
-    A batch small enough to broadcast is joined without shuffling the target."""
+    With ``keep_newer``, a row isn't replaced by an older version. Raises if the batch repeats
+    an id."""
     repeated = batch.groupBy(KEY).count().where(F.col("count") > 1).limit(3).collect()
     if repeated:
         raise ValueError(f"batch repeats document ids: {[r[KEY] for r in repeated]}")
@@ -246,6 +256,8 @@ def merge_changed(
         for c in ["created_date", "last_modified_date", *batch_attrs]:
             differs = differs | ~F.col(c).eqNullSafe(F.col(f"s__{c}"))
         update = matched & (F.col("last_modified_date") < ts_lit(guard_before)) & differs
+        if keep_newer:
+            update = update & (F.col("s__last_modified_date") >= F.col("last_modified_date"))
         out = [F.col(KEY)]
         for c in columns[1:]:
             if c in ("created_date", "last_modified_date") or c in batch_attrs:
@@ -254,15 +266,9 @@ def merge_changed(
                 out.append(F.col(c))
         return out
 
-    if fits_broadcast(batch, broadcast_max_rows):
-        joined = t.join(F.broadcast(s), t[KEY] == s[f"s__{KEY}"], "left")
-        kept = joined.select(*updated_row(F.col(f"s__{KEY}").isNotNull()))
-        matched_keys = t.select(KEY).join(F.broadcast(batch.select(KEY)), KEY, "left_semi")
-        inserts = batch.join(matched_keys, KEY, "left_anti")
-    else:
-        joined = t.join(s, t[KEY] == s[f"s__{KEY}"], "left")
-        kept = joined.select(*updated_row(F.col(f"s__{KEY}").isNotNull()))
-        inserts = batch.join(t.select(KEY), KEY, "left_anti")
+    joined = t.join(s, t[KEY] == s[f"s__{KEY}"], "left")
+    kept = joined.select(*updated_row(F.col(f"s__{KEY}").isNotNull()))
+    inserts = batch.join(t.select(KEY), KEY, "left_anti")
     inserts = inserts.select(
         *CALCULATION_KEY_COLUMNS,
         *[(F.col(c) if c in batch_attrs else F.lit(NOT_APPLICABLE)).alias(c) for c in all_attrs],
@@ -310,7 +316,7 @@ def as_table(stored: DataFrame) -> DataFrame:
     """Stored files as the wide table: fixed columns, then attributes sorted by name, with
     'not applicable' where a partition predates a column."""
     attrs = sorted(c for c in attribute_columns(stored.columns) if c != TARGET_PARTITION)
-    return stored.select(*CALCULATION_KEY_COLUMNS, *[fill_not_applicable(F.col(c)).alias(c) for c in attrs])
+    return stored.select(*CALCULATION_KEY_COLUMNS, *[F.coalesce(F.col(f"`{c}`"), F.lit(NOT_APPLICABLE)).alias(c) for c in attrs])
 
 
 def read_target(spark: SparkSession, path: str) -> DataFrame | None:
@@ -322,9 +328,7 @@ def read_target(spark: SparkSession, path: str) -> DataFrame | None:
 def write_target(table: DataFrame, path: str) -> DataFrame:
     """Write a whole wide table (a first load, or a copy of an existing table) partitioned by
     creation month, and return it as stored."""
-    table.withColumn(TARGET_PARTITION, target_partition(F.col("created_date"))).repartition(TARGET_PARTITION).write.mode(
-        "overwrite"
-    ).partitionBy(TARGET_PARTITION).parquet(path)
+    write_full_refresh(table.withColumn(TARGET_PARTITION, target_partition(F.col("created_date"))), path, [TARGET_PARTITION])
     return read_target(table.sparkSession, path)
 
 
@@ -336,7 +340,12 @@ def _month_filter(months: set) -> Column:
 
 
 def merge_into_target(
-    spark: SparkSession, path: str, batch: DataFrame, guard_before: dt.datetime, stored: DataFrame | None = None
+    spark: SparkSession,
+    path: str,
+    batch: DataFrame,
+    guard_before: dt.datetime,
+    stored: DataFrame | None = None,
+    keep_newer: bool = False,
 ) -> DataFrame:
     """Merge a staged wide batch into the partitioned target at ``path``; only the creation
     months holding a batch document (before or after the merge) are read and rewritten.
@@ -344,23 +353,15 @@ def merge_into_target(
     stored = stored if stored is not None else read_stored(spark, path)
     if stored is None:
         return write_target(merge_changed(None, batch, guard_before), path)
-    batch_keys = batch.select(KEY)
-    located = stored.select(KEY, TARGET_PARTITION).join(F.broadcast(batch_keys) if fits_broadcast(batch_keys) else batch_keys, KEY, "left_semi")
+    located = stored.select(KEY, TARGET_PARTITION).join(batch.select(KEY), KEY, "left_semi")
     # Partition values are read back as numbers; compare them as text.
     months = {r[0] for r in located.select(F.col(TARGET_PARTITION).cast("string")).distinct().collect()}
     months |= {r[0] for r in batch.select(target_partition(F.col("created_date"))).distinct().collect()}
-    current = stored.where(_month_filter(months))
-    current = current.select(
-        *CALCULATION_KEY_COLUMNS,
-        *[fill_not_applicable(F.col(c)).alias(c) for c in sorted(attribute_columns(stored.columns)) if c != TARGET_PARTITION],
-    )
-    merged = merge_changed(current, batch, guard_before)
+    merged = merge_changed(as_table(stored.where(_month_filter(months))), batch, guard_before, keep_newer)
     rewritten = stage(merged.withColumn(TARGET_PARTITION, target_partition(F.col("created_date"))), "calculation-merge")
     overwrite_partitions(rewritten, path, [TARGET_PARTITION])
     filled = {r[0] for r in rewritten.select(TARGET_PARTITION).distinct().collect()}
-    emptied = sorted(m for m in months - filled if m is not None)
-    if emptied:
-        empty_partitions(spark, rewritten.schema, path, TARGET_PARTITION, emptied)
+    empty_partitions(spark, rewritten.schema, path, TARGET_PARTITION, sorted(months - filled, key=str))
     return read_target(spark, path)
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +18,7 @@ from ..functions.dates import refresh_months, yyyymm, yyyymmdd
 from ..sources.schemas import FACT_OVERVIEW, FACT_OVERVIEW_LABELS
 from ..sources.shards import read_shard_folders
 from ..sources.sinks import overwrite_partitions
+from ..sources.tables import read_if_exists
 
 EXTRACT_PARTITION = "year_month"
 
@@ -88,9 +88,8 @@ def export_months(fact: DataFrame, target: str, months: Sequence[tuple[dt.date,
     overwrite_partitions(rows, target, [EXTRACT_PARTITION])
     spark = fact.sparkSession
     keys = [f"{m[0]:%Y%m}" for m in months]
-    try:
-        stored = spark.read.schema(rows.schema).parquet(target)
-    except AnalysisException:  # nothing written yet: no month had a shard
+    stored = read_if_exists(spark, target, rows.schema)
+    if stored is None:  # nothing written yet: no month had a shard
         return rows.limit(0)
     return stored.where(F.col(EXTRACT_PARTITION).isin(keys)).select(*rows.columns)
 

@@ -186,3 +186,25 @@ def refresh_periods(leads: DataFrame, persons: DataFrame, batch: DataFrame, path
     fresh = lead_kpis(relevant, persons).where(F.array_contains(wanted, keys))
     write_kpi_partitions(fresh, path)
     return touched
+
+
+def period_totals(kpi_table: DataFrame) -> DataFrame:
+    """Per period of a KPI table: generated leads and the share of each status among them (NULL
+    where none was generated)."""
+
+    def total(name: str) -> Column:
+        value = F.when(F.col("kpiName") == name, F.col("kpi_value").cast("bigint"))
+        return F.coalesce(F.sum(value), F.lit(0))
+
+    generated = total("count_leads_generated")
+    shares = {
+        "share_open": "count_leads_open",
+        "share_contacted": "count_leads_contacted",
+        "share_qualified": "count_leads_qualified",
+        "share_unqualified": "count_leads_unqualified",
+        "share_unknown": "count_unknown",
+    }
+    return kpi_table.groupBy("periodType", "date").agg(
+        generated.alias("leads_generated"),
+        *[F.when(generated != 0, total(name) / generated).alias(share) for share, name in shares.items()],
+    )

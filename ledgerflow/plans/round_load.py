@@ -11,8 +11,11 @@ target rows of that tenant inside the range by the tenant's source rows inside t
 The plan is bounded (tenants x days) and is the only thing collected to the driver. The data
 work is two scans pruned to the planned days and ranges, one broadcast semi/anti join with the
 plan, a staged copy of the new day contents, and a dynamic overwrite of exactly those days.
-The plan is journalled before the target is touched; rerunning a journalled plan is
-idempotent, which is how an interrupted load is resumed.
+The plan is journalled before the target is touched. An interrupted load is finished from its
+staged copy before any later load plans its own ranges, so it can't undo newer rows.
+
+Source rows without a setup are copied as they are. No tenant's range replaces them, so every
+reload of their day adds them again.
 """
 
 from __future__ import annotations
@@ -38,7 +41,6 @@ AUTO_OVERLAP = dt.timedelta(minutes=5)
 AUTO_RELOAD_DAYS = 3
 # Days after as_of that a target keeps ready as (empty) partitions; they count as candidate days.
 DAYS_AHEAD = 3
-JOURNAL_FOLDER = "_load_journal"
 TENANTS = T.StructType([T.StructField("setup_list", T.StringType()), T.StructField("tenant_setup", T.ShortType())])
 
 
@@ -48,6 +50,10 @@ class Tenant:
     setup: int
 
 
+class SetupMismatch(ValueError):
+    """Source rows belong to another tenant than the one they are loaded for."""
+
+
 def tenants_from_registry(setups: DataFrame) -> list[Tenant]:
     """Active tenants of the registry, schema names trimmed. Raises on a tenant listed twice."""
     rows = setups.where(F.col("is_active")).select(F.trim("schema_name").alias("s"), "setup").collect()
@@ -208,11 +214,11 @@ def stage_plan(
     target as already read, to save listing its partitions again."""
     target = target if target is not None else read_target(spark, target_path)
     contents = new_day_contents(target, sources, plan_frame(spark, plan_rows), plan_rows)
-    checks = Observation("round_load_checks")
+    checks = Observation()
     contents.observe(checks, F.count_if(F.col("__setup_mismatch")).alias("mismatches")).write.parquet(staged_path)
     if checks.get["mismatches"]:
         bad = spark.read.parquet(staged_path).where(F.col("__setup_mismatch")).limit(5).collect()
-        raise ValueError(
+        raise SetupMismatch(
             f"{checks.get['mismatches']} source rows whose setup differs from their tenant's, e.g. "
             + ", ".join(f"setup {r.setup} on {r.date}" for r in bad)
         )
@@ -228,16 +234,6 @@ def publish_staged(spark: SparkSession, target_path: str, staged_path: str, plan
     empty_partitions(spark, ROUND_TARGET, target_path, "date", [d.isoformat() for d in sorted(planned - filled)])
 
 
-def apply_plan(spark: SparkSession, target_path: str, sources: DataFrame, plan_rows: Sequence[tuple]) -> None:
-    """Replace the planned ranges of the target by the tagged tenant ``sources`` (staged
-    first, then published). Repeating the same plan changes nothing."""
-    if not plan_rows:
-        return
-    staged_path = f"{run_folder(spark, 'round-load')}/days"
-    stage_plan(spark, target_path, sources, plan_rows, staged_path)
-    publish_staged(spark, target_path, staged_path, plan_rows)
-
-
 def load_rounds(
     spark: SparkSession,
     target_path: str,
@@ -251,16 +247,19 @@ def load_rounds(
     """Run one load of ``tenants`` into the target at ``target_path`` and return its plan.
 
     ``rounds`` are the stacked tenant source tables (with ``tenant_schema``). The target is
-    created if absent and widened with ``valid`` if it predates that column."""
+    created if absent and widened with ``valid`` if it predates that column. Loads that were
+    interrupted earlier are finished first."""
     ensure_round_target(spark, target_path)
+    resume_loads(spark, target_path, rounds)
     target = read_target(spark, target_path)
     plan = load_plan(spark, target, tenants, mode, start, end, as_of)
     run_plan(spark, target_path, rounds, tenants, plan, target)
     return plan
 
 
-def _journal(target_path: str) -> str:
-    return f"{target_path.rstrip('/')}/{JOURNAL_FOLDER}"
+def journal_path(target_path: str) -> str:
+    """The load journal lies beside the target, so rewriting the target leaves it alone."""
+    return f"{target_path.rstrip('/')}_load_journal"
 
 
 def run_plan(
@@ -276,44 +275,64 @@ def run_plan(
     The journal records the plan and its staging folder ('planned'), then that the new day
     contents are staged ('staged'), then that the target was overwritten ('done'). A run
     stopped before 'staged' left the target untouched; one stopped after it is finished from
-    its staged copy (see :func:`resume_loads`)."""
+    its staged copy (see :func:`resume_loads`). A plan whose source rows are refused ends as
+    'failed' and isn't tried again."""
     if not plan:
         return
-    journal = _journal(target_path)
+    journal = journal_path(target_path)
     run_id = new_run_id()
     staged_path = f"{run_folder(spark, 'round-load')}/days"
     entries = plan_frame(spark, plan).withColumn("staged_path", F.lit(staged_path))
     record_journal(spark, journal, run_id, "planned", entries)
-    stage_plan(spark, target_path, tenant_sources(rounds, tenant_frame(spark, tenants)), plan, staged_path, target)
+    stage_or_fail(spark, target_path, rounds, tenants, plan, staged_path, run_id, target)
     record_journal(spark, journal, run_id, "staged", entries)
     publish_staged(spark, target_path, staged_path, plan)
     record_journal(spark, journal, run_id, "done", entries)
 
 
+def stage_or_fail(
+    spark: SparkSession,
+    target_path: str,
+    rounds: DataFrame,
+    tenants: Sequence[Tenant],
+    plan: Sequence[tuple],
+    staged_path: str,
+    run_id: str,
+    target: DataFrame | None = None,
+) -> None:
+    """Stage a plan; if its source rows are refused, record the run as 'failed' and raise."""
+    try:
+        stage_plan(spark, target_path, tenant_sources(rounds, tenant_frame(spark, tenants)), plan, staged_path, target)
+    except SetupMismatch:
+        entries = plan_frame(spark, plan).withColumn("staged_path", F.lit(staged_path))
+        record_journal(spark, journal_path(target_path), run_id, "failed", entries)
+        raise
+
+
 def resume_loads(spark: SparkSession, target_path: str, rounds: DataFrame) -> int:
-    """Finish every journalled load that never reached 'done', with exactly its recorded
-    ranges: from its staged copy when that was complete, else by staging it again (the
-    target was not touched yet). Returns the number of runs finished."""
-    journal = _journal(target_path)
+    """Finish every journalled load that is neither 'done' nor 'failed', oldest first, with exactly
+    its recorded ranges: from its staged copy when that was complete, else by staging it again
+    (the target was not touched yet). Only unfinished runs reach the driver. Returns the number of
+    runs finished."""
+    journal = journal_path(target_path)
     log = read_if_exists(spark, journal)
     if log is None:
         return 0
     statuses = {}
     plans = {}
-    for r in log.orderBy("recorded_at").collect():
+    ended = log.where(F.col("status").isin("done", "failed")).select("run_id").distinct()
+    for r in log.join(ended, "run_id", "left_anti").orderBy("recorded_at", "run_id").collect():
         statuses.setdefault(r.run_id, set()).add(r.status)
         if r.status == "planned":
             plans.setdefault(r.run_id, []).append((tuple(r[c] for c in ROUND_LOAD_PLAN.fieldNames()), r.staged_path))
     finished = 0
     for run_id, entries in plans.items():
-        if "done" in statuses[run_id]:
-            continue
         plan = [p for p, _ in entries]
         staged_path = entries[0][1]
         if "staged" not in statuses[run_id]:
             tenants = sorted({Tenant(p[3], int(p[4])) for p in plan}, key=lambda t: t.setup)
             staged_path = f"{run_folder(spark, 'round-load')}/days"
-            stage_plan(spark, target_path, tenant_sources(rounds, tenant_frame(spark, tenants)), plan, staged_path)
+            stage_or_fail(spark, target_path, rounds, tenants, plan, staged_path, run_id)
         publish_staged(spark, target_path, staged_path, plan)
         done = plan_frame(spark, plan).withColumn("staged_path", F.lit(staged_path))
         record_journal(spark, journal, run_id, "done", done)
@@ -323,8 +342,8 @@ def resume_loads(spark: SparkSession, target_path: str, rounds: DataFrame) -> in
 
 def read_journal(spark: SparkSession, target_path: str) -> DataFrame | None:
     """The load journal of the target: one row per plan row and status ('planned',
-    'staged', 'done') with its run id, staging folder and time."""
-    return read_if_exists(spark, _journal(target_path))
+    'staged', 'done' or 'failed') with its run id, staging folder and time."""
+    return read_if_exists(spark, journal_path(target_path))
 
 
 def ensure_round_target(spark: SparkSession, target_path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Session-level helpers: shared scratch folders and size-checked broadcasts."""
+"""Session-level helpers: shared scratch folders and small driver-side frames."""
 
 from __future__ import annotations
 
@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest dimension (in rows) that is shipped to every executor as a broadcast.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder.
 
     That is the ``spark.checkpoint.dir`` setting, or the folder already given to
     ``SparkContext.setCheckpointDir``. Only when neither exists (a local session, as in
-    tests) is a fresh local folder created and registered for the session."""
+    tests) is a fresh local folder created and registered for the session; on a cluster, where
+    executors can't see each other's disks, that is an error."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-ckpt-"))
         root = spark.sparkContext.getCheckpointDir()
     elif not spark.sparkContext.getCheckpointDir():
@@ -33,30 +33,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/ledgerflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counting stops after ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The count is a cheap footer-only scan for a plain table. Above the bound the frame is
-    returned unchanged, so Spark plans a shuffle join (and adaptive execution may still
-    switch to a broadcast at run time from measured sizes).
-    """
-    if fits_broadcast(df, max_rows):
-        return F.broadcast(df)
-    return df
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder so later steps and retries
-    restart from stored data instead of recomputing the whole lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def small_frame(spark: SparkSession, rows, schema) -> DataFrame:
     """A DataFrame of a few driver-side rows (a plan, a date list) built from literals.
 

@@ -2,8 +2,8 @@
 
 Each day is one table ``<schema>.<table>_<yyyyMMdd>``. A day is read in parallel by splitting
 a numeric key column into ranges (one connection per range); days are unioned, so a month is
-read by many executors at once instead of row by row through one client. Days whose table
-does not exist are skipped; any other error propagates.
+read by many executors at once instead of row by row through one client. Which days have a table
+is asked of the database's catalog, so every error while reading one is a real error.
 """
 
 from __future__ import annotations
@@ -14,7 +14,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_MISSING_RELATION_HINTS = ("does not exist", "not found", "no such table", "undefined_table", "42p01", "42x05")
+
+def existing_tables(spark: SparkSession, url: str, schema: str, properties: Mapping[str, str]) -> set[str]:
+    """Names of the tables in ``schema``, in lower case, from the database's information schema."""
+    named = schema.replace("'", "''")
+    query = f"(SELECT table_name AS name FROM information_schema.tables WHERE lower(table_schema) = lower('{named}')) AS existing"
+    return {r[0].lower() for r in spark.read.jdbc(url, query, properties=dict(properties)).collect()}
 
 
 def read_jdbc_day(
@@ -51,17 +56,13 @@ def read_jdbc_days(
     day_col: str = "shard_date",
 ) -> DataFrame | None:
     """Union of the existing daily shard tables of ``days``, each tagged with its day."""
+    existing = existing_tables(spark, url, schema, properties)
     frames = []
     for day in days:
-        name = f"{schema}.{table}_{day:%Y%m%d}"
-        try:
-            df = read_jdbc_day(spark, url, name, columns, split_column, lower, upper, partitions, properties)
-            df.schema  # the driver asks the database for the table here
-        except Exception as err:
-            if any(h in str(err).lower() for h in _MISSING_RELATION_HINTS):
-                continue
-            raise
-        frames.append(df.withColumn(day_col, F.lit(day)))
+        name = f"{table}_{day:%Y%m%d}"
+        if name.lower() in existing:
+            df = read_jdbc_day(spark, url, f"{schema}.{name}", columns, split_column, lower, upper, partitions, properties)
+            frames.append(df.withColumn(day_col, F.lit(day)))
     if not frames:
         return None
     out = frames[0]

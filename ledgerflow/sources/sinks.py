@@ -8,6 +8,8 @@ the overwrite can be repaired by repeating it from the staged copy.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from .tables import read_if_exists
 def write_full_refresh(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the whole table at ``path`` with ``df`` (which must not read ``path``) and
     return the table as stored."""
-    writer = df.write.mode("overwrite")
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -47,9 +49,10 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace exactly the partitions of ``path`` that receive rows from ``df``; every other
-    partition is left as it is."""
+    partition is left as it is. Rows are brought together by partition first: a small partition
+    becomes one file, a large one is split over several tasks."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -57,15 +60,17 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
 
 
 def empty_partitions(spark: SparkSession, df_schema, path: str, column: str, values: Sequence[str]) -> None:
-    """Overwrite the partitions ``column=value`` of ``path`` with no rows.
+    """Overwrite the partitions ``column=value`` of ``path`` with nothing, so they are no longer listed.
 
     Dynamic partition overwrite cannot empty a partition (it only touches partitions that
-    receive rows), so each emptied day is overwritten directly with an empty file that carries
-    the schema."""
+    receive rows), so each one is overwritten directly. Writing no rows partitioned by some column
+    leaves no data file behind, and a partition without files doesn't exist for Spark. None stands
+    for the partition of missing values."""
     data_schema = type(df_schema)([f for f in df_schema.fields if f.name != column])
     empty = small_frame(spark, [], data_schema)
     for value in values:
-        empty.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+        name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        empty.write.mode("overwrite").partitionBy(data_schema[0].name).parquet(f"{path.rstrip('/')}/{column}={name}")
 
 
 def upsert_partitions(
@@ -86,9 +91,10 @@ def upsert_partitions(
     if existing is None:
         new_rows = staged_updates
     else:
-        touched = staged_updates.select(*partition_by).distinct()
-        part_match = [existing[c].eqNullSafe(touched[c]) for c in partition_by]
-        current = existing.join(F.broadcast(touched), part_match, "left_semi")
+        # The touched partitions as literals, so the scan lists and reads only those.
+        touched = staged_updates.select(*partition_by).distinct().collect()
+        matches = [[existing[c].eqNullSafe(F.lit(row[c]).cast(schema[c].dataType)) for c in partition_by] for row in touched]
+        current = existing.where(reduce(or_, (reduce(and_, m) for m in matches), F.lit(False)))
         key_match = [current[c].eqNullSafe(staged_updates[c]) for c in keys]
         new_rows = current.join(staged_updates, key_match, "left_anti").unionByName(staged_updates)
     overwrite_partitions(stage(new_rows, "upsert-partitions"), path, partition_by)

@@ -2,8 +2,8 @@
 
 Each micro-batch is one load: its accepted documents, newest version per id, pivoted on the
 batch's attribute names and merged into the table (columns grow, nothing is deleted). A
-matched row is updated only if it was modified before the day after the batch's newest
-modification and differs, so replaying a batch leaves the table as it was.
+matched row is updated only by a version that is at least as new and differs, so late files don't
+bring back old values and replaying a batch leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def merge_document_batch(batch_raw: DataFrame, table_path: str) -> None:
         return
     lo, hi = bounds[0], bounds[1] + dt.timedelta(days=1)
     batch, _ = ci.batch_rows(docs, lo, hi)
-    ci.merge_into_target(spark, table_path, batch, dt.datetime.combine(hi, dt.time()))
+    ci.merge_into_target(spark, table_path, batch, dt.datetime.combine(hi, dt.time()), keep_newer=True)
 
 
 def start_calculation_stream(documents: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -241,16 +241,6 @@ def test_value_history_across_range_partitions(spark):
     assert got == {("hot", "a"): (400, 399 // 7), ("cold", "a"): (1, 0)}
 
 
-def test_merge_shuffle_path_equals_broadcast_path(spark, calc_dir):
-    target = spark.read.parquet(f"{calc_dir}/calculation_inputs.parquet")
-    lo, hi = dt.date(2024, 6, 1), dt.date(2024, 6, 16)
-    batch, _ = ci.batch_rows(ci.documents_in_window(spark.read.parquet(f"{calc_dir}/calculations.parquet"), lo, hi), lo, hi)
-    guard = dt.datetime(2024, 6, 16)
-    wide = ci.merge_changed(target, batch, guard, broadcast_max_rows=0)
-    small = ci.merge_changed(target, batch, guard)
-    assert sorted(map(_key, _dicts(wide))) == sorted(map(_key, _dicts(small)))
-
-
 def test_attribute_name_queries_match_sql(spark, calc_dir):
     con = duck(calc_dir)
     assert_same_rows(jobs.calculation_attribute_names(spark, calc_dir), con, jobs.CALCULATION_ATTRIBUTE_NAMES_SQL)

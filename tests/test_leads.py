@@ -80,7 +80,7 @@ def test_shuffled_dimension_join_equals_broadcast(spark, odd):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        shuffled = join_dimension(leads_df, persons, "person_id", broadcast_max_rows=0)
+        shuffled = join_dimension(leads_df, persons, "person_id")
         plan = shuffled._jdf.queryExecution().executedPlan().toString()
         got = rows_of_spark(shuffled)
     finally:

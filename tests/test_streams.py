@@ -68,7 +68,7 @@ def test_agent_stream_late_messages_and_replay(spark, sf001, tmp_path):
     want = ah.latest_per_day(raw)
     assert rows_of_spark(got) == rows_of_spark(want, got.columns)
     # Folding a batch that was already applied changes nothing.
-    agent_stream.fold_batch(spark.read.parquet(os.path.join(landing, "part005")), table)
+    agent_stream.fold_batch(spark.read.parquet(os.path.join(landing, "part005")), table, 4)
     assert rows_of_spark(agent_stream.read_latest_table(spark, table)) == rows_of_spark(want, got.columns)
 
 
