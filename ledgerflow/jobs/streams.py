@@ -20,7 +20,9 @@ from .calculations import working_target
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
-    return read_stream_table(spark, table_path(tables_dir, name), schema)
+    # As a pattern, the path may be one file as well as a folder of part files; a plain path must
+    # be a folder.
+    return read_stream_table(spark, table_path(tables_dir, name).removesuffix("t") + "[t]", schema)
 
 
 def lead_kpis_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

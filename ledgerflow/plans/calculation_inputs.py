@@ -188,7 +188,8 @@ def pivot_cells(long_rows: DataFrame, keys: Sequence[str], names: Sequence[str])
     named = F.map_from_entries(F.collect_list(F.struct("inputs_name", F.coalesce(F.nullif("cell", F.lit("")), F.lit(NOT_APPLICABLE)))))
     wide = T.StructType([T.StructField(n, T.StringType()) for n in names])
     rows = cells.groupBy(*keys).agg(F.from_json(F.to_json(named), wide).alias("cells")).select(*keys, "cells.*")
-    return rows.fillna(NOT_APPLICABLE, subset=list(names))
+    quoted = [f"`{n.replace('`', '``')}`" for n in names]
+    return rows.selectExpr(*keys, *[f"coalesce({q}, '{NOT_APPLICABLE}') AS {q}" for q in quoted])
 
 
 def pivot_long(long_rows: DataFrame) -> DataFrame:
