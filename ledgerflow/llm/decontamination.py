@@ -90,7 +90,10 @@ def find_contamination(
         .agg(F.collect_list(F.struct(start.alias("start"), "length", ranked["text"], "items")).alias("candidates"))
     )
     both = texts.join(candidates, "id", "left").select("id", words_of(F.col("text")).alias("words"), "candidates")
-    at_place = lambda c: F.translate(F.array_join(F.slice(F.col("words"), c["start"] + 1, c["length"]), " "), UPPER, LOWER)
-    confirmed = F.filter(F.coalesce("candidates", F.array()), lambda c: at_place(c) == c["text"])
+    at_place = lambda words, c: F.translate(F.array_join(F.slice(words, c["start"] + 1, c["length"]), " "), UPPER, LOWER)
+    # The words are bound once for each document; as a column, they could be split again for each candidate.
+    confirmed = F.transform(
+        F.array("words"), lambda words: F.filter(F.coalesce("candidates", F.array()), lambda c: at_place(words, c) == c["text"])
+    )[0]
     hits = F.transform(confirmed, lambda c: F.struct(c["start"].alias("start"), c["length"].alias("length"), c["items"].alias("items")))
     return both.select(F.col("id").alias(id_col), F.size("words").cast("long").alias("n_words"), hits.alias("hits"))
