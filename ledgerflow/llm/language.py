@@ -29,6 +29,7 @@ WORD = re.compile(r"[^\W\d_]{1,24}")  # longer runs of letters are scored in str
 LONGEST_PIECE = 12
 OUTSIDE_VOCABULARY = 1e-7
 REMEMBERED_WORDS = 300_000
+TEXTS_AT_ONCE = 500  # bounds the memory for split texts
 
 
 class Vocabulary:
@@ -250,7 +251,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
             names, chances = np.full(len(batch), UNDETERMINED, dtype=object), np.zeros(len(batch))
             known = np.array([bool(WORD.search(t)) for t in batch["text"]], dtype=bool)
             if known.any() and model.languages:
-                total = score(list(batch["text"][known])) + np.log(model.shares)
+                texts = list(batch["text"][known])
+                parts = [score(texts[i : i + TEXTS_AT_ONCE]) for i in range(0, len(texts), TEXTS_AT_ONCE)]
+                total = np.concatenate(parts) + np.log(model.shares)
                 total = np.exp(total - total.max(axis=1, keepdims=True))
                 names[known] = np.array(model.languages, dtype=object)[total.argmax(axis=1)]
                 chances[known] = total.max(axis=1) / total.sum(axis=1)
