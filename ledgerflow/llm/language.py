@@ -242,6 +242,11 @@ def piece_counts(counted: DataFrame, path: str, chances: np.ndarray) -> np.ndarr
     return used
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; signs such as ``²`` or ``½`` aren't letters."""
+    return any(c.isalpha() for m in WORD.finditer(text) for c in m[0])
+
+
 def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``lang_pred`` and ``score`` (the probability of that language) of every document."""
 
@@ -249,7 +254,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
         score = TextScorer(model)
         for batch in batches:
             names, chances = np.full(len(batch), UNDETERMINED, dtype=object), np.zeros(len(batch))
-            known = np.array([bool(WORD.search(t)) for t in batch["text"]], dtype=bool)
+            known = np.array([has_letter(t) for t in batch["text"]], dtype=bool)
             if known.any() and model.languages:
                 texts = list(batch["text"][known])
                 parts = [score(texts[i : i + TEXTS_AT_ONCE]) for i in range(0, len(texts), TEXTS_AT_ONCE)]

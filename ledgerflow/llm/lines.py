@@ -1,10 +1,11 @@
 """Removal of repeated passages by content-defined chunks of lines.
 
-A document's lines are joined into chunks whose borders depend only on the lines beside them, so
-the same passage is cut alike wherever it stands: a rolling hash over the hashes of neighbouring
-lines decides, and a long line is a chunk of its own. Chunks that occur more than once anywhere
-are compared byte for byte. Runs of repeated chunks that hold enough words are removed, except
-from the document with the smallest id, which keeps its first copy.
+A document's lines are joined into chunks whose borders depend only on the lines beside them, so the
+same passage is cut alike wherever it stands: a rolling hash over the hashes of neighbouring lines
+decides, the likelier the more words a line has, and a line of ten words or more is a chunk of its
+own. So a passage loses only a few words at its ends to chunks that hold other lines, too. Chunks
+that occur more than once anywhere are compared byte for byte. Runs of repeated chunks that hold
+enough words are removed, except from the document with the smallest id, which keeps its first copy.
 
 Null texts stay null, empty ones empty. Short repeated lines stay where they are."""
 
@@ -17,17 +18,19 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LONG_LINE_WORDS = 20
+LONG_LINE_WORDS = 10
 
 
-def line_chunks(text: str, mean_lines: int = 2) -> list[list[str]]:
-    """Lines of a text in chunks; a border falls where a rolling hash of two lines says so."""
+def line_chunks(text: str) -> list[list[str]]:
+    """Lines of a text in chunks of about ten words or one longer line; a border falls where a
+    rolling hash of two lines says so."""
     chunks: list[list[str]] = []
     previous, closed = 0, True
     for line in text.split("\n"):
         own = xxhash.xxh3_64_intdigest(line)
-        long = len(line) > 2 * LONG_LINE_WORDS and len(line.split()) >= LONG_LINE_WORDS
-        if closed or long or ((31 * previous + own) >> 33) % mean_lines == 0:
+        words = len(line.split(None, LONG_LINE_WORDS))
+        long = words >= LONG_LINE_WORDS
+        if closed or long or ((31 * previous + own) >> 33) % LONG_LINE_WORDS < words:
             chunks.append([])
         chunks[-1].append(line)
         previous, closed = own, long

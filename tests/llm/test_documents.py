@@ -98,6 +98,17 @@ def test_repeated_passages_stay_in_one_document(spark):
     assert got == {0: texts[0], 1: own[1], 2: f"{own[2]}\nshort line", 3: texts[3], 4: None, 5: ""}
 
 
+@pytest.mark.parametrize("line_words", [11, 15, 19])
+def test_repeated_passages_of_short_lines_go(spark, line_words):
+    rng = random.Random(line_words)
+    passage = "\n".join(sentence(rng, line_words) for _ in range(60 // line_words))
+    own = [sentence(rng, 8) for _ in range(6)]
+    texts = [f"{own[2 * i]}\n{passage}\n{own[2 * i + 1]}" for i in range(3)]
+    got = {r.doc_id: r.text for r in remove_repeated_passages(made_up_documents(spark, texts)).collect()}
+    assert got[0] == texts[0]
+    assert [got[1], got[2]] == [f"{own[2]}\n{own[3]}", f"{own[4]}\n{own[5]}"]
+
+
 def test_packing_keeps_every_id_once(spark, tokenizers):
     path = f"{tokenizers}/byte_bpe_50k.json"
     rng = random.Random(9)
@@ -141,7 +152,7 @@ def test_languages_of_held_out_documents(spark, tokenizers):
     text = lambda x: " ".join("".join(rng.choices(sounds[x], k=rng.randrange(1, 4))) for _ in range(12))
     learned = spark.createDataFrame([(text(x), x) for x in sounds for _ in range(60)], "text string, lang string")
     model = learn_languages(learned, f"{tokenizers}/piece_bpe_32k.model")
-    asked = [None, "", "12 - 34", *[text("aa") for _ in range(20)], *[text("bb") for _ in range(20)]]
+    asked = [None, "", "12² - ½", *[text("aa") for _ in range(20)], *[text("bb") for _ in range(20)]]
     got = {r.doc_id: (r.lang_pred, r.score) for r in identify_language(made_up_documents(spark, asked), model).collect()}
     assert [got[i] for i in range(3)] == [("und", 0.0)] * 3
     assert [got[i][0] for i in range(3, 43)] == ["aa"] * 20 + ["bb"] * 20
