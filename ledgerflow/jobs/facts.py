@@ -75,26 +75,6 @@ def refresh_month_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def monthly_extract_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export every month with shards, then check each written extract against its shards:
-    rows, euro and local bet totals and rows without a euro amount. Raises on a mismatch and
-    returns the per-month figures."""
-    fact = _fact(spark, tables_dir)
-    bounds = fact.agg(F.min("shard_date"), F.max("shard_date")).first()
-    expected = fx.monthly_figures(fact)
-    if bounds[0] is None:
-        return expected
-    months = refresh_months("m", start=bounds[0], end=bounds[1])
-    target = f"{run_folder(spark, 'fact_overview_reconcile')}/extracts"
-    written = fx.export_months(fact, target, months)
-    got = fx.extract_figures(written)
-    cols = ["shard_rows", "bets_local", "bets_eur", "null_eur_rows"]
-    diff = expected.select("year_month", *cols).exceptAll(got.select("year_month", *cols))
-    if diff.limit(1).count():
-        raise AssertionError(f"monthly extracts differ from their shards: {diff.limit(5).collect()}")
-    return expected
-
-
 def fact_distinct_players_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct players per month and site (HyperLogLog++, 1% relative error)."""
     return (
@@ -153,13 +133,6 @@ SELECT run, month_start, last_day(month_start) AS month_end,
 FROM runs
 """
 
-# Reference SQL (DuckDB): per-month figures of the shards.
-MONTHLY_EXTRACT_RECONCILE_SQL = """
-SELECT strftime(shard_date, '%Y%m') AS year_month, count(*) AS shard_rows, count(DISTINCT shard_date) AS days,
-       sum(bets) AS bets_local, sum(bets_eur) AS bets_eur, count(*) FILTER (WHERE bets_eur IS NULL) AS null_eur_rows
-FROM fact_overview GROUP BY 1
-"""
-
 # Reference SQL (DuckDB): monthly site totals.
 FACT_MONTHLY_SITE_TOTALS_SQL = """
 SELECT strftime(shard_date, '%Y%m') AS year_month, site_id, setup, sum(played_sessions) AS played_sessions,

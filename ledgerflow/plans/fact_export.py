@@ -117,6 +117,20 @@ def extract_figures(extracts: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_extracts(fact: DataFrame, extracts: DataFrame) -> DataFrame:
+    """Check stored monthly extracts against their daily shards: rows, euro and local bet totals
+    and rows without a euro amount. Raises if any month differs or is missing on either side, and
+    returns the figures of every month."""
+    expected = monthly_figures(fact.where(F.col("shard_date").isNotNull()))
+    shared = ["year_month", "shard_rows", "bets_local", "bets_eur", "null_eur_rows"]
+    stated = expected.select(*shared, F.lit(1).alias("side"))
+    stored = extract_figures(extracts).select(*shared, F.lit(-1).alias("side"))
+    differing = stated.union(stored).groupBy(*shared).agg(F.sum("side").alias("side")).where("side <> 0").limit(5).collect()
+    if differing:
+        raise ValueError(f"monthly extracts differ from their shards: {differing}")
+    return expected
+
+
 def site_totals(fact: DataFrame, day_col: str = "shard_date") -> DataFrame:
     """Monthly totals per site and tenant, with rows whose round date is not the shard day."""
     late = F.col("rounds_date_id") != yyyymmdd(day_col).cast("bigint")

@@ -3,7 +3,8 @@
 The KPI table is long: one row per KPI, period and dimension tuple, with the count as text.
 Rather than one join-filter-count branch per KPI and period, every lead row is joined to its
 person once, fanned out to the (period, KPI) pairs it belongs to, and counted in a single
-aggregation with map-side partial counts, so the whole table costs one shuffle.
+aggregation with map-side partial counts, so the whole table costs one shuffle. Coarser
+aggregation levels are summed from those counts.
 """
 
 from __future__ import annotations
@@ -97,18 +98,18 @@ def kpi_rows(
             for name, dims in levels.items()
         ]
     )
-    # One generator per projection: periods, then KPIs, then levels.
+    # One generator per projection: periods, then KPIs.
     by_period = enriched.select("lead_id", "status", *LEAD_DIMENSIONS, F.inline(period_fan))
     by_kpi = by_period.select(
         "lead_id", "periodType", "date", *LEAD_DIMENSIONS, F.explode(kpi_fan).alias("kpiName")
     )
+    keys = ["kpiName", "periodType", "date"]
+    counted = by_kpi.groupBy(*keys, *LEAD_DIMENSIONS).agg(F.count("lead_id").alias("n"))
     if len(levels) == 1 and list(levels.values())[0] == LEAD_DIMENSIONS:
-        fanned = by_kpi.withColumn("aggregationLevel", F.lit(next(iter(levels))))
-    else:
-        fanned = by_kpi.select("lead_id", "periodType", "date", "kpiName", F.inline(level_fan))
-    counted = fanned.groupBy("kpiName", "aggregationLevel", "periodType", "date", *LEAD_DIMENSIONS).agg(
-        F.count("lead_id").alias("n")
-    )
+        counted = counted.withColumn("aggregationLevel", F.lit(next(iter(levels))))
+    else:  # the other levels are sums over the full counts, not over the events
+        fanned = counted.select("n", *keys, F.inline(level_fan))
+        counted = fanned.groupBy(*keys, "aggregationLevel", *LEAD_DIMENSIONS).agg(F.sum("n").alias("n"))
     return counted.select(
         "kpiName", F.col("n").cast("string").alias("kpi_value"), "aggregationLevel", "periodType", "date",
         *LEAD_DIMENSIONS,

@@ -23,7 +23,6 @@ def con(sf001):
         (facts.export_monthly_facts_range, facts.EXPORT_MONTHLY_FACTS_RANGE_SQL),
         (facts.fact_shard_inventory, facts.FACT_SHARD_INVENTORY_SQL),
         (facts.refresh_month_window, facts.REFRESH_MONTH_WINDOW_SQL),
-        (facts.monthly_extract_reconcile, facts.MONTHLY_EXTRACT_RECONCILE_SQL),
         (facts.fact_monthly_site_totals, facts.FACT_MONTHLY_SITE_TOTALS_SQL),
     ],
 )
@@ -76,3 +75,18 @@ def test_export_from_shard_folders_equals_stacked_export(spark, sf001, tmp_path)
     assert rows_of_spark(got) == rows_of_spark(want, got.columns)
     assert fx.export_shard_folders(spark, str(root), "fact_overview", str(tmp_path / "c"), "m",
                                    start=dt.date(2024, 5, 1), end=dt.date(2024, 5, 2)) is None
+
+
+def test_reconcile_finds_changed_and_missing_extracts(spark, sf001, tmp_path):
+    from ledgerflow.sources.tables import read_named
+
+    fact = read_named(spark, sf001, "fact_overview")
+    extracts = fx.export_months(fact, str(tmp_path / "x"), refresh_months("m", start=dt.date(2024, 1, 1), end=dt.date(2024, 12, 31)))
+    months = [r.year_month for r in fx.reconcile_extracts(fact, extracts).orderBy("year_month").collect()]
+    assert months
+    changed = extracts.withColumn("Bets", F.when(F.col("year_month") == months[0], F.col("Bets") + 1).otherwise(F.col("Bets")))
+    for wrong in (changed, extracts.where(F.col("year_month") != months[-1])):
+        with pytest.raises(ValueError, match="differ"):
+            fx.reconcile_extracts(fact, wrong)
+    with pytest.raises(ValueError, match="differ"):  # an extract whose shards are gone
+        fx.reconcile_extracts(fact.where(F.date_format("shard_date", "yyyyMM") != months[0]), extracts)
