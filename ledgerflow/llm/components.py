@@ -16,8 +16,9 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     chains are. Only minima are aggregated, so an id with very many links loads no single task.
     Links with a null end are left out; a link from an id to itself gives a component of one."""
     links = links.where(F.col(a).isNotNull() & F.col(b).isNotNull())
-    ids = links.select(F.explode(F.array(a, b)).alias("id")).distinct()
-    edges = stage(links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "component-links")
+    links = stage(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "component-links")
+    ids = links.select(F.explode(F.array("u", "v")).alias("id")).distinct()
+    edges = links.where("u > v")
     while True:
         both = edges.union(edges.select("v", "u"))
         smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))

@@ -24,6 +24,7 @@ from .shingles import mix, shingle_sets
 
 LOW = np.uint64(1 << 63)  # shingles below are counted; they suffice to fill nearly every prefix
 PART_SHINGLES = 400_000
+FILTER_WORDS = 1 << 20  # rows of 64 bits each: the most that ``possible_rows`` broadcasts, 16 MB
 
 
 def prefix_length(size: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -186,6 +187,17 @@ def link_across_parts(members: DataFrame, prefixes: DataFrame, links: DataFrame,
     return links.union(compare_parts(asking.unionByName(staying.drop("key")), percent))
 
 
+def possible_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``id`` isn't in ``wanted``; none that is in it goes.
+
+    The wanted ids set bits in a bitmap of fixed size, so a join that follows moves few texts in
+    vain. With very many wanted ids the bitmap fills up and lets every row pass."""
+    word = F.pmod(F.xxhash64("id"), F.lit(FILTER_WORDS))
+    bit = F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id) div {FILTER_WORDS}, 64) as int))")
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0), "left_semi")
+
+
 def similar_documents(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``n_shingles`` and ``component_id`` (the smallest id reachable by links) of every document."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -203,7 +215,7 @@ def similar_documents(docs: DataFrame, percent: int = 75, id_col: str = "doc_id"
     sizes = members.groupBy("family").agg(F.count("*").alias("members"), F.ceil(F.sum("n") / PART_SHINGLES).alias("parts")).where("members > 1")
     placed = members.join(sizes, "family").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
     texts = stage(
-        rows.join(placed.select("id", "key", "family", "part", "parts"), "id").withColumn("component", F.col("id")).withColumn("asking", F.lit(True)),
+        possible_rows(rows, members).join(placed.select("id", "key", "family", "part", "parts"), "id").withColumn("component", F.col("id")).withColumn("asking", F.lit(True)),
         "family-texts",
     )
     links = stage(compare_parts(texts, percent), "similar-links")
