@@ -97,20 +97,18 @@ def tag_costs(counts: dict[tuple[str, bool], int]) -> dict[str, float]:
 def learn_tag_costs(pages: DataFrame, html_col: str = "html", max_labelled_pages: int = 2000) -> dict[str, float]:
     """Tag costs from pages whose markup names their article.
 
-    The weights are a small model, fitted on at most ``max_labelled_pages`` labelled pages, taken
-    in the order of a hash of their text."""
+    The weights are a small model, fitted on at most ``max_labelled_pages`` different labelled
+    pages, taken in the order of a hash of their text."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = tag_counts(batch["html"])
             yield pd.DataFrame([(t, i, n) for (t, i), n in found.items()], columns=["tag", "inside", "n"])
 
-    labelled = (
-        pages.select(F.col(html_col).alias("html"))
-        .where(F.col("html").rlike("(?i)<(article|main)[ >]"))
-        .orderBy(F.xxhash64("html"))
-        .limit(max_labelled_pages)
-    )
+    labelled = pages.select(F.col(html_col).alias("html"), F.xxhash64(html_col).alias("hash")).where(F.col("html").rlike("(?i)<(article|main)[ >]"))
+    # Only hashes are sorted, so that no task gathers the pages themselves.
+    last = labelled.select("hash").distinct().orderBy("hash").limit(max_labelled_pages).agg(F.max("hash")).first()[0]
+    labelled = labelled.where(F.col("hash") <= F.lit(last)).select("html").distinct()
     counted = labelled.mapInPandas(count, "tag string, inside boolean, n long").groupBy("tag", "inside").agg(F.sum("n").alias("n"))
     return tag_costs({(r.tag, r.inside): r.n for r in counted.collect()})
 
