@@ -3,8 +3,8 @@
 A page becomes a sequence of words and tags. Words score positive and tags negative; how negative
 a tag is comes from labelled pages, those whose own markup names the article: tags that stand
 outside articles cost much, tags used inside them next to nothing. One linear scan finds the
-contiguous region with the highest sum. Elements that are never article text (menus, adverts,
-forms, reader comments and the like) are left out of the sequence beforehand.
+contiguous region with the highest sum. Elements that are no article text (menus, adverts, forms,
+reader comments and the like) are left out of the sequence beforehand.
 
 Null or empty html gives an empty text. Each page is read whole and on its own, so repeated
 pages give equal results."""
@@ -27,62 +27,156 @@ TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-# Elements that never hold article text, by tag and by words of their class, id or role.
+# Elements that never hold article text.
 OUTSIDE_TAGS = frozenset("nav footer aside form button dialog menu".split())
+# Words of layout: a class, id or role of these and ``PLACE_WORDS`` alone names what surrounds an article.
 OUTSIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement sponsored promo banner cookie cookies consent notice popup modal newsletter subscribe "
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar footer comment comments disqus share social related "
     "complementary contentinfo".split()
 )
+READER_WORDS = frozenset("comment comments disqus".split())
+PLACE_WORDS = frozenset(
+    "area article articles author bar block body bottom box button buttons card col column container content count form global group "
+    "header heading icon icons inner item items left link links list main media meta mobile module outer page panel post posts primary "
+    "reply right row secondary section signup site slot stories story stream text thread title top unit widget wrap wrapper zone".split()
+)
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u var wbr".split()
 )
+# Open elements that the start of another one ends, and the elements beyond which it ends none.
+CELLS = frozenset("table caption td th button".split())
+ENDED_BY = {
+    "li": (frozenset(["li"]), CELLS | {"ul", "ol", "menu"}),
+    **{t: (frozenset(["dt", "dd"]), CELLS | {"dl"}) for t in ("dt", "dd")},
+    **{t: (frozenset(["rt", "rp"]), CELLS | {"ruby"}) for t in ("rt", "rp")},
+    **{t: (frozenset(["td", "th", "caption", "colgroup"]), frozenset(["tr", "table"])) for t in ("td", "th")},
+    "tr": (frozenset(["tr", "caption", "colgroup"]), frozenset(["thead", "tbody", "tfoot", "table"])),
+    **{t: (frozenset(["thead", "tbody", "tfoot", "caption", "colgroup"]), frozenset(["table"])) for t in ("thead", "tbody", "tfoot")},
+}
+TABLE_PARTS = frozenset("table caption colgroup thead tbody tfoot tr td th".split())
+PARAGRAPH = frozenset(["p"])
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center details dialog dd div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hgroup hr li main menu nav ol p pre section summary table ul".split()
+)
 WORD_SCORE = 1.0
 LEAST_TAG_COST = 0.01
+LAYOUT_COST = 5.0  # added to the tag of an element that stays although a word of layout names it
+# How sure it is that an element holds no article text.
+ALWAYS, READERS, NAMED, MENTIONED = 4, 3, 2, 1
 
 
-def is_outside(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether the element's tag, class, id or role says that it holds no article text."""
+def outside_rank(tag: str, attributes: str, in_article: bool) -> int:
+    """How surely tag, class, id or role say that an element holds no article text; 0 if they don't.
+
+    ``related-posts`` is ``NAMED`` after layout; ``related-work`` and ``has-sidebar`` only have it ``MENTIONED``."""
     if tag in OUTSIDE_TAGS or (tag == "header" and not in_article):
-        return True
+        return ALWAYS
     if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    words = {w for m in ATTRIBUTE.findall(attributes) for w in re.split(r"[^a-z0-9]+", "".join(m).lower())}
-    return bool(words & OUTSIDE_WORDS)
-
+        return 0
+    rank = 0
+    for m in ATTRIBUTE.findall(attributes):
+        for name in "".join(m).lower().split():
+            words = set(re.split(r"[^a-z0-9]+", name)) - {""}
+            if words & OUTSIDE_WORDS:
+                named = all(w in OUTSIDE_WORDS or w in PLACE_WORDS or w.isdigit() for w in words)
+                rank = max(rank, (READERS if words & READER_WORDS else NAMED) if named else MENTIONED)
+    return rank
+
+
+def open_element(opened: list[tuple[str, int]], tags: frozenset[str], stops: frozenset[str]) -> int:
+    """Place of the innermost open element of ``tags``, not looking beyond ``stops``; -1 if there is none."""
+    for i in range(len(opened) - 1, -1, -1):
+        if opened[i][0] in tags:
+            return i
+        if opened[i][0] in stops:
+            return -1
+    return -1
+
+
+def page_tokens(page: str) -> list[tuple[str, str, bool, bool, float]]:
+    """Tokens ``(tag, text, in_article, left_out, added_cost)``: text has tag '', a tag has no text.
+
+    ``left_out`` marks what lies in an element that holds no article text. An element that is only
+    named after layout stays, at a cost, if it holds most of the page's words and doesn't stand beside
+    an article; one that merely mentions layout stays unless most of its words are links. Elements end where HTML ends them:
+    at their closing tag, at a sibling that implies it, or with their parent."""
+    tokens: list[tuple[str, str, bool]] = []
+    opened: list[tuple[str, int]] = []  # open elements, each with its place in ``doubted`` or -1
+    doubted: list[list[int]] = []  # rank, first token, end, words and linked words
+    position = article = words = linked = always = 0
+    in_link = False
+
+    def add_text(text: str) -> None:
+        nonlocal words, linked
+        tokens.append(("", text, article > 0))
+        if not always:
+            n = len(text.split())
+            words += n
+            linked += n if in_link else 0
+
+    def end(elements: list[tuple[str, int]], at: int) -> None:
+        nonlocal always
+        for _, i in elements:
+            if i >= 0 and doubted[i][2] < 0:
+                doubted[i][2:] = at, words - doubted[i][3], linked - doubted[i][4]
+                always -= doubted[i][0] == ALWAYS
 
-def page_tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """Tokens ``(tag, text, in_article, left_out)``: text has tag '', a tag has no text.
-
-    ``left_out`` marks what lies in an element that never holds article text."""
-    position, article, outer, depth = 0, 0, "", 0
     for m in TOKEN.finditer(page):
         if m.start() > position:
-            yield "", page[position : m.start()], article > 0, depth > 0
+            add_text(page[position : m.start()])
         position = m.end()
         if not m[3]:
             continue
         tag, closing = m[3].lower(), bool(m[2])
-        if depth:  # inside a left-out element: only its own kind of tag opens or ends a level
-            if tag == outer:
-                depth += -1 if closing else 1
-            elif tag in ("article", "main") and not closing and article == 0:
-                depth, article = 0, 1  # the element was never closed
-            yield tag, "", article > 0, True
-            continue
-        if tag in ("article", "main"):
-            article = max(0, article + (-1 if closing else 1))
-        elif not closing and tag not in VOID_TAGS and is_outside(tag, m[4], article > 0):
-            outer, depth = tag, 1
-        yield tag, "", article > 0, depth > 0
+        if tag == "a":
+            in_link = not closing
+        if closing:
+            stops = frozenset(["table"]) if tag in TABLE_PARTS else ENDED_BY[tag][1] if tag in ENDED_BY else CELLS
+            i = open_element(opened, frozenset([tag]), stops)
+            if i >= 0:
+                last = i + 1 if tag in INLINE_TAGS else len(opened)
+                end(opened[i:last], len(tokens) + 1)
+                del opened[i:last]
+            if tag in ("article", "main"):
+                article = max(0, article - 1)
+        else:
+            for tags, stops in ([(PARAGRAPH, CELLS)] if tag in ENDS_PARAGRAPH else []) + ([ENDED_BY[tag]] if tag in ENDED_BY else []):
+                i = open_element(opened, tags, stops)
+                if i >= 0:
+                    end(opened[i:], len(tokens))
+                    del opened[i:]
+            if tag in ("article", "main"):
+                if article == 0:
+                    end(opened, len(tokens))  # what should have ended before the article was never closed
+                article += 1
+            if tag not in VOID_TAGS:
+                rank = outside_rank(tag, m[4], article > 0)
+                opened.append((tag, len(doubted) if rank else -1))
+                if rank:
+                    doubted.append([rank, len(tokens), -1, words, linked])
+                    always += rank == ALWAYS
+        tokens.append((tag, "", article > 0))
     if position < len(page):
-        yield "", page[position:], article > 0, depth > 0
+        add_text(page[position:])
+    end(opened, len(tokens))
+
+    out, costs = [False] * len(tokens), {}
+    has_article = any(inside for _, _, inside in tokens)
+    for rank, first, last, held, links in doubted:
+        beside = has_article and not tokens[first][2]
+        if rank >= READERS or (2 * links > held if rank == MENTIONED else beside or 2 * held <= words):
+            out[first:last] = [True] * (last - first)
+        else:
+            costs[first] = LAYOUT_COST
+    return [(*token, o, costs.get(i, 0.0)) for i, (token, o) in enumerate(zip(tokens, out))]
 
 
 def tag_counts(pages: Iterator[str]) -> Counter:
     """How often each tag stands inside and outside articles: ``(tag, inside) -> count``."""
-    return Counter((tag, inside) for page in pages for tag, _, inside, _ in page_tokens(page) if tag)
+    return Counter((tag, inside) for page in pages for tag, _, inside, _, _ in page_tokens(page) if tag)
 
 
 def tag_costs(counts: dict[tuple[str, bool], int]) -> dict[str, float]:
@@ -132,10 +226,10 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
         return ""
     tokens = [t for t in page_tokens(page) if not t[3] or t[0]]
     unknown = max([*costs.values(), 1.0]) / 2
-    scores = [(0.0 if out else -costs.get(tag, unknown)) if tag else WORD_SCORE * len(text.split()) for tag, text, _, out in tokens]
+    scores = [(0.0 if out else -costs.get(tag, unknown) - added) if tag else WORD_SCORE * len(text.split()) for tag, text, _, out, added in tokens]
     start, end = best_region(scores)
     blocks, block = [], []
-    for tag, text, _, out in tokens[start:end]:
+    for tag, text, *_ in tokens[start:end]:
         if not tag:
             block.append(text)
         elif tag == "br":

@@ -68,6 +68,21 @@ def test_main_text_leaves_out_everything_around_it(spark):
     assert {r.page_id: r.text for r in pages.extract_main_text(table).collect()} == {1: "A & B\nFirst bold text.\nSecond.", 2: "", 3: ""}
 
 
+def test_main_text_keeps_blocks_that_only_mention_layout():
+    costs = pages.tag_costs(pages.tag_counts([PAGE]))
+    text = "Many plain words make up this page and all of them count. " * 3
+    for name in ("content has-sidebar", "sidebar"):
+        assert pages.main_text(f'<body><div class="{name}"><p>{text}</p></div><div class="menu">Home</div></body>', costs) == text.strip()
+    page = f'<article><p>{text}</p><section id="related-work"><p>Others did this before.</p></section><div class="related-posts">More</div><p>{text}</p></article>'
+    assert pages.main_text(page, costs) == f"{text.strip()}\nOthers did this before.\n{text.strip()}"
+
+
+def test_left_out_elements_end_without_closing_tags():
+    costs = pages.tag_costs(pages.tag_counts([PAGE]))
+    page = '<article><p>First words.<p class="ad">Buy <b>now<p>Second words.<ul><li>One<li class="share">Send<li>Two<li class="share">Post</ul><p>Last words.</article>'
+    assert pages.main_text(page, costs) == "First words.\nSecond words.\nOne\nTwo\nLast words."
+
+
 def test_best_region_equals_brute_force():
     rng = np.random.default_rng(4)
     for _ in range(200):
