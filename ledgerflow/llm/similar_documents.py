@@ -114,8 +114,8 @@ def shared_prefixes(rows: DataFrame, classes: DataFrame, percent: int, buckets:
     return sized.groupBy("bucket").cogroup(counted.groupBy("bucket")).applyInPandas(choose, "token long, key long, grouped long")
 
 
-def new_links(ids: np.ndarray, sets: list[np.ndarray], component: np.ndarray, asking: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that join different components: each asking document against all others.
+def new_links(ids: np.ndarray, sets: list[np.ndarray], component: np.ndarray, asking: np.ndarray, staying: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join different components: each asking document against the staying ones.
 
     Documents that are already connected aren't compared again, so a large group of near copies
     takes little more than one comparison for each member."""
@@ -126,7 +126,7 @@ def new_links(ids: np.ndarray, sets: list[np.ndarray], component: np.ndarray, as
     done = np.zeros(len(ids), dtype=bool)
     for x in np.flatnonzero(asking):
         done[x] = True
-        fits = (100 * np.minimum(sizes, sizes[x]) >= percent * np.maximum(sizes, sizes[x])) & (component != component[x]) & ~done
+        fits = (100 * np.minimum(sizes, sizes[x]) >= percent * np.maximum(sizes, sizes[x])) & (component != component[x]) & staying & ~done
         others = np.flatnonzero(fits)
         if not len(others):
             continue
@@ -142,16 +142,16 @@ def new_links(ids: np.ndarray, sets: list[np.ndarray], component: np.ndarray, as
 
 
 def compare_parts(members: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` within each ``(family, part)`` of ``id, text, component, asking``."""
+    """Links ``a, b`` within each ``(family, part, block)`` of ``id, text, component, asking, staying``."""
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["asking", "id"], ascending=[False, True]).drop_duplicates("id")
         if len(group) < 2:
             return pd.DataFrame({"a": [], "b": []})
-        columns = [group[c].to_numpy() for c in ("id", "component", "asking")]
+        columns = [group[c].to_numpy() for c in ("id", "component", "asking", "staying")]
         return pd.DataFrame(new_links(columns[0], shingle_sets(list(group["text"])), *columns[1:], percent), columns=["a", "b"])
 
-    return members.select("family", "part", "id", "text", "component", "asking").groupBy("family", "part").applyInPandas(compare, "a long, b long")
+    return members.select("family", "part", "block", "id", "text", "component", "asking", "staying").groupBy("family", "part", "block").applyInPandas(compare, "a long, b long")
 
 
 def link_across_parts(members: DataFrame, prefixes: DataFrame, links: DataFrame, percent: int) -> DataFrame:
@@ -159,7 +159,9 @@ def link_across_parts(members: DataFrame, prefixes: DataFrame, links: DataFrame,
 
     One member of each part's largest component is compared with those of the other parts, which
     usually joins the whole family. Members outside the family's largest component are then sent
-    to every part that holds a prefix shingle of theirs, and compared there with all members."""
+    to the other parts that hold a prefix shingle of theirs, and compared with the members there. Of
+    two such members only the one of the lower part is sent. Those sent to a part are dealt into
+    blocks of about ``PART_SHINGLES``, so a task holds one part and one block however many come."""
 
     def with_component(links: DataFrame) -> DataFrame:
         found = connected_components(links, "a", "b").withColumnRenamed("component", "found")
@@ -167,24 +169,31 @@ def link_across_parts(members: DataFrame, prefixes: DataFrame, links: DataFrame,
 
     sized = with_component(links)
     largest = sized.groupBy("family", "part", "component").count().groupBy("family", "part").agg(F.max(F.struct("count", "component")).alias("top"))
-    heads = sized.join(largest.select(F.col("top.component").alias("id")), "id").withColumn("part", F.lit(-1).cast("long")).withColumn("asking", F.lit(True))
+    heads = sized.join(largest.select(F.col("top.component").alias("id")), "id").withColumn("part", F.lit(-1).cast("long"))
     links = stage(links.union(compare_parts(heads, percent)), "similar-links")
 
-    sized = stage(with_component(links).select("family", "part", "id", "key", "component"), "similar-members")
+    sized = with_component(links).select("family", "part", "id", "key", "n", "component")
     main = sized.groupBy("family", "component").count().groupBy("family").agg(F.max(F.struct("count", "component")).alias("top"))
-    apart = sized.join(main.select("family", F.col("top.component").alias("main")), "family").where("component <> main")
-    held = prefixes.join(sized, "key").groupBy("token", "family", "part").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    sized = sized.join(main.select("family", F.col("top.component").alias("main")), "family")
+    sized = stage(sized.withColumn("apart", F.expr("component <> main")).drop("main"), "similar-members")
+    other = F.when(F.col("apart"), F.col("component"))
+    held = prefixes.join(sized, "key").groupBy("token", "family", "part").agg(F.min(other).alias("low"), F.max(other).alias("high"), F.bool_or(~F.col("apart")).alias("has_main"))
+    asking = sized.where("apart").select("key", "id", "n", "component", F.col("part").alias("own"))
     routes = (
-        prefixes.join(apart.select("key", "id", "component"), "key")
+        prefixes.join(asking, "key")
         .join(held, "token")
-        .where("low <> component or high <> component")
-        .select("id", "component", "family", "part")
+        .where("part <> own and (has_main or (part > own and (low <> component or high <> component)))")
+        .select("id", "n", "component", "family", "part")
         .distinct()
     )
+    routes = stage(routes, "similar-routes")
+    blocks = routes.groupBy("family", "part").agg(F.ceil(F.sum("n") / PART_SHINGLES).alias("blocks"))
     texts = members.select("id", "text")
-    asking = routes.join(texts, "id").withColumn("asking", F.lit(True))
-    staying = sized.join(routes.select("family", "part").distinct(), ["family", "part"], "left_semi").join(texts, "id").withColumn("asking", F.lit(False))
-    return links.union(compare_parts(asking.unionByName(staying.drop("key")), percent))
+    sent = routes.join(blocks, ["family", "part"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    sent = sent.select("family", "part", "block", "id", "component", F.lit(True).alias("asking"), F.lit(False).alias("staying"))
+    there = sized.join(blocks, ["family", "part"]).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    there = there.select("family", "part", "block", "id", "component", F.lit(False).alias("asking"), F.lit(True).alias("staying"))
+    return links.union(compare_parts(sent.unionByName(there).join(texts, "id"), percent))
 
 
 def possible_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -214,8 +223,9 @@ def similar_documents(docs: DataFrame, percent: int = 75, id_col: str = "doc_id"
     members = stage(members.select("id", "key", "family", "n"), "family-members")
     sizes = members.groupBy("family").agg(F.count("*").alias("members"), F.ceil(F.sum("n") / PART_SHINGLES).alias("parts")).where("members > 1")
     placed = members.join(sizes, "family").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+    everywhere = [F.lit(0).cast("long").alias("block"), F.lit(True).alias("asking"), F.lit(True).alias("staying")]
     texts = stage(
-        possible_rows(rows, members).join(placed.select("id", "key", "family", "part", "parts"), "id").withColumn("component", F.col("id")).withColumn("asking", F.lit(True)),
+        possible_rows(rows, members).join(placed.select("id", "key", "family", "n", "part", "parts"), "id").select("*", F.col("id").alias("component"), *everywhere),
         "family-texts",
     )
     links = stage(compare_parts(texts, percent), "similar-links")

@@ -60,6 +60,24 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch, part_shingles):
     assert got == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, roots(len(sets), links)))}
 
 
+def test_no_task_holds_a_whole_family_of_unlinked_templates(spark, monkeypatch):
+    compare, largest = similar.compare_parts, []
+
+    def recorded(members, percent):
+        largest.append(members.groupBy("family", "part", "block").count().agg(F.max("count")).first()[0] or 0)
+        return compare(members, percent)
+
+    monkeypatch.setattr(similar, "PART_SHINGLES", 1000)
+    monkeypatch.setattr(similar, "compare_parts", recorded)
+    rng = random.Random(13)
+    template = sentence(rng, 50)
+    pages = [f"{template} {sentence(rng, 14, 10**9)}" for _ in range(150)]  # 46 of 60 shingles are shared
+    pages.append(f"{pages[0]} end")
+    found = {r.doc_id: r.component_id for r in similar.similar_documents(made_up_documents(spark, pages)).collect()}
+    assert found == {i: i for i in range(150)} | {150: 0}
+    assert len(largest) == 3 and max(largest) < 75
+
+
 def test_similar_documents_of_an_empty_table(spark):
     assert similar.similar_documents(made_up_documents(spark, []).where("false")).count() == 0
 
