@@ -5,7 +5,7 @@ import re
 import numpy as np
 
 from ledgerflow.llm import pages
-from ledgerflow.llm.licences import find_licences
+from ledgerflow.llm.licences import TEMPLATES, find_licences
 from ledgerflow.llm.personal_data import accepted_patterns, candidates, emails, fixed_spans
 from ledgerflow.llm.secrets import find_secrets, scan_secrets
 from ledgerflow.llm.vectors import near_duplicate_vectors
@@ -54,6 +54,19 @@ def test_licences_with_changed_words():
     assert find_licences("A licence to print money") == find_licences("") == []
 
 
+def test_licences_keep_their_own_names():
+    names = lambda text: [f[0] for f in find_licences(text)]
+    assert names("Released under the BSD License.") == ["BSD"]
+    assert names("released under the Apache License") == ["Apache"]
+    assert names("It is released under the Apache License, Version 2.0.") == ["Apache-2.0"]
+    assert names("This work is licensed under the GNU General Public License v3.") == ["GPL-3.0"]
+    assert names("Released under the Eclipse License.") == []
+    for name, text in TEMPLATES.items():
+        assert names(text) == [name.removesuffix(" short").removesuffix(" named")], name
+    assert names(TEMPLATES["LGPL-2.1"].replace("library", "program")) == ["LGPL-2.1"]
+    assert names(TEMPLATES["BSD-3-Clause"].replace("the copyright holder", "Example Inc.")) == ["BSD-3-Clause"]
+
+
 PAGE = (
     '<html><head><title>T</title></head><body><header>Site</header><nav><a href="/">Home</a></nav><div class="cookie-notice">We use cookies</div>'
     '<article><h1>A &amp; B</h1><p>First  <b>bold</b>\n text.<p>Second.<div class="ad">Buy</div><script>var x="<p>no</p>"</script></article>'
