@@ -65,7 +65,7 @@ VERSION = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 FOUND = "array<struct<licence:string,start:int,end:int,difference:int,changes:array<string>>>"
 MOST_DIFFERENCE = 0.25
 NEAR_LINES = 3
-# How many of the templates with the largest reductions are compared word by word.
+# Templates are compared word by word in steps of so many, those with the largest reductions first.
 RANKED = 6
 
 
@@ -137,7 +137,9 @@ def find_in_block(text: str, start: int, end: int) -> list[tuple[str, int, int,
     saved = {name: alone - len(c.compress(raw)) for name, (c, _) in compressors().items()}
     present = {w for w, _, _ in words}
     best = None
-    for name in sorted((n for n in saved if saved[n] > 0), key=lambda n: (-saved[n], n))[:RANKED]:
+    for i, name in enumerate(sorted(saved, key=lambda n: (-saved[n], n))):
+        if best and i % RANKED == 0:
+            break
         template = compressors()[name][1]
         if sum(w not in present for w in template) > MOST_DIFFERENCE * len(template):
             continue

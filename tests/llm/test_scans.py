@@ -67,6 +67,13 @@ def test_licences_keep_their_own_names():
     assert names(TEMPLATES["BSD-3-Clause"].replace("the copyright holder", "Example Inc.")) == ["BSD-3-Clause"]
 
 
+def test_short_licences_in_long_lines():
+    text = "The works of this house are made in a shop of the town and you can see them there, subject to the hours of the people who use and sell them. "
+    text = text * 4 + "The software of the shop is free of charge to any person, and the terms of the notice are in the files of this copy. "
+    for notice in ("All rights reserved.", "Licensed under CC BY 4.0."):
+        assert [f[1:3] for f in find_licences(text + notice)] == [(len(text), len(text + notice) - 1)]
+
+
 PAGE = (
     '<html><head><title>T</title></head><body><header>Site</header><nav><a href="/">Home</a></nav><div class="cookie-notice">We use cookies</div>'
     '<article><h1>A &amp; B</h1><p>First  <b>bold</b>\n text.<p>Second.<div class="ad">Buy</div><script>var x="<p>no</p>"</script></article>'
