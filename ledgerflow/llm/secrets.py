@@ -28,8 +28,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 OPERATOR = re.compile(r"=>|:=|[=:]")
-NAME_BEFORE = re.compile(r"([A-Za-z_$][A-Za-z0-9_.$-]*)(?:[\"'`]?\]?)[ \t]{0,8}\Z")
-VALUE_AFTER = re.compile(r"[ \t]{0,8}(?:\"((?:[^\"\\\n]|\\.)*+)\"|'((?:[^'\\\n]|\\.)*+)'|`([^`\n]*+)`|([^\s,;\"'`(){}\[\]]++))")
+NAME_BEFORE = re.compile(r"([A-Za-z_$][A-Za-z0-9_.$-]*)(?:[\"'`]?\]?)\Z")
+# What stands between the colon and the equals sign of a typed declaration.
+TYPE = re.compile(r"[ \t]*+[&*]*+(?:'[a-z_]++[ \t]++)?[A-Za-z_][\w.]*+(?:[ \t]*+(?:\[[^\n=]*+|<[^\n=]*+|[|?!&][ \t]*+[\w.]*+))*+[ \t]*+")
+VALUE_AFTER = re.compile(r"[ \t]*+(?:\"((?:[^\"\\\n]|\\.)*+)\"|'((?:[^'\\\n]|\\.)*+)'|`([^`\n]*+)`|([^\s,;\"'`(){}\[\]]++))")
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 LONGEST_NAME = 128
 
@@ -59,16 +61,30 @@ def literal_score(value: str) -> float:
 
 
 def assignments(text: str) -> list[tuple[str, str, int, int, bool]]:
-    """Name-value pairs ``(name, value, start, end, quoted)`` in text order."""
+    """Name-value pairs ``(name, value, start, end, quoted)`` in text order.
+
+    ``name: type = value`` gives the value to ``name``; if the word in the type's place sounds
+    sensitive, as in ``error: password = value``, it gets the value as well."""
     found, position = [], 0
+    declared: tuple[str, int, int] | None = None  # the last name before a colon, where the colon ends, and the pairs before it
     for op in OPERATOR.finditer(text):
         if op.start() < position:
             continue  # inside the previous literal
-        name = NAME_BEFORE.search(text[max(0, op.start() - LONGEST_NAME) : op.start()])
-        value = name and VALUE_AFTER.match(text, op.end())
+        end = op.start()
+        if op[0] == ":" and text[end - 1 : end] == "?":
+            end -= 1  # an optional field
+        while end > position and text[end - 1] in " \t":
+            end -= 1
+        name = NAME_BEFORE.search(text[max(0, end - LONGEST_NAME) : end])
+        names = [name[1]] if name else []
+        if op[0] == "=" and declared and TYPE.fullmatch(text, declared[1], op.start()):
+            names = [declared[0], *(n for n in names if name_score(n))]
+            del found[declared[2] :]  # the type isn't a value
+        declared = (name[1], op.end(), len(found)) if name and op[0] == ":" else None
+        value = VALUE_AFTER.match(text, op.end()) if names else None
         if value:
             group = value.lastindex
-            found.append((name[1], value[group], *value.span(group), group < 4))
+            found += [(n, value[group], *value.span(group), group < 4) for n in names]
             position = value.end() if group < 4 else position
     return found
 

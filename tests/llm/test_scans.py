@@ -17,6 +17,12 @@ def test_secrets_follow_constants_to_sensitive_names():
     assert find_secrets("") == find_secrets("a token: the sign of a king") == []
 
 
+def test_secrets_in_aligned_and_typed_declarations():
+    for before in ("passphrase" + " " * 20 + "=" + " " * 300, "db_passphrase: str = ", "const apiCredential: string = ", "passphrase?: Optional[str]    = ", "error: passphrase = "):
+        assert find_secrets(f'{before}"Zk39fjw02KdlQ"') == [("literal", len(before) + 1, len(before) + 14, False)], before
+    assert find_secrets('title: str = "Zk39fjw02KdlQ"\npassphrase: str\n') == []
+
+
 def test_fixed_secret_patterns_do_not_retry():
     assert [s[:3] for s in find_secrets("token:token:abcdefgh")] == []
     assert [s[:3] for s in find_secrets("é API_KEY = 'abcdef' AKIA" + "A1" * 8)] == [("assign", 2, 19), ("access", 21, 41)]
