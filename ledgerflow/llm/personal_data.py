@@ -35,6 +35,7 @@ NUMBER = re.compile(r"(?<![\w.,/+-])\(?[0-9]{2,4}\)?(?:[\x20./-][0-9]{2,4}){2,5}
 SPELLED_ADDRESS = re.compile(
     r"(?<!\w)[A-Za-z0-9._-]{1,64}\x20?[\[(]\x20?at\x20?[\])]\x20?[A-Za-z0-9-]{1,64}(?:(?:\.|\x20?[\[(]\x20?dot\x20?[\])]\x20?)[A-Za-z0-9-]{1,64})+"
 )
+COMPLETE_ADDRESS = re.compile(r"(?:\.|dot\x20?[\])]\x20?)[A-Za-z]{2,}\Z")
 PERSON = re.compile(r"(?<!\w)(?:(?:Mr|Mrs|Ms|Dr|Herr|Frau)\.?\x20)?([A-Z][a-z]+)\x20[A-Z][a-z]+(?!\w)")
 
 GIVEN_NAMES = frozenset(
@@ -104,11 +105,14 @@ def vote(kind: str, text: str, start: int, end: int) -> str:
             "+" if CALLING.search(before) else "0",  # words of telephony
             "+" if IDENTITY.search(before) else "0",  # words of identity
             "-" if IMPERSONAL.search(before) or IMPERSONAL.search(after) else "0",  # words of documents and firms
+            "+" if given or (kind == "address" and COMPLETE_ADDRESS.search(value)) else "0",  # full name or whole address
         )
     )
 
 
-LABELERS = 7
+LABELERS = 8
+# How often each labeler is expected to say yes to what isn't personal; to what is, 0.4. The length of a number says little.
+FALSE_YES = np.array([0.01, 0.3, 0.1, 0.05, 0.03, 0.03, 0.1, 0.01])
 
 
 def candidates(text: str) -> list[tuple[str, int, int, bool, str]]:
@@ -128,14 +132,16 @@ def reliabilities(votes: np.ndarray, weights: np.ndarray, rounds: int = 50) -> t
     personal, and each labeler's chance of each vote in either class.
 
     ``votes`` holds -1, 0 or 1 per pattern and labeler, ``weights`` how often a pattern occurs."""
-    chance = 1 / (1 + np.exp(-1.5 * votes.sum(axis=1)))
+    chance = 1 / (1 + np.exp(0.75 - 1.5 * votes.sum(axis=1)))  # a single vote leaves doubt
     likely = np.zeros((2, votes.shape[1], 3))
+    trust = 4 * weights.sum()  # what is expected of labelers outweighs what votes without labels show
+    false_yes = FALSE_YES[: votes.shape[1]]
     for _ in range(rounds):
         for c, share in enumerate((1 - chance, chance)):
-            for v in (-1, 0, 1):  # one pseudo-vote in favour of each labeler being right
-                likely[c, :, v + 1] = ((votes == v) * (share * weights)[:, None]).sum(axis=0) + (2.0 if v == 2 * c - 1 else 1.0)
+            for v, expected in ((-1, 0.1 if c else 0.4), (0, 0.5), (1, 0.4 if c else false_yes)):
+                likely[c, :, v + 1] = ((votes == v) * (share * weights)[:, None]).sum(axis=0) + trust * expected
             likely[c] /= likely[c].sum(axis=1, keepdims=True)
-        prior = np.clip((chance * weights).sum() / weights.sum(), 0.01, 0.99)
+        prior = np.clip((chance * weights).sum() / weights.sum(), 0.3, 0.5)
         picked = np.log(likely[:, np.arange(votes.shape[1]), votes + 1]).sum(axis=2)
         chance = 1 / (1 + np.exp(np.clip(picked[0] - picked[1] + np.log((1 - prior) / prior), -50, 50)))
     return chance, likely
@@ -147,7 +153,7 @@ def features(kinds: list[str], votes: np.ndarray) -> np.ndarray:
     return np.hstack([votes > 0, votes < 0, shapes, np.ones((len(kinds), 1))]).astype(float)
 
 
-def train_classifier(inputs: np.ndarray, chance: np.ndarray, weights: np.ndarray, steps: int = 500) -> np.ndarray:
+def train_classifier(inputs: np.ndarray, chance: np.ndarray, weights: np.ndarray, steps: int = 3000) -> np.ndarray:
     """Logistic regression on soft labels, by gradient steps with a small quadratic penalty."""
     share, weight = weights / weights.sum(), np.zeros(inputs.shape[1])
     for _ in range(steps):
@@ -164,18 +170,17 @@ def accepted_patterns(patterns: list[tuple[str, str, int]], least: float = 0.8)
         return []
     kinds = [k for k, _, _ in patterns]
     votes = np.array([["-0+".index(c) - 1 for c in v] for _, v, _ in patterns])
-    weights = np.array([n for _, _, n in patterns], dtype=float)
+    weights = 1 + np.log([n for _, _, n in patterns])  # so that frequent patterns don't drown rare ones
     chance, _ = reliabilities(votes, weights)
     inputs = features(kinds, votes)
     decided = 1 / (1 + np.exp(-inputs @ train_classifier(inputs, chance, weights)))
-    strong = (votes > 0).sum(axis=1) - (votes < 0).sum(axis=1) >= 2
-    return sorted(f"{k}:{v}" for (k, v, _), p, s in zip(patterns, decided, strong) if p >= least and s)
+    return sorted(f"{k}:{v}" for (k, v, _), p in zip(patterns, decided) if p >= least and "+" in v)
 
 
 def scan_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Personal data in every whole text: ``id_col`` and ``spans`` (see ``spans.SPAN``).
 
-    The driver sees only the counts of vote patterns, at most 3^7 for each kind."""
+    The driver sees only the counts of vote patterns, at most 3^8 for each kind."""
     found = stage(scan_documents(docs, id_col, text_col, candidates, VOTES), "personal-data")
     judged = found.select(F.explode("spans").alias("s")).where(~F.col("s.base"))
     patterns = judged.groupBy("s.kind", "s.votes").count().orderBy("kind", "votes").collect()

@@ -54,6 +54,15 @@ def test_personal_data_needs_evidence():
     assert accepted_patterns([]) == []
 
 
+def test_single_strong_evidence_is_enough():
+    found = candidates("Write to jane (at) example (dot) org. Peter Smith came. Number 4524 1322 60")
+    judged = [(k, votes, 3) for k, _, _, _, votes in found]
+    others = [("number", "--000000", 9000), ("number", "0-0000-0", 5000)]
+    assert [k for k, _, _ in judged] == ["address", "person", "number"]
+    for patterns in (judged, judged + others):
+        assert [p.split(":")[0] for p in accepted_patterns(patterns)] == ["address", "person"]
+
+
 def test_licences_with_changed_words():
     text = "intro\nReleased under the MIT License.\nLicensed under the Apache Licence, Version 2.0.\nend"
     assert [(f[0], f[3]) for f in find_licences(text)] == [("MIT", 0), ("Apache-2.0", 1)]
