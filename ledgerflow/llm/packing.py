@@ -52,9 +52,9 @@ class IdBytes:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         ranks = vocabulary_bytes(self.tokenizer.get_vocab(with_added_tokens=False))
-        special = {t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()}
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        special = {t.encode() for t in self.added}
         ranks = {token: i for token, i in ranks.items() if token not in special}
         self.words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {"": b""}
@@ -74,6 +74,8 @@ class IdBytes:
         """Ids of a text, word by word where that is safe."""
         if (not text.isascii() or "\t" in text or not text.isprintable()) and UNUSUAL.search(text) or any(s in text for s in DOUBLE_SPACE):
             return self.whole(text)
+        if any(t in text for t in self.added):  # such a string is one id, also within a word
+            return self.whole(text)
         words = text.replace("\n", "\n\0").replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
         known, new = self.known, self.word
         return b"".join([known[w] if w in known else new(w) for w in words])

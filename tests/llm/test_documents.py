@@ -3,8 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerflow.llm import similar_documents as similar
 from ledgerflow.llm.components import connected_components
@@ -148,9 +150,14 @@ def test_packing_keeps_every_id_once(spark, tokenizers):
     assert sum(r.length for r in rows) / (1024 * len(sequences)) > 0.9
 
 
-def test_best_fit_takes_the_tightest_sequence():
-    import numpy as np
+def test_ids_equal_those_of_the_tokenizer(tokenizers):
+    path = f"{tokenizers}/byte_bpe_50k.json"
+    plain = Tokenizer.from_file(path)
+    for text in ("end <|endoftext|> next", "a<|endoftext|>b  c", "plain words, twice\nplain words"):
+        assert np.frombuffer(id_bytes(path).encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
+
+def test_best_fit_takes_the_tightest_sequence():
     lengths = np.random.default_rng(1).integers(1, 65, 400)
     sequence, _ = best_fit_decreasing(lengths, 64)
     room = []
