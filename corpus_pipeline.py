@@ -17,30 +17,43 @@ from ledgerflow.sources.sinks import stage
 from ledgerflow.sources.tables import read_named
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``: the ``doc_id``, or a number beyond ordinary ids made from the text where there is none."""
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    return docs.withColumn("row_key", F.coalesce(F.col("doc_id").cast("long"), made))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; the others keep their columns."""
-    rejected = identify_language(docs, learn_languages(docs)).where(F.col("lang_pred") == UNDETERMINED)
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_key(docs)
+    rejected = identify_language(keyed, learn_languages(docs), id_col="row_key").where(F.col("lang_pred") == UNDETERMINED)
+    return keyed.join(rejected.select("row_key"), "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that an earlier document has; documents of which nothing remains go."""
-    cleaned = remove_repeated_passages(docs).select("doc_id", F.col("text").alias("cleaned")).where("trim(cleaned) <> ''")
-    joined = docs.join(cleaned, "doc_id")
-    changed = {"text": F.col("cleaned"), "n_chars": F.length("cleaned").cast("long")}
-    return joined.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns])
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    cleaned = remove_repeated_passages(with_key(docs), id_col="row_key", other_cols=others).where("trim(text) <> ''")
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the smallest id."""
-    kept = similar_documents(docs).where(F.col("doc_id") == F.col("component_id"))
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near duplicates, the one with the smallest id, and one row of each id."""
+    keyed = with_key(docs)
+    kept = similar_documents(keyed, id_col="row_key").where(F.col("row_key") == F.col("component_id"))
+    found = keyed.join(kept.select("row_key"), "row_key", "left_semi")
+    # Only rows that share their id are gathered, so the other texts don't move again.
+    repeated = keyed.groupBy("row_key").count().where("count > 1").select("row_key")
+    single = found.join(repeated, "row_key", "left_anti").select(*docs.columns)
+    first = found.join(repeated, "row_key", "left_semi").groupBy("row_key").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return single.unionByName(first.select("row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold any window of a benchmark item."""
-    hit = find_contamination(docs, read_named(spark, sf_dir, "benchmark")).where(F.size("hits") > 0)
-    return docs.join(hit.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_key(docs)
+    hit = find_contamination(keyed, read_named(spark, sf_dir, "benchmark"), id_col="row_key").where(F.size("hits") > 0)
+    return keyed.join(hit.select("row_key"), "row_key", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,12 +11,14 @@ Null texts stay null, empty ones empty. Short repeated lines stay where they are
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 LONG_LINE_WORDS = 10
 
@@ -92,8 +94,10 @@ def without_repeats(text: str, owned: dict[int, bool], least_words: int) -> tupl
     return "\n".join(kept), removed
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 30) -> DataFrame:
-    """``id_col``, ``text`` without repeated passages, and ``removed_lines`` for every document."""
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 30, other_cols: Sequence[str] = ()) -> DataFrame:
+    """``id_col``, ``text`` without repeated passages, ``removed_lines`` and ``other_cols`` of every row.
+
+    Rows without an id keep their text as it is."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
 
@@ -102,7 +106,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             found = [(k, doc) for doc, text in zip(batch["id"], batch["text"]) for k in {chunk_key(c) for c in line_chunks(text)}]
             yield pd.DataFrame(found, columns=["key", "id"])
 
-    filled = rows.where("text is not null")
+    filled = rows.where("text is not null and id is not null")
     repeats = repeated_chunks(filled)
     owned = (
         filled.mapInPandas(keys, f"key long, id {id_type}")
@@ -111,13 +115,17 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         .agg(F.collect_list(F.struct("key", (F.col("id") == F.col("owner")).alias("owned"))).alias("repeats"))
     )
 
-    def rebuild(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             results = [
                 (text, 0) if text is None or repeats is None else without_repeats(text, {r["key"]: r["owned"] for r in repeats}, least_words)
-                for text, repeats in zip(batch["text"], batch["repeats"])
+                for text, repeats in zip(batch["text"].to_pylist(), batch["repeats"].to_pylist())
             ]
-            yield pd.DataFrame({"id": batch["id"], "text": [r[0] for r in results], "removed_lines": [r[1] for r in results]})
-
-    joined = rows.join(owned, "id", "left")
-    return joined.mapInPandas(rebuild, f"id {id_type}, text string, removed_lines long").withColumnRenamed("id", id_col)
+            changed = [pa.array([r[0] for r in results], pa.string()), pa.array([r[1] for r in results], pa.int64())]
+            yield pa.RecordBatch.from_arrays([batch["id"], *changed, batch["others"]], ["id", "text", "removed_lines", "others"])
+
+    others = F.struct(F.lit(True).alias("_"), *other_cols)
+    joined = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), others.alias("others")).join(owned, "id", "left")
+    schema = StructType([joined.schema["id"], StructField("text", StringType()), StructField("removed_lines", LongType()), joined.schema["others"]])
+    cleaned = joined.mapInArrow(rebuild, schema)
+    return cleaned.select(F.col("id").alias(id_col), "text", "removed_lines", *[F.col("others")[c].alias(c) for c in other_cols])

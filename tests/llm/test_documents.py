@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerflow.llm import similar_documents as similar
 from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.decontamination import covered_words, find_contamination
@@ -118,6 +119,18 @@ def test_repeated_passages_stay_in_one_document(spark):
     assert got == {0: texts[0], 1: own[1], 2: f"{own[2]}\nshort line", 3: texts[3], 4: None, 5: ""}
 
 
+def test_pipeline_keeps_rows_without_id_and_one_row_of_each_id(spark):
+    rng = random.Random(17)
+    texts = [sentence(rng, 40) for _ in range(4)]
+    rows = [(2**60 + 1, texts[0], "a", 0), (None, texts[1], "b", 0), (None, texts[2], None, 0), (7, texts[3], "d", 0), (7, texts[3], "d", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    plain = lambda found: sorted((tuple(r) for r in found.collect()), key=str)
+    expected = [(i, t, s, len(t)) for i, t, s, _ in rows]
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert plain(cleaned) == sorted(expected, key=str)
+    assert plain(corpus_pipeline.keep_one_of_similar(spark, cleaned, "")) == sorted(expected[:4], key=str)
+
+
 @pytest.mark.parametrize("line_words", [11, 15, 19])
 def test_repeated_passages_of_short_lines_go(spark, line_words):
     rng = random.Random(line_words)
