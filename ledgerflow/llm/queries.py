@@ -10,6 +10,7 @@ from .decontamination import covered_words, find_contamination
 from .language import identify_language, is_held_out, learn_languages
 from .licences import scan_licences
 from .lines import remove_repeated_passages
+from .nearest_vectors import nearest_vectors
 from .packing import pack_documents
 from .pages import extract_main_text
 from .personal_data import scan_personal_data
@@ -86,3 +87,9 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = scan_personal_data(read_named(spark, tables_dir, "documents"))
     counts = [("n_email", "email"), ("n_ip", "ip"), ("n_card", "card"), ("n_phone", "phone")]
     return found.select("doc_id", *digest_columns(F.col("spans"), counts))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = read_named(spark, tables_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 50 == 0))
