@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import months_between
 from ..operators.relational import newest_per_key, repeated_keys
 from ..plans import agent_history as ah
+from ..plans.agent_headcount import monthly_headcount
+from ..plans.agent_identity import identity_groups, master_records
 from ..session import run_folder
 from ..sources.sinks import write_full_refresh
 from ..sources.tables import read_named
@@ -149,3 +154,41 @@ AGENT_HISTORY_KEY_CHECK_SQL = f"""
 WITH h AS ({AGENT_HISTORY_SQL})
 SELECT id, date_start, date_end, count(*) AS rows FROM h GROUP BY ALL HAVING count(*) >= 2
 """
+
+
+MONTH_ENDS = [last for _, last in months_between(dt.date(2024, 1, 1), dt.date(2024, 6, 30))]
+
+
+def agent_monthly_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agents by country, area and status at each month end of the first half of 2024."""
+    return monthly_headcount(_raw(spark, tables_dir), MONTH_ENDS)
+
+
+AGENT_MONTHLY_HEADCOUNT_SQL = """
+WITH log AS (
+  SELECT *, CASE WHEN regexp_full_match(k_timestamp, '\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?Z?')
+    THEN try_cast(replace(rtrim(k_timestamp, 'Z'), 'T', ' ') AS TIMESTAMP) END AS ts
+  FROM raw_sales_agent WHERE id IS NOT NULL
+),
+ends AS (SELECT CAST(m + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) AS month_end
+  FROM range(TIMESTAMP '2023-12-01', TIMESTAMP '2024-07-01', INTERVAL 1 MONTH) r(m)),
+states AS (
+  SELECT month_end, id, country, area, status FROM ends JOIN log ON ts < month_end + INTERVAL 1 DAY
+  QUALIFY row_number() OVER (PARTITION BY month_end, id ORDER BY ts DESC, k_partition DESC, kafka_offset DESC, kafka_topic DESC) = 1
+)
+SELECT s.month_end, s.country, s.area, s.status, count(*) AS agents,
+  count(*) FILTER (p.id IS NULL OR (s.country, s.area, s.status) IS DISTINCT FROM (p.country, p.area, p.status)) AS arrived
+FROM states s LEFT JOIN states p ON p.id = s.id AND p.month_end = last_day(s.month_end - INTERVAL 1 MONTH)
+WHERE s.month_end >= DATE '2024-01-31' GROUP BY 1, 2, 3, 4
+"""
+
+
+def agent_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agents that share a tax id, licence, e-mail address or phone number, directly or through others."""
+    return identity_groups(_raw(spark, tables_dir))
+
+
+def agent_master_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per identity group, with the newest known value of every field."""
+    log = _raw(spark, tables_dir)
+    return master_records(log, identity_groups(log))

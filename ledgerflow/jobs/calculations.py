@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from ..functions.dates import days_between
 from ..operators.quality import count_rules, rules_to_rows
 from ..plans import calculation_inputs as ci
+from ..plans.calculation_reconcile import reconcile_documents
 from ..session import run_folder, small_frame
 from ..sources.sinks import write_full_refresh
 from ..sources.tables import read_named, table_path
@@ -241,3 +242,8 @@ FROM (
   ) ON inputs_name USING first(cell) GROUP BY calculation_oid, created_date, last_modified_date
 )
 """
+
+
+def reconcile_calculation_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the wide table that are missing, stale or hold other values than the newest documents."""
+    return reconcile_documents(_docs(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "calculation_inputs")))

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from ..functions.dates import refresh_months
 from ..plans import fact_export as fx
+from ..plans.player_cohorts import retention_cohorts
 from ..session import run_folder, small_frame
 from ..sources.shards import shard_inventory
 from ..sources.tables import read_named
@@ -146,3 +147,21 @@ EXPORT_MONTHLY_FACTS_FIRST_HALF_SQL = f"""
 SELECT {_RELABEL_SELECT}, strftime(shard_date, '%Y%m') AS year_month FROM fact_overview
 WHERE shard_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
 """
+
+
+def player_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many players of each monthly cohort are active in later months, and their euro revenue."""
+    return retention_cohorts(read_named(spark, tables_dir, "fact_overview"))
+
+
+PLAYER_RETENTION_COHORTS_SQL = """
+WITH months AS (
+  SELECT player_id, CAST(date_trunc('month', shard_date) AS DATE) AS month, sum(ggr_eur) AS ggr_eur
+  FROM fact_overview WHERE player_id IS NOT NULL GROUP BY 1, 2
+),
+cohorts AS (SELECT player_id, min(month) AS cohort_month FROM months GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_players FROM cohorts GROUP BY 1)
+SELECT cohort_month, month, any_value(cohort_players) AS cohort_players, count(*) AS active_players,
+  count(*) / any_value(cohort_players) AS retention, CAST(sum(ggr_eur) AS DECIMAL(28, 2)) AS ggr_eur
+FROM months JOIN cohorts USING (player_id) JOIN sizes USING (cohort_month) GROUP BY 1, 2
+"""

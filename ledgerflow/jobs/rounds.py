@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import ts_lit
 from ..functions.dates import days_between
 from ..plans import round_load as rl
+from ..plans.round_repair import repair_rounds
 from ..plans.session_anomalies import anomaly_scores
 from ..session import run_folder
 from ..sources.schemas import ROUND_TARGET_COLUMNS
@@ -350,3 +351,30 @@ SELECT session_id, CAST(created_at AS DATE) AS date, count(*) AS rounds, min(cre
        max(created_at) AS last_at, count(DISTINCT setup) AS setups
 FROM game_rounds WHERE session_id IS NOT NULL AND created_at IS NOT NULL GROUP BY ALL
 """
+
+
+def repair_round_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reload exactly the tenants' days that differ from the source; returns the whole new target."""
+    target = working_target(spark, tables_dir, "repair_round_target")
+    repair_rounds(spark, target, read_named(spark, tables_dir, "game_rounds"), _registry_tenants(spark, tables_dir))
+    return rl.read_target(spark, target)
+
+
+REPAIR_ROUND_TARGET_SQL = """
+WITH tenants AS (SELECT trim(schema_name) AS tenant_schema, setup FROM tenant_setups WHERE is_active),
+source AS (
+  SELECT id, type, bonus, round, total_bet AS total_credit, lines, win AS debit, session_id, created_at,
+    coalesce(r.setup, t.setup) AS setup, CAST(created_at AS DATE) AS date
+  FROM game_rounds r JOIN tenants t ON trim(r.tenant_schema) = t.tenant_schema WHERE created_at IS NOT NULL
+),
+loaded AS (SELECT * EXCLUDE (valid) FROM staged_rounds WHERE setup IN (SELECT setup FROM tenants) AND date IS NOT NULL),
+differing AS (
+  SELECT DISTINCT setup, date FROM (
+    (SELECT * FROM source EXCEPT ALL SELECT * FROM loaded) UNION ALL (SELECT * FROM loaded EXCEPT ALL SELECT * FROM source)
+  )
+)
+SELECT *, true AS valid FROM source SEMI JOIN differing USING (setup, date)
+UNION ALL BY NAME
+SELECT * FROM staged_rounds s
+WHERE NOT EXISTS (SELECT 1 FROM differing d WHERE d.setup = s.setup AND d.date = s.date)
+"""

@@ -64,3 +64,13 @@ def repeated_keys(df: DataFrame, keys: Sequence[str], min_rows: int = 2) -> Data
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(row).alias("versions"))
         .where(F.col("copies") >= min_rows)
     )
+
+
+def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left", copies: int = 16) -> DataFrame:
+    """Join ``rows`` with a table that has one row per ``keys``.
+
+    A key held by very many rows is met by ``copies`` tasks: its single row is repeated and the rows
+    are dealt over the copies."""
+    dealt = rows.withColumn("__copy", F.pmod(F.xxhash64(*rows.columns), F.lit(copies)).cast("int"))
+    repeated = per_key.withColumn("__copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    return dealt.join(repeated, [*keys, "__copy"], how).drop("__copy")
