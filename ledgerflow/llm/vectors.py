@@ -19,11 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.sinks import stage
-from .components import connected_components
+from ..operators.components import connected_components
 
 LEVELS = (1.0, 0.5, 0.25, 0.125)
 LEAF = 32
 TILE = 1024
+# A node is split no further if, of its first members, more than this share would be centres of their own.
+TRIED, MOST_CENTRES = 512, 0.75
+# Blocks whose trees one task builds together, on either side of a comparison.
+GROUP_BLOCKS = 4
 
 
 def is_comparable(vector: Column) -> Column:
@@ -56,12 +60,17 @@ class Node:
 
 def cover(points: np.ndarray, members: np.ndarray, first: int, level: int) -> list[Node]:
     """Nodes of one level: centres that lie farther apart than its radius, each member with the
-    nearest centre before it. The parent's centre comes first, which nests the levels."""
+    nearest centre before it. The parent's centre comes first, which nests the levels.
+
+    None are made if they would hardly group the members, as with vectors in random directions: there,
+    comparing members at once is cheaper than comparing as many centres first."""
     order = np.concatenate([[first], members[members != first]])
     centres = np.array([first])
     nearest = np.zeros(len(order), dtype=np.int64)
     least = math.cos(2 * math.asin(LEVELS[level] / 2))
     for at in range(0, len(order), 256):
+        if at >= TRIED and len(centres) > MOST_CENTRES * at:
+            return []
         block = order[at : at + 256]
         close = points[block] @ points[centres].T
         best, owner = close.max(axis=1), close.argmax(axis=1)
@@ -98,9 +107,17 @@ def near_pairs(a: np.ndarray, b: np.ndarray, left: list[Node], right: list[Node]
                 if n.children or m.children:
                     yield from near_pairs(a, b, n.children or [n], m.children or [m], least)
                 else:
-                    u, v = np.nonzero(a[n.members] @ b[m.members].T >= least)
-                    if len(u):
-                        yield n.members[u], m.members[v]
+                    yield from member_pairs(a, b, n.members, m.members, least)
+
+
+def member_pairs(a: np.ndarray, b: np.ndarray, left: np.ndarray, right: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of members of two leaves, a tile at a time."""
+    others = b[right].T
+    for i in range(0, len(left), TILE):
+        members = left[i : i + TILE]
+        u, v = np.nonzero(a[members] @ others >= least)
+        if len(u):
+            yield members[u], right[v]
 
 
 class Links:
@@ -126,18 +143,20 @@ class Links:
                 self.parent[max(x, y)] = min(x, y)
 
 
-def compare_blocks(blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]], least: float) -> pd.DataFrame:
-    """Links within one block, or between two: ``id``, linked copies, and a connected id (``to``).
+def compare_blocks(blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]], pairs: list[tuple[int, int]], least: float) -> pd.DataFrame:
+    """Links within and between blocks: ``id``, linked copies, and a connected id (``to``).
 
-    A block is its vectors, ids and numbers of copies, sorted by id."""
+    A block is its vectors, ids and numbers of copies, sorted by id; ``pairs`` says which blocks to
+    compare, a block with itself included. Each block's tree is built once."""
     points = [unit(v) for v, _, _ in blocks]
     trees = [[Node(p, 0, np.arange(len(p)))] for p in points]
     ids, copies = np.concatenate([b[1] for b in blocks]), np.concatenate([b[2] for b in blocks])
-    links, shift = Links(copies), len(points[0]) if len(blocks) == 2 else 0
-    for a, b in near_pairs(points[0], points[-1], trees[0], trees[-1], least):
-        if len(blocks) == 1:
-            a, b = a[a != b], b[a != b]  # both orders occur, so each adds one side
-        links.add(a, b + shift, both_ways=len(blocks) == 2)
+    links, shift = Links(copies), np.concatenate([[0], np.cumsum([len(p) for p in points])])
+    for i, j in pairs:
+        for a, b in near_pairs(points[i], points[j], trees[i], trees[j], least):
+            if i == j:
+                a, b = a[a != b], b[a != b]  # both orders occur, so each adds one side
+            links.add(a + shift[i], b + shift[j], both_ways=i != j)
     roots = np.array([links.root(i) for i in range(len(ids))])
     found = np.flatnonzero(links.linked > 0)
     return pd.DataFrame({"id": ids[found], "linked": links.linked[found], "to": ids[roots[found]]})
@@ -156,8 +175,8 @@ def near_duplicate_vectors(
 
     Blocks hold about ``block_vectors`` distinct vectors, more where there would otherwise be over
     ``most_blocks`` blocks; their centres and radii are all the driver sees. Block pairs are compared unless their
-    covering radii rule out any link. Each pair of blocks is one task's work, so a dense group of
-    vectors spreads over many tasks."""
+    covering radii rule out any link. A task compares a few blocks with a few others, so a dense
+    group of vectors spreads over many tasks."""
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     usable = rows.where(is_comparable(F.col("vector")))
     distinct = stage(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
@@ -166,11 +185,15 @@ def near_duplicate_vectors(
     pairs = close_blocks(blocks, least_cosine)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("block").reset_index(drop=True)
         opened = []
-        for _, row in group.sort_values("block").iterrows():
-            ids = np.array(row["ids"])
-            opened.append((np.frombuffer(row["packed"]).reshape(len(ids), -1), ids, np.array(row["copies"])))
-        return compare_blocks(opened, least_cosine)
+        for packed, ids, copies in zip(group["packed"], group["ids"], group["copies"]):
+            opened.append((np.frombuffer(packed).reshape(len(ids), -1), np.array(ids), np.array(copies)))
+        centres, radii, side = np.stack(group["centre"]), group["radius"].to_numpy(), group["part"].to_numpy()
+        close = within_reach(centres, radii, centres, radii, least_cosine)
+        across = side[0] != side[-1]  # blocks of one part are compared with each other in that part's own task
+        chosen = [(i, j) for i in range(len(group)) for j in range(i, len(group)) if close[i, j] and (side[i] != side[j]) == across]
+        return compare_blocks(opened, chosen, least_cosine)
 
     id_type = rows.schema["id"].dataType.simpleString()
     links = stage(blocks.join(pairs, "block").groupBy("pair").applyInPandas(compare, f"id {id_type}, linked long, to {id_type}"), "vector-links")
@@ -230,18 +253,28 @@ def into_blocks(distinct: DataFrame, per_block: int) -> DataFrame:
     return dealt.groupBy("size", "cell", "part").applyInPandas(pack, schema)
 
 
-def close_blocks(blocks: DataFrame, least: float) -> DataFrame:
-    """Each block with every ``pair`` it takes part in: block pairs whose covering radii allow a link."""
+def within_reach(centres: np.ndarray, radii: np.ndarray, others: np.ndarray, other_radii: np.ndarray, least: float) -> np.ndarray:
+    """Which blocks' covering radii allow a link to which others."""
     reach = math.sqrt(2.0 - 2.0 * least) + 1e-9
-    nodes = blocks.select("block", "size", "centre", "radius").orderBy("block").toPandas()
+    return distance(centres @ others.T) - radii[:, None] - other_radii[None] <= reach
+
+
+def close_blocks(blocks: DataFrame, least: float) -> DataFrame:
+    """``block, part, pair``: blocks are put in parts of a few; a part takes part in each ``pair`` of
+    parts in which some block may be linked to one of the other part."""
+    nodes = blocks.select("block", "size", "centre", "radius").orderBy("size", "block").toPandas()
+    nodes["part"] = nodes.groupby("size").cumcount() // GROUP_BLOCKS
 
     def partners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
-            for block, size, centre, radius in batch.itertuples(index=False):
-                others = nodes[nodes["size"] == size]
-                apart = distance(np.stack(others["centre"]) @ np.array(centre)) - others["radius"].to_numpy() - radius
-                found += [(block, "/".join(sorted({block, other}))) for other in others["block"][apart <= reach]]
-            yield pd.DataFrame(found, columns=["block", "pair"])
-
-    return blocks.select("block", "size", "centre", "radius").mapInPandas(partners, "block string, pair string")
+            for block, size in batch.itertuples(index=False):
+                same = nodes[nodes["size"] == size]
+                part = same.loc[same["block"] == block, "part"].iloc[0]
+                own = same[same["part"] == part]
+                close = within_reach(np.stack(own["centre"]), own["radius"].to_numpy(), np.stack(same["centre"]), same["radius"].to_numpy(), least)
+                for other in sorted({part, *same["part"][close.any(axis=0)]}):
+                    found.append((block, part, f"{size}-{min(part, other)}-{max(part, other)}"))
+            yield pd.DataFrame(found, columns=["block", "part", "pair"])
+
+    return blocks.select("block", "size").mapInPandas(partners, "block string, part long, pair string")
