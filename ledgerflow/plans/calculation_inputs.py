@@ -17,7 +17,7 @@ reused for the name list, the empty-batch check and the merge.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,7 +26,6 @@ from pyspark.sql import types as T
 
 from ..functions.columns import (
     epoch_millis_to_timestamp,
-    fill_not_applicable,
     normalize_name,
     string_agg,
     ts_lit,
@@ -36,7 +35,7 @@ from ..operators.incremental import high_water_mark
 from ..operators.relational import newest_per_key
 from ..session import small_frame
 from ..sources.schemas import CALCULATION_KEY_COLUMNS
-from ..sources.sinks import empty_partitions, overwrite_partitions, stage, write_full_refresh
+from ..sources.sinks import empty_partitions, overwrite_partitions, stage, temporary_copies, write_full_refresh
 
 KEY = "calculation_oid"
 _EPOCH = dt.datetime(1970, 1, 1)
@@ -78,9 +77,10 @@ def parse_documents(calculations: DataFrame) -> DataFrame:
     ``spark.sql.variant.allowDuplicateKeys`` for the session."""
     calculations.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = F.from_json("json_string", _DOCUMENT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    parsed = calculations.select("json_string", doc.alias("d"))
-    oid = F.col("d._id.$oid")
-    modified = epoch_millis_to_timestamp(F.col("d.last_modified_date.$date"))
+    # A generator keeps the optimizer from parsing the text again for every use of a field.
+    parsed = calculations.select("json_string", F.inline(F.array_repeat(doc, 1)))
+    oid = F.col("_id.$oid")
+    modified = epoch_millis_to_timestamp(F.col("last_modified_date.$date"))
     reason = (
         F.when(~is_json(F.col("json_string")), F.lit("malformed_json"))
         .when(oid.isNull() | (oid == F.lit("")), F.lit("missing_oid"))
@@ -90,9 +90,9 @@ def parse_documents(calculations: DataFrame) -> DataFrame:
     return parsed.select(
         "json_string",
         F.when(accepted, oid).alias(KEY),
-        F.when(accepted, epoch_millis_to_timestamp(F.col("d.created_date.$date"))).alias("created_date"),
+        F.when(accepted, epoch_millis_to_timestamp(F.col("created_date.$date"))).alias("created_date"),
         F.when(accepted, modified).alias("last_modified_date"),
-        F.when(accepted, F.coalesce(F.col("d.inputs"), F.array().cast(T.ArrayType(INPUT_ITEM)))).alias("inputs"),
+        F.when(accepted, F.coalesce(F.col("inputs"), F.array().cast(T.ArrayType(INPUT_ITEM)))).alias("inputs"),
         reason.alias("reject_reason"),
     )
 
@@ -178,22 +178,23 @@ def attribute_names(long_rows: DataFrame) -> list[str]:
     return names
 
 
+def gather_cells(long_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per ``keys`` with its cells by attribute name, as a map in ``__cells``."""
+    cells = long_rows.groupBy(*keys, "inputs_name").agg(joined_cell(F.col("inputs_value")).alias("cell"))
+    return cells.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("inputs_name", "cell"))).alias("__cells"))
+
+
 def pivot_cells(long_rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
     """One row per ``keys`` and one column per name, in the given order; a missing or empty
-    cell is 'not applicable'. A row's cells are gathered as one JSON object and read back with one
-    field per name, which costs no expression per column and so holds any number of names."""
-    cells = long_rows.groupBy(*keys, "inputs_name").agg(joined_cell(F.col("inputs_value")).alias("cell"))
-    if not names:
-        return cells.select(*keys).distinct()
-    named = F.map_from_entries(F.collect_list(F.struct("inputs_name", F.coalesce(F.nullif("cell", F.lit("")), F.lit(NOT_APPLICABLE)))))
-    wide = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    rows = cells.groupBy(*keys).agg(F.from_json(F.to_json(named), wide).alias("cells")).select(*keys, "cells.*")
-    quoted = [f"`{n.replace('`', '``')}`" for n in names]
-    return rows.selectExpr(*keys, *[f"coalesce({q}, '{NOT_APPLICABLE}') AS {q}" for q in quoted])
+    cell is 'not applicable'."""
+    return spread_cells(gather_cells(long_rows, keys), "__cells", keys, names)
 
 
 def pivot_long(long_rows: DataFrame) -> DataFrame:
-    """The long table pivoted at the grain of document and version times."""
+    """The long table pivoted at the grain of document and version times.
+
+    It is staged first, as both the names and the cells are read from it."""
+    long_rows = stage(long_rows, "calculation-long")
     return pivot_cells(long_rows, CALCULATION_KEY_COLUMNS, attribute_names(long_rows))
 
 
@@ -210,14 +211,23 @@ def batch_rows(docs: DataFrame, start: dt.date, end: dt.date) -> tuple[DataFrame
     newest = stage(newest_versions(in_window(docs, start, end)), "calculation-batch-docs")
     long_rows = explode_inputs(newest)
     names = attribute_names(long_rows)
-    cells = pivot_cells(long_rows, [KEY], names)
-    heads = newest.select(*CALCULATION_KEY_COLUMNS)
-    wide = heads.join(cells, KEY, "left").select(
-        *CALCULATION_KEY_COLUMNS, *[fill_not_applicable(F.col(f"`{n}`")).alias(n) for n in names]
-    )
+    rows = newest.select(*CALCULATION_KEY_COLUMNS).join(gather_cells(long_rows, [KEY]), KEY, "left")
+    wide = spread_cells(rows, "__cells", CALCULATION_KEY_COLUMNS, names)
     return stage(wide, "calculation-batch"), names
 
 
+def quoted(name: str) -> str:
+    """A column's exact name for use in an expression, whatever signs it holds."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def filled_columns(names: Sequence[str]) -> list[str]:
+    """Attribute columns as text expressions, 'not applicable' where NULL or empty.
+
+    Text is parsed at once, while building thousands of column objects takes many seconds."""
+    return [f"coalesce(nullif({q}, ''), '{NOT_APPLICABLE}') AS {q}" for q in map(quoted, names)]
+
+
 def attribute_columns(columns: Sequence[str]) -> list[str]:
     return [c for c in columns if c not in CALCULATION_KEY_COLUMNS]
 
@@ -244,39 +254,42 @@ def merge_changed(
         target = small_frame(batch.sparkSession, [], batch.select(*CALCULATION_KEY_COLUMNS).schema)
     target_attrs = attribute_columns(target.columns)
     all_attrs = sorted(set(target_attrs) | set(batch_attrs))
-    columns = [*CALCULATION_KEY_COLUMNS, *all_attrs]
-
-    s = batch.select(*[F.col(c).alias(f"s__{c}") for c in batch.columns])
-    t = target
-    for c in all_attrs:
-        if c not in target_attrs:
-            t = t.withColumn(c, F.lit(NOT_APPLICABLE))
-
-    def updated_row(matched: Column) -> list[Column]:
-        differs = F.lit(False)
-        for c in ["created_date", "last_modified_date", *batch_attrs]:
-            differs = differs | ~F.col(c).eqNullSafe(F.col(f"s__{c}"))
-        update = matched & (F.col("last_modified_date") < ts_lit(guard_before)) & differs
-        if keep_newer:
-            update = update & (F.col("s__last_modified_date") >= F.col("last_modified_date"))
-        out = [F.col(KEY)]
-        for c in columns[1:]:
-            if c in ("created_date", "last_modified_date") or c in batch_attrs:
-                out.append(F.when(update, F.col(f"s__{c}")).otherwise(F.col(c)).alias(c))
-            else:
-                out.append(F.col(c))
-        return out
-
-    joined = t.join(s, t[KEY] == s[f"s__{KEY}"], "left")
-    kept = joined.select(*updated_row(F.col(f"s__{KEY}").isNotNull()))
-    inserts = batch.join(t.select(KEY), KEY, "left_anti")
-    inserts = inserts.select(
-        *CALCULATION_KEY_COLUMNS,
-        *[(F.col(c) if c in batch_attrs else F.lit(NOT_APPLICABLE)).alias(c) for c in all_attrs],
-    )
-    return kept.select(*columns).unionByName(inserts)
+    dates = CALCULATION_KEY_COLUMNS[1:]
+    old = target.select(KEY, *dates, cell_map(target_attrs).alias("__cells"))
+    new = batch.select(F.col(KEY).alias("__key"), *[F.col(c).alias(f"__new_{c}") for c in dates], cell_map(batch_attrs).alias("__new_cells"))
+    matched = old.join(new, F.col(KEY) == F.col("__key"), "left")
+    changes = F.map_zip_with("__cells", "__new_cells", lambda _, o, n: n.isNotNull() & (n != F.coalesce(o, F.lit(NOT_APPLICABLE))))
+    differs = F.exists(F.map_values(changes), lambda changed: changed)
+    for c in dates:
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"__new_{c}"))
+    update = F.col("__key").isNotNull() & (F.col("last_modified_date") < ts_lit(guard_before)) & differs
+    if keep_newer:
+        update = update & (F.col("__new_last_modified_date") >= F.col("last_modified_date"))
+    cells = F.when(update, F.map_zip_with("__cells", "__new_cells", lambda _, o, n: F.coalesce(n, o))).otherwise(F.col("__cells"))
+    merged = matched.select(KEY, *[F.when(update, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c) for c in dates], cells.alias("__cells"))
+    inserted = new.join(target.select(KEY), F.col(KEY) == F.col("__key"), "left_anti")
+    rows = merged.union(inserted.select("__key", *[f"__new_{c}" for c in dates], "__new_cells"))
+    return spread_cells(rows, "__cells", [KEY, *dates], all_attrs)
+
+
+def cell_map(names: Sequence[str]) -> Column:
+    """A wide row's attributes as one map, so that later steps need no expression per column."""
+    if not names:
+        return F.create_map().cast("map<string,string>")
+    return F.from_json(F.to_json(F.expr(f"struct({', '.join(map(quoted, names))})")), "map<string,string>")
 
 
+def spread_cells(rows: DataFrame, cells: str, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """A map of attributes as one column per name; what it lacks or holds empty is 'not applicable'.
+
+    The map is written as one JSON object and read back with one field per name, which costs no
+    expression per column and so holds any number of names."""
+    if not names:
+        return rows.select(*keys)
+    wide = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    spread = rows.select(*keys, F.inline(F.array_repeat(F.from_json(F.to_json(cells), wide), 1)))
+    return spread.selectExpr(*keys, *filled_columns(names))
+
 
 def load_window(target: DataFrame | None, mode: str, start, end=None, as_of=None) -> tuple[dt.date, dt.date]:
     """[start, end) of a load: automatic mode reads from the day of the target's newest
@@ -317,7 +330,7 @@ def as_table(stored: DataFrame) -> DataFrame:
     """Stored files as the wide table: fixed columns, then attributes sorted by name, with
     'not applicable' where a partition predates a column."""
     attrs = sorted(c for c in attribute_columns(stored.columns) if c != TARGET_PARTITION)
-    return stored.select(*CALCULATION_KEY_COLUMNS, *[F.coalesce(F.col(f"`{c}`"), F.lit(NOT_APPLICABLE)).alias(c) for c in attrs])
+    return stored.selectExpr(*CALCULATION_KEY_COLUMNS, *[f"coalesce({q}, '{NOT_APPLICABLE}') AS {q}" for q in map(quoted, attrs)])
 
 
 def read_target(spark: SparkSession, path: str) -> DataFrame | None:
@@ -372,15 +385,23 @@ def load_calculation_inputs(
     """One load of calculation documents into the wide table at ``target_path``; returns
     the table. A missing target is treated as empty and created; an empty batch changes
     nothing."""
-    stored = read_stored(spark, target_path)
-    target = None if stored is None else as_table(stored)
-    lo, hi = load_window(target, mode, start, end, as_of)
-    batch, _names = batch_rows(documents_in_window(calculations, lo, hi), lo, hi)
-    if batch.limit(1).count() == 0:
+    return load_documents(spark, target_path, lambda lo, hi: documents_in_window(calculations, lo, hi), mode, start, end, as_of)
+
+
+def load_documents(
+    spark: SparkSession, target_path: str, modified: Callable[[dt.date, dt.date], DataFrame], mode: str, start, end=None, as_of=None
+) -> DataFrame:
+    """One load from accepted documents; ``modified(lo, hi)`` gives those modified in [lo, hi)."""
+    with temporary_copies(spark):
+        stored = read_stored(spark, target_path)
+        target = None if stored is None else as_table(stored)
+        lo, hi = load_window(target, mode, start, end, as_of)
+        batch, _names = batch_rows(modified(lo, hi), lo, hi)
+        if batch.limit(1).count() > 0:
+            return merge_into_target(spark, target_path, batch, dt.datetime.combine(hi, dt.time()), stored)
         if target is None:
             return write_target(small_frame(spark, [], batch.select(*CALCULATION_KEY_COLUMNS).schema), target_path)
         return target
-    return merge_into_target(spark, target_path, batch, dt.datetime.combine(hi, dt.time()), stored)
 
 
 def attribute_name_stats(docs: DataFrame) -> DataFrame:

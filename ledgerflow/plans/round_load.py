@@ -33,7 +33,7 @@ from ..functions.dates import END_OF_DAY, as_date, days_between
 from ..operators.incremental import ensure_table, new_run_id, read_if_exists, record_journal
 from ..session import run_folder, small_frame
 from ..sources.schemas import ROUND_LOAD_PLAN, ROUND_TARGET, ROUND_TARGET_COLUMNS
-from ..sources.sinks import empty_partitions, overwrite_partitions
+from ..sources.sinks import discard_copy, empty_partitions, overwrite_partitions
 
 # Overlap re-read before a tenant's newest loaded row in automatic mode.
 AUTO_OVERLAP = dt.timedelta(minutes=5)
@@ -288,6 +288,7 @@ def run_plan(
     record_journal(spark, journal, run_id, "staged", entries)
     publish_staged(spark, target_path, staged_path, plan)
     record_journal(spark, journal, run_id, "done", entries)
+    discard_copy(spark, staged_path)
 
 
 def stage_or_fail(
@@ -332,7 +333,10 @@ def resume_loads(spark: SparkSession, target_path: str, rounds: DataFrame) -> in
         if "staged" not in statuses[run_id]:
             tenants = sorted({Tenant(p[3], int(p[4])) for p in plan}, key=lambda t: t.setup)
             staged_path = f"{run_folder(spark, 'round-load')}/days"
-            stage_or_fail(spark, target_path, rounds, tenants, plan, staged_path, run_id)
+            try:
+                stage_or_fail(spark, target_path, rounds, tenants, plan, staged_path, run_id)
+            except SetupMismatch:
+                continue  # recorded as failed; later loads go on
         publish_staged(spark, target_path, staged_path, plan)
         done = plan_frame(spark, plan).withColumn("staged_path", F.lit(staged_path))
         record_journal(spark, journal, run_id, "done", done)

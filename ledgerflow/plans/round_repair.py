@@ -18,6 +18,7 @@ from ..functions.dates import END_OF_DAY
 from ..operators.incremental import new_run_id, record_journal
 from ..session import run_folder
 from ..sources.schemas import ROUND_TARGET_COLUMNS
+from ..sources.sinks import discard_copy
 from . import round_load as rl
 
 COMPARED = [c for c in ROUND_TARGET_COLUMNS if c != "valid"]
@@ -93,4 +94,5 @@ def repair_rounds(spark: SparkSession, target_path: str, rounds: DataFrame, tena
     record_journal(spark, journal, run_id, "planned", entries)
     rl.publish_staged(spark, target_path, staged_path, plan)
     record_journal(spark, journal, run_id, "done", entries)
+    discard_copy(spark, staged_path)
     return differing

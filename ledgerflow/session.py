@@ -40,7 +40,7 @@ def small_frame(spark: SparkSession, rows, schema) -> DataFrame:
     executing it needs no Python worker and no extra job. Meant for bounded metadata only."""
     fields = schema.fields
     if not rows:
-        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+        return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
     def literal(v, f):
         if isinstance(f.dataType, T.TimestampNTZType) and v is not None:
             return F.lit(v.strftime("%Y-%m-%d %H:%M:%S.%f")).cast(f.dataType).alias(f.name)

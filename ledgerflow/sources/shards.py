@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ..functions.dates import days_between, yyyymmdd
 from ..session import small_frame
+from .tables import check_stored_schema
 
 
 def shard_inventory(stacked: DataFrame, table: str, start: dt.date, end: dt.date, day_col: str = "shard_date") -> DataFrame:
@@ -51,21 +52,26 @@ def read_shard_folders(
 ) -> DataFrame | None:
     """Read every existing ``<root>/<table>_<yyyyMMdd>`` shard of the given months.
 
-    Each month is one glob, so a missing day simply matches nothing; a month without any
-    shard is skipped. Other read errors propagate. The shard's day is taken from its folder
-    name. Returns None when no month has a shard."""
+    A day without a shard is skipped. A shard that lacks a column, or stores one with another type,
+    raises: read with the declared schema, it would silently give NULLs. That check reads one file
+    footer per day. The shard's day is taken from its folder name. Returns None when no month has a
+    shard."""
     frames = []
     data_schema = T.StructType([f for f in schema.fields if f.name != day_col])
-    for first, _last in months:
-        pattern = f"{root.rstrip('/')}/{table}_{first:%Y%m}[0-3][0-9]"
-        try:
-            df = spark.read.schema(data_schema).parquet(pattern)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err.getCondition() or err):
-                continue
-            raise
-        suffix = F.regexp_extract(F.col("_metadata.file_path"), rf"{table}_(\d{{8}})/", 1)
-        frames.append(df.withColumn(day_col, F.to_date(suffix, "yyyyMMdd")))
+    for first, last in months:
+        present = []
+        for day in days_between(first, last):
+            path = f"{root.rstrip('/')}/{table}_{day:%Y%m%d}"
+            try:
+                check_stored_schema(spark, path, data_schema)
+            except AnalysisException as err:
+                if "PATH_NOT_FOUND" in str(err.getCondition() or err):
+                    continue
+                raise
+            present.append(path)
+        if present:
+            suffix = F.regexp_extract(F.col("_metadata.file_path"), rf"{table}_(\d{{8}})/", 1)
+            frames.append(spark.read.schema(data_schema).parquet(*present).withColumn(day_col, F.to_date(suffix, "yyyyMMdd")))
     if not frames:
         return None
     out = frames[0]

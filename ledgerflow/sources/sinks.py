@@ -7,7 +7,9 @@ the overwrite can be repaired by repeating it from the staged copy.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 from operator import and_, or_
 
@@ -28,6 +30,30 @@ def write_full_refresh(df: DataFrame, path: str, partition_by: Sequence[str] = (
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+# Folders that ``stage`` has filled inside ``temporary_copies``.
+_COPIES: ContextVar[list[str] | None] = ContextVar("copies", default=None)
+
+
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[None]:
+    """Empty the copies that ``stage`` makes inside this block when it ends.
+
+    For jobs whose result is a stored table of its own: nothing that reads a copy may leave the block."""
+    copies: list[str] = []
+    token = _COPIES.set(copies)
+    try:
+        yield
+    finally:
+        _COPIES.reset(token)
+        for path in copies:
+            discard_copy(spark, path)
+
+
+def discard_copy(spark: SparkSession, path: str) -> None:
+    """Remove the data files of a staged copy made by this run; its empty folder stays."""
+    spark.range(0).selectExpr("id", "id AS part").write.mode("overwrite").partitionBy("part").parquet(path)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared checkpoint folder and read it back.
 
@@ -35,6 +61,8 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     that is about to be overwritten."""
     spark = df.sparkSession
     path = run_folder(spark, name)
+    if (copies := _COPIES.get()) is not None:
+        copies.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

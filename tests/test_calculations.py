@@ -1,10 +1,14 @@
 import datetime as dt
+import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from ledgerflow.jobs import calculations as jobs
 from ledgerflow.plans import calculation_inputs as ci
+from ledgerflow.session import checkpoint_root, run_folder
+from ledgerflow.streaming import landed_documents as landing
 
 from . import calc_oracle as model
 from .compare import assert_same_rows, duck
@@ -251,3 +255,50 @@ def test_long_and_pivot_match_sql(spark, calc_dir):
     con = duck(calc_dir)
     assert_same_rows(jobs.calculation_inputs_long(spark, calc_dir), con, jobs.CALCULATION_INPUTS_LONG_SQL)
     assert_same_rows(jobs.pivot_calculation_inputs(spark, calc_dir), con, jobs.PIVOT_CALCULATION_INPUTS_SQL)
+
+
+def made_up_document(oid, values, day):
+    """A document version modified on a day of May 2024, as JSON text."""
+    items = ",".join(f'{{"name":"{n}","value":"{v}"}}' for n, v in values.items())
+    millis = 1714521600000 + (day - 1) * 86_400_000
+    return (f'{{"_id":{{"$oid":"{oid}"}},"created_date":{{"$date":1714521600000}},"last_modified_date":{{"$date":{millis}}},"inputs":[{items}]}}',)
+
+
+def load_days(spark, target, load, days):
+    for day in days:
+        out = load(target, dt.date(2024, 5, day), dt.date(2024, 5, day))
+    return {r[ci.KEY]: r.asDict() for r in out.collect()}
+
+
+def test_a_load_adds_many_names_at_once(spark):
+    many = {f"n{i}": f"v{i}" for i in range(400)} | {"it`s": "odd"}
+    docs = spark.createDataFrame([made_up_document("a", {"n1": "old", "gone": "x"}, 1), made_up_document("b", {"n2": "b2"}, 1), made_up_document("a", many, 2)], "json_string string")
+    target = f"{run_folder(spark, 'many-names')}/table"
+    rows = load_days(spark, target, lambda t, lo, hi: ci.load_calculation_inputs(spark, t, docs, "m", lo, hi), [1, 2])
+    assert len(rows["a"]) == 3 + 402
+    assert {n: rows["a"][n] for n in many} == many and rows["a"]["gone"] == "x"
+    assert rows["b"]["n2"] == "b2" and rows["b"]["n3"] == rows["b"]["it`s"] == "not applicable"
+
+
+def test_loads_from_landed_documents_read_only_their_days(spark):
+    docs = spark.createDataFrame([made_up_document(f"d{i % 5}", {"k": f"v{i}"}, 1 + i // 4) for i in range(20)] + [("{",)], "json_string string")
+    folder = run_folder(spark, "landed")
+    for part in (docs, docs.limit(7)):  # a repeated batch adds nothing
+        landing.land_batch(part, f"{folder}/landed", f"{folder}/quarantine")
+    assert landing.read_landed(spark, f"{folder}/landed").count() == 20
+    assert spark.read.parquet(f"{folder}/quarantine").count() == 1
+    raw = load_days(spark, f"{folder}/raw", lambda t, lo, hi: ci.load_calculation_inputs(spark, t, docs, "m", lo, hi), [1, 3, 4])
+    landed = load_days(spark, f"{folder}/from-landed", lambda t, lo, hi: landing.load_landed_inputs(spark, t, f"{folder}/landed", "m", lo, hi), [1, 3, 4])
+    assert landed == raw
+    plan = landing.landed_between(spark, f"{folder}/landed", dt.date(2024, 5, 3), dt.date(2024, 5, 4))._jdf.queryExecution().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*modified_day", plan) and "from_json" not in plan
+
+
+def test_loads_leave_no_staged_data(spark):
+    docs = spark.createDataFrame([made_up_document("a", {"k": "1"}, 1)], "json_string string")
+    root = Path(checkpoint_root(spark).removeprefix("file:")) / "ledgerflow"
+    files = lambda: set(root.rglob("*.parquet"))
+    before = files()
+    table = ci.load_calculation_inputs(spark, f"{run_folder(spark, 'left')}/left/table", docs, "m", dt.date(2024, 5, 1), dt.date(2024, 5, 1))
+    assert table.count() == 1
+    assert {p for p in files() - before if "/left/table/" not in str(p)} == set()

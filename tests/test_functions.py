@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import columns as C
@@ -61,6 +62,16 @@ def test_shard_folders_skip_missing_days(spark, tmp_path):
     assert read_shard_folders(spark, root, "fact_overview", D.months_between(dt.date(2024, 5, 1), dt.date(2024, 5, 2)), FACT_OVERVIEW) is None
 
 
+@pytest.mark.parametrize("change", [lambda df: df.drop("bets_eur"), lambda df: df.withColumn("bets_eur", F.lit("text"))])
+def test_faulty_shards_raise(spark, tmp_path, change):
+    data = [f for f in FACT_OVERVIEW.fields if f.name != "shard_date"]
+    rows = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in data])
+    rows.write.parquet(f"{tmp_path}/fact_overview_20240209")
+    change(rows).write.parquet(f"{tmp_path}/fact_overview_20240210")
+    with pytest.raises(ValueError, match="bets_eur"):
+        read_shard_folders(spark, str(tmp_path), "fact_overview", D.months_between(dt.date(2024, 2, 1), dt.date(2024, 2, 29)), FACT_OVERVIEW)
+
+
 def test_split_zip_string_agg_and_date_keys(spark):
     df = spark.createDataFrame([(" stg_orbit, stg_lumen", "1 ,3, 4")], "schemas string, setups string")
     pairs = [tuple(r) for r in C.split_zip(df, "schemas", "setups", ("schema", "setup")).collect()]
