@@ -28,7 +28,7 @@ TOKEN = re.compile(
 )
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 # Elements that never hold article text.
-OUTSIDE_TAGS = frozenset("nav footer aside form button dialog menu".split())
+OUTSIDE_TAGS = frozenset("nav footer aside button dialog menu".split())
 # Words of layout: a class, id or role of these and ``PLACE_WORDS`` alone names what surrounds an article.
 OUTSIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement sponsored promo banner cookie cookies consent notice popup modal newsletter subscribe "
@@ -71,12 +71,13 @@ ALWAYS, READERS, NAMED, MENTIONED = 4, 3, 2, 1
 def outside_rank(tag: str, attributes: str, in_article: bool) -> int:
     """How surely tag, class, id or role say that an element holds no article text; 0 if they don't.
 
+    A form is as doubtful as an element named after layout, since some sites put the whole page in one.
     ``related-posts`` is ``NAMED`` after layout; ``related-work`` and ``has-sidebar`` only have it ``MENTIONED``."""
     if tag in OUTSIDE_TAGS or (tag == "header" and not in_article):
         return ALWAYS
-    if not attributes or tag in ("html", "body", "article", "main"):
+    if tag in ("html", "body", "article", "main"):
         return 0
-    rank = 0
+    rank = NAMED if tag == "form" else 0
     for m in ATTRIBUTE.findall(attributes):
         for name in "".join(m).lower().split():
             words = set(re.split(r"[^a-z0-9]+", name)) - {""}
