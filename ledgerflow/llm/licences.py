@@ -126,11 +126,11 @@ def closest_part(words: list[tuple[str, int, int]], template: list[str]) -> tupl
     return words[first][1], words[last - 1][2], changes, sum(max(b - a, d - c) for _, a, b, c, d in codes)
 
 
-def find_in_block(text: str, start: int, end: int) -> list[tuple[str, int, int, int, list[str]]]:
-    """The best licence of a block, and those of the text before and after it."""
+def best_licence(text: str, start: int, end: int) -> tuple[str, int, int, int, list[str]] | None:
+    """The licence that fits a stretch of text best, if any."""
     block = text[start:end].lower()
     if not HINT.search(block):
-        return []
+        return None
     words = [(m[0], start + m.start(), start + m.end()) for m in WORDS.finditer(block)]
     raw = block.encode()
     alone = len(zstandard.ZstdCompressor(level=3, write_content_size=False).compress(raw))
@@ -149,10 +149,36 @@ def find_in_block(text: str, start: int, end: int) -> list[tuple[str, int, int,
             found = (-len(naming_words(template)), difference / len(template), -len(template), name, a, b, difference, changes)
             best = min(best or found, found)
     if not best:
-        return []
+        return None
     _, _, _, name, a, b, difference, changes = best
-    found = (name.removesuffix(" short").removesuffix(" named"), a, b, difference, changes)
-    return [*find_in_block(text, start, a), found, *find_in_block(text, b, end)]
+    return name.removesuffix(" short").removesuffix(" named"), a, b, difference, changes
+
+
+def find_in_stretch(text: str, start: int, end: int) -> list[tuple[str, int, int, int, list[str]]]:
+    """The best licence of a stretch, and those of the text before and after it."""
+    found, left = [], [(start, end)]
+    while left:
+        start, end = left.pop()
+        best = best_licence(text, start, end)
+        if best:
+            found.append(best)
+            left += [(start, best[1]), (best[2], end)]
+    return sorted(found, key=lambda f: f[1:3])
+
+
+def find_in_block(text: str, start: int, end: int) -> list[tuple[str, int, int, int, list[str]]]:
+    """All licences of a block, in order.
+
+    A long block is searched in overlapping windows, so the work grows with its length. A notice that
+    begins in the overlap may go on behind the window and is left to the next one."""
+    overlap = 2 * max(map(len, TEMPLATES.values()))
+    found = []
+    while end - start > 3 * overlap:
+        border = start + 2 * overlap
+        window = [f for f in find_in_stretch(text, start, start + 3 * overlap) if f[1] < border]
+        found += window
+        start = max([border, *(f[2] for f in window)])
+    return found + find_in_stretch(text, start, end)
 
 
 def find_licences(text: str) -> list[tuple[str, int, int, int, list[str]]]:
