@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.sinks import stage
-from .spans import in_order, scan_documents
+from .spans import Covered, in_order, scan_documents
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "number", "address", "person")
@@ -111,6 +111,9 @@ def vote(kind: str, text: str, start: int, end: int) -> str:
 
 
 LABELERS = 8
+LENGTH_VOTE = 1
+# How many votes the expectations below count for; beyond that, the votes found decide how reliable a labeler is.
+PRIOR_VOTES = 50.0
 # How often each labeler is expected to say yes to what isn't personal; to what is, 0.4. The length of a number says little.
 FALSE_YES = np.array([0.01, 0.3, 0.1, 0.05, 0.03, 0.03, 0.1, 0.01])
 
@@ -122,8 +125,8 @@ def candidates(text: str) -> list[tuple[str, int, int, bool, str]]:
     if "at" in text and ("(" in text or "[" in text):
         more += [("address", *m.span()) for m in SPELLED_ADDRESS.finditer(text)]
     more += [("person", *m.span()) for m in PERSON.finditer(text) if m[1].lower() in GIVEN_NAMES or TITLE.match(m[0])]
-    taken = [s[1:3] for s in spans]
-    judged = [(k, a, b, False, vote(k, text, a, b)) for k, a, b in more if not any(x < b and a < y for x, y in taken)]
+    taken = Covered(s[1:3] for s in spans)
+    judged = [(k, a, b, False, vote(k, text, a, b)) for k, a, b in more if not taken.meets(a, b)]
     return in_order([*((*s, "") for s in spans), *judged], KINDS)
 
 
@@ -134,12 +137,11 @@ def reliabilities(votes: np.ndarray, weights: np.ndarray, rounds: int = 50) -> t
     ``votes`` holds -1, 0 or 1 per pattern and labeler, ``weights`` how often a pattern occurs."""
     chance = 1 / (1 + np.exp(0.75 - 1.5 * votes.sum(axis=1)))  # a single vote leaves doubt
     likely = np.zeros((2, votes.shape[1], 3))
-    trust = 4 * weights.sum()  # what is expected of labelers outweighs what votes without labels show
     false_yes = FALSE_YES[: votes.shape[1]]
     for _ in range(rounds):
         for c, share in enumerate((1 - chance, chance)):
             for v, expected in ((-1, 0.1 if c else 0.4), (0, 0.5), (1, 0.4 if c else false_yes)):
-                likely[c, :, v + 1] = ((votes == v) * (share * weights)[:, None]).sum(axis=0) + trust * expected
+                likely[c, :, v + 1] = ((votes == v) * (share * weights)[:, None]).sum(axis=0) + PRIOR_VOTES * expected
             likely[c] /= likely[c].sum(axis=1, keepdims=True)
         prior = np.clip((chance * weights).sum() / weights.sum(), 0.3, 0.5)
         picked = np.log(likely[:, np.arange(votes.shape[1]), votes + 1]).sum(axis=2)
@@ -165,7 +167,8 @@ def train_classifier(inputs: np.ndarray, chance: np.ndarray, weights: np.ndarray
 def accepted_patterns(patterns: list[tuple[str, str, int]], least: float = 0.8) -> list[str]:
     """``kind:votes`` of the patterns that the trained classifier takes for personal data.
 
-    A pattern needs at least one vote in favour, so text without any evidence stays untouched."""
+    A pattern needs a vote in favour besides that for a number's length, which any long number gets, so
+    text without any evidence stays untouched."""
     if not patterns:
         return []
     kinds = [k for k, _, _ in patterns]
@@ -174,7 +177,7 @@ def accepted_patterns(patterns: list[tuple[str, str, int]], least: float = 0.8)
     chance, _ = reliabilities(votes, weights)
     inputs = features(kinds, votes)
     decided = 1 / (1 + np.exp(-inputs @ train_classifier(inputs, chance, weights)))
-    return sorted(f"{k}:{v}" for (k, v, _), p in zip(patterns, decided) if p >= least and "+" in v)
+    return sorted(f"{k}:{v}" for (k, v, _), p in zip(patterns, decided) if p >= least and "+" in v[:LENGTH_VOTE] + v[LENGTH_VOTE + 1 :])
 
 
 def scan_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -16,7 +16,7 @@ from collections import Counter
 
 from pyspark.sql import DataFrame
 
-from .spans import in_order, scan_documents
+from .spans import Covered, in_order, scan_documents
 
 KINDS = ("assign", "access", "hex", "literal")
 
@@ -109,8 +109,8 @@ def find_secrets(text: str) -> list[tuple[str, int, int, bool]]:
     spans += [("access", *m.span(), True) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     spans += [("hex", *m.span(), True) for m in HEX.finditer(text)]
     if "=" in text or ":" in text:
-        covered = [s[1:3] for s in spans]
-        spans += [("literal", a, b, False) for a, b in sensitive_literals(text) if not any(x <= a and b <= y for x, y in covered)]
+        covered = Covered(s[1:3] for s in spans)
+        spans += [("literal", a, b, False) for a, b in sensitive_literals(text) if not covered.holds(a, b)]
     return in_order(spans, KINDS)
 
 

@@ -5,7 +5,9 @@ one of the fixed patterns found it (``base``) or the scanner's own method added
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -14,6 +16,25 @@ from pyspark.sql import functions as F
 SPAN = "array<struct<kind:string,start:int,end:int,base:boolean>>"
 
 
+class Covered:
+    """Stretches of a text that are already taken, for lookups that don't visit them all."""
+
+    def __init__(self, stretches: Iterable[tuple[int, int]]):
+        ordered = sorted(stretches)
+        self.starts = [start for start, _ in ordered]
+        self.ends = list(accumulate((end for _, end in ordered), max))
+
+    def holds(self, start: int, end: int) -> bool:
+        """Whether one stretch holds all of this one."""
+        i = bisect_right(self.starts, start)
+        return i > 0 and self.ends[i - 1] >= end
+
+    def meets(self, start: int, end: int) -> bool:
+        """Whether a stretch overlaps this one."""
+        i = bisect_left(self.starts, end)
+        return i > 0 and self.ends[i - 1] > start
+
+
 def scan_documents(docs: DataFrame, id_col: str, text_col: str, find: Callable[[str], list[tuple]], item: str = SPAN) -> DataFrame:
     """Apply ``find`` to every whole text and return ``id_col`` with its ``spans``.
 

@@ -10,11 +10,11 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ledgerflow.llm import similar_documents as similar
-from ledgerflow.operators.components import connected_components
 from ledgerflow.llm.decontamination import covered_words, find_contamination
 from ledgerflow.llm.language import identify_language, learn_languages
 from ledgerflow.llm.lines import remove_repeated_passages
 from ledgerflow.llm.packing import best_fit_decreasing, id_bytes, pack_documents
+from ledgerflow.operators.components import connected_components
 
 DOCUMENT = "doc_id long, text string, n_shingles string, id string, words string"
 
@@ -131,6 +131,17 @@ def test_pipeline_keeps_rows_without_id_and_one_row_of_each_id(spark):
     assert plain(corpus_pipeline.keep_one_of_similar(spark, cleaned, "")) == sorted(expected[:4], key=str)
 
 
+def test_pipeline_keeps_unlabelled_documents_and_fills_their_language(spark):
+    rng = random.Random(23)
+    words = {"de": "der die und nicht wir haben ein haus garten".split(), "en": "the and not we have a house garden with".split()}
+    made = lambda lang: " ".join(rng.choices(words[lang], k=30))
+    rows = [(i, made(x), x) for i, x in enumerate(["de", "en"] * 20)] + [(100, made("de"), None), (101, made("en"), None), (102, "123 !", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept == {i: lang for i, _, lang in rows[:40]} | {100: "de", 101: "en"}
+    assert corpus_pipeline.keep_known_languages(spark, docs.where("lang is null"), "").count() == 3
+
+
 @pytest.mark.parametrize("line_words", [11, 15, 19])
 def test_repeated_passages_of_short_lines_go(spark, line_words):
     rng = random.Random(line_words)

@@ -1,5 +1,6 @@
 """Scanners, page extraction and vectors. Credentials, people and pages are made up for the tests."""
 
+import random
 import re
 
 import numpy as np
@@ -8,6 +9,7 @@ from ledgerflow.llm import pages
 from ledgerflow.llm.licences import TEMPLATES, find_licences
 from ledgerflow.llm.personal_data import accepted_patterns, candidates, emails, fixed_spans
 from ledgerflow.llm.secrets import find_secrets, scan_secrets
+from ledgerflow.llm.spans import Covered
 from ledgerflow.llm.vectors import near_duplicate_vectors
 
 
@@ -143,3 +145,36 @@ def test_vector_links_equal_brute_force(spark):
     table = spark.createDataFrame(list(enumerate(vectors + odd)), "vec_id long, embedding array<double>")
     got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(table, block_vectors=60).collect()}
     assert got == expected
+
+
+def test_votes_found_decide_what_is_personal():
+    patterns = "0+000000 0+00+000 0+000+00 0+0000-0 0-00+000 0+00+0-0 ++000000 0+00++00 -+000000".split()
+    often = lambda *powers: [("number", v, 10**n) for v, n in zip(patterns, powers)]
+    trusted, doubted = accepted_patterns(often(1, 4, 6, 6, 6, 0, 2, 0, 3)), accepted_patterns(often(4, 0, 2, 4, 6, 4, 2, 0, 4))
+    assert "number:0+000+00" in trusted and "number:0+000+00" not in doubted
+    assert not {"number:0+000000", "number:0+0000-0"} & {*trusted, *doubted}  # a length alone is no evidence
+
+
+def test_covered_stretches_equal_a_plain_search():
+    rng = random.Random(8)
+    stretches = [(a, a + rng.randrange(1, 9)) for a in rng.sample(range(200), 30)]
+    covered = Covered(stretches)
+    for a in range(210):
+        for b in range(a + 1, a + 8):
+            assert covered.holds(a, b) == any(x <= a and b <= y for x, y in stretches)
+            assert covered.meets(a, b) == any(x < b and a < y for x, y in stretches)
+
+
+def test_many_notices_in_one_text():
+    line = "Some words of a made-up file. Released under the MIT License.\n"
+    found = find_licences(line * 1200)
+    assert len(found) == 1200 and {f[0] for f in found} == {"MIT"}
+    assert all(i * len(line) <= f[1] < f[2] <= (i + 1) * len(line) for i, f in enumerate(found))
+
+
+def test_pages_inside_a_form_keep_their_text(spark):
+    article = " ".join(f"word{i}" for i in range(60))
+    page = f"<html><body><form action='/'><div class='nav'><a href='/'>Home</a></div><div><p>{article}</p></div><form><input>Sign up</form></form></body></html>"
+    shop = f"<html><body><div><p>{article}</p></div><form>Your e-mail address <button>Send</button></form></body></html>"
+    table = spark.createDataFrame([(1, page), (2, shop)], "page_id long, html string")
+    assert {r.page_id: r.text for r in pages.extract_main_text(table).collect()} == {1: article, 2: article}
