@@ -24,10 +24,16 @@ def with_key(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; the others keep their columns."""
+    """Drop documents without a recognisable language; the others get the language found where theirs is missing.
+
+    Where no document is labelled, no language can be learned and all documents stay."""
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs
     keyed = with_key(docs)
-    rejected = identify_language(keyed, learn_languages(docs), id_col="row_key").where(F.col("lang_pred") == UNDETERMINED)
-    return keyed.join(rejected.select("row_key"), "row_key", "left_anti").select(*docs.columns)
+    found = identify_language(keyed, model, id_col="row_key").groupBy("row_key").agg(F.min("lang_pred").alias("lang_pred"))
+    known = keyed.join(found, "row_key").where(F.col("lang_pred") != UNDETERMINED)
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
