@@ -13,8 +13,9 @@ from ..functions.dates import days_between
 from ..operators.quality import count_rules, rules_to_rows
 from ..plans import calculation_inputs as ci
 from ..plans.calculation_reconcile import reconcile_documents
+from ..plans.calculation_types import attribute_types, write_typed
 from ..session import run_folder, small_frame
-from ..sources.sinks import write_full_refresh
+from ..sources.sinks import stage, write_full_refresh
 from ..sources.tables import read_named, table_path
 
 AUTO_START = dt.date(2024, 1, 1)
@@ -91,6 +92,15 @@ def load_calculation_inputs_range(spark: SparkSession, tables_dir: str) -> DataF
     return ci.load_calculation_inputs(spark, target, _calculations(spark, tables_dir), "m", *RANGE)
 
 
+def type_calculation_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the table left by the load of 2024-06-01 .. 2024-06-15 with real column types, and return
+    the type and the value counts of each attribute."""
+    table = load_calculation_inputs_range(spark, tables_dir)
+    types = stage(attribute_types(table), "attribute-types")
+    write_typed(table, {r.attribute: r.type for r in types.collect()}, f"{run_folder(spark, 'type_calculation_inputs')}/typed")
+    return types
+
+
 def merge_calculation_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the staged batch of 2024-06-01 .. 2024-06-15 into a copy of the target."""
     target_path = working_target(spark, tables_dir, "merge_calculation_inputs")

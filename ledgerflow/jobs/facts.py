@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from ..functions.dates import refresh_months
 from ..plans import fact_export as fx
+from ..plans.game_affinity import game_affinity as shared_players
 from ..plans.player_cohorts import retention_cohorts
 from ..session import run_folder, small_frame
 from ..sources.shards import shard_inventory
@@ -165,3 +166,20 @@ SELECT cohort_month, month, any_value(cohort_players) AS cohort_players, count(*
   count(*) / any_value(cohort_players) AS retention, CAST(sum(ggr_eur) AS DECIMAL(28, 2)) AS ggr_eur
 FROM months JOIN cohorts USING (player_id) JOIN sizes USING (cohort_month) GROUP BY 1, 2
 """
+
+
+def game_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of games with common players, as a basis for recommendations."""
+    return shared_players(read_named(spark, tables_dir, "fact_overview"))
+
+
+GAME_AFFINITY_SQL = """
+WITH played AS (SELECT DISTINCT player_id, game_id FROM fact_overview WHERE player_id IS NOT NULL AND game_id IS NOT NULL),
+players AS (SELECT game_id, count(*) AS n FROM played GROUP BY 1),
+pairs AS (
+  SELECT a.game_id AS game_a, b.game_id AS game_b, count(*) AS shared_players
+  FROM played a JOIN played b ON a.player_id = b.player_id AND a.game_id < b.game_id GROUP BY 1, 2
+)
+SELECT game_a, game_b, shared_players, a.n AS players_a, b.n AS players_b, shared_players / (a.n + b.n - shared_players) AS similarity
+FROM pairs JOIN players a ON a.game_id = game_a JOIN players b ON b.game_id = game_b
+"""

@@ -13,6 +13,7 @@ from ..functions.dates import days_between
 from ..plans import round_load as rl
 from ..plans.round_repair import repair_rounds
 from ..plans.session_anomalies import anomaly_scores
+from ..plans.session_spells import play_spells
 from ..session import run_folder
 from ..sources.schemas import ROUND_TARGET_COLUMNS
 from ..sources.tables import read_named
@@ -378,3 +379,24 @@ UNION ALL BY NAME
 SELECT * FROM staged_rounds s
 WHERE NOT EXISTS (SELECT 1 FROM differing d WHERE d.setup = s.setup AND d.date = s.date)
 """
+
+
+def session_play_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spells of play of every session, cut at breaks of more than 30 minutes."""
+    return play_spells(read_named(spark, tables_dir, "game_rounds"))
+
+
+SESSION_PLAY_SPELLS_SQL = """
+WITH ordered AS (
+  SELECT *, lag(created_at) OVER (PARTITION BY session_id ORDER BY created_at) AS previous
+  FROM game_rounds WHERE session_id IS NOT NULL AND created_at IS NOT NULL
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE previous IS NULL OR created_at > previous + INTERVAL 30 MINUTE)
+    OVER (PARTITION BY session_id ORDER BY created_at) AS spell
+  FROM ordered
+)
+SELECT session_id, spell, min(created_at) AS started_at, max(created_at) AS ended_at, count(*) AS rounds,
+  CAST(sum(total_bet) AS DECIMAL(38, 2)) AS total_bet, CAST(sum(win) AS DECIMAL(38, 2)) AS win
+FROM numbered GROUP BY 1, 2
+"""

@@ -279,6 +279,12 @@ def cell_map(names: Sequence[str]) -> Column:
     return F.from_json(F.to_json(F.expr(f"struct({', '.join(map(quoted, names))})")), "map<string,string>")
 
 
+def known_cells(table: DataFrame) -> DataFrame:
+    """A wide table's rows with only their filled cells, as a map: equal rows stay equal when columns are added."""
+    cells = F.map_filter(cell_map(attribute_columns(table.columns)), lambda _, value: value != NOT_APPLICABLE)
+    return table.select(*CALCULATION_KEY_COLUMNS, cells.alias("cells"))
+
+
 def spread_cells(rows: DataFrame, cells: str, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
     """A map of attributes as one column per name; what it lacks or holds empty is 'not applicable'.
 

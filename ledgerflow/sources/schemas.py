@@ -39,6 +39,10 @@ def _struct(spec: str) -> T.StructType:
 FACT_LEADS = _struct(
     "lead_id BIGINT, person_id BIGINT, status STRING, kafka_created TIMESTAMP_NTZ, acquisitionId STRING"
 )
+LEAD_TOUCHES = _struct(
+    "touch_id BIGINT, lead_id BIGINT, touched_at TIMESTAMP_NTZ, channel STRING, inbound BOOLEAN, "
+    "answered BOOLEAN, topic STRING, seconds BIGINT"
+)
 DIM_PERSONS = _struct(
     "person_id BIGINT, sourceId STRING, country STRING, nationality STRING, ageGroup STRING, "
     "gender STRING, locale STRING"

@@ -87,6 +87,25 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the whole partitioned table at ``path`` with ``df``, keeping the old rows until all new
+    ones are written.
+
+    A full overwrite deletes the old files first, so a failed write would lose them. Here new files only
+    take their partitions' places once all are complete, and partitions that ended are emptied last."""
+    spark = df.sparkSession
+    staged = stage(df, "replace-partitions")
+    stored = read_if_exists(spark, path, df.schema)
+    overwrite_partitions(staged, path, partition_by)
+    if stored is None:
+        return
+    present = read_if_exists(spark, path, df.schema).select(*partition_by).distinct()
+    *outer, last = partition_by
+    for row in present.exceptAll(staged.select(*partition_by).distinct()).collect():
+        folder = "/".join([path.rstrip("/"), *[f"{c}={row[c]}" for c in outer]])
+        empty_partitions(spark, df.schema, folder, last, [row[last]])
+
+
 def empty_partitions(spark: SparkSession, df_schema, path: str, column: str, values: Sequence[str]) -> None:
     """Overwrite the partitions ``column=value`` of ``path`` with nothing, so they are no longer listed.
 

@@ -46,6 +46,7 @@ def read_named(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     after checking that the stored schema agrees with it."""
     declared = {
         "fact_leads": schemas.FACT_LEADS,
+        "lead_touches": schemas.LEAD_TOUCHES,
         "dim_persons": schemas.DIM_PERSONS,
         "raw_sales_agent": schemas.RAW_SALES_AGENT,
         "tenant_setups": schemas.TENANT_SETUPS,

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "tenant_setups", "game_rounds", "staged_rounds", "dim_persons", "fact_leads",
-    "raw_sales_agent", "calculations", "calculation_inputs", "fact_overview",
+    "raw_sales_agent", "calculations", "calculation_inputs", "fact_overview", "lead_touches",
 ]
 
 

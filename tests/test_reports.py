@@ -11,8 +11,10 @@ from ledgerflow.jobs import agents, calculations, facts, leads, rounds
 from ledgerflow.operators.components import connected_components
 from ledgerflow.operators.medians import exact_medians
 from ledgerflow.plans import agent_identity, round_load, round_repair
+from ledgerflow.plans.game_affinity import shared_counts
 from ledgerflow.plans.calculation_inputs import accepted_documents
 from ledgerflow.plans.calculation_reconcile import reconcile_documents
+from ledgerflow.plans.session_spells import play_spells
 from ledgerflow.sources.tables import read_named
 
 from .compare import assert_same_rows, duck
@@ -22,6 +24,9 @@ WITH_SQL = [
     (leads.lead_response_times, leads.LEAD_RESPONSE_TIMES_SQL),
     (agents.agent_monthly_headcount, agents.AGENT_MONTHLY_HEADCOUNT_SQL),
     (facts.player_retention_cohorts, facts.PLAYER_RETENTION_COHORTS_SQL),
+    (facts.game_affinity, facts.GAME_AFFINITY_SQL),
+    (leads.lead_channel_credit, leads.LEAD_CHANNEL_CREDIT_SQL),
+    (rounds.session_play_spells, rounds.SESSION_PLAY_SPELLS_SQL),
 ]
 
 
@@ -150,3 +155,22 @@ def test_reconcile_finds_all_states(spark):
 def test_reconcile_after_a_whole_load(spark, sf001):
     counts = {r.state: r["count"] for r in calculations.reconcile_calculation_inputs(spark, sf001).groupBy("state").count().collect()}
     assert counts["missing"] > 0 and counts["stale"] > 0
+
+
+def test_shared_players_across_blocks(spark):
+    """Made-up players, one of them of every game, with sets cut into blocks of three games."""
+    rng = random.Random(8)
+    played = {p: set(rng.sample(range(20), rng.randrange(1, 9))) for p in range(40)} | {99: set(range(20))}
+    rows = [(p, g) for p, games in played.items() for g in games] * 2 + [(None, 1), (5, None)]
+    facts_rows = spark.createDataFrame(rows, "player_id long, game_id long").repartition(5)
+    got = {(r.game_a, r.game_b): r.shared_players for r in shared_counts(facts_rows, block_games=3).collect()}
+    assert got == {(a, b): sum({a, b} <= games for games in played.values()) for a in range(20) for b in range(a, 20)}
+
+
+def test_spells_end_after_more_than_the_break(spark):
+    start = dt.datetime(1969, 12, 31, 23, 10)  # times before 1970 count backwards
+    offsets = [0, 30, 30, 60, 90.0001, 91, 200]
+    rows = [(b"s", start + dt.timedelta(minutes=m), 1) for m in offsets] + [(None, start, 1), (b"t", None, 1)]
+    table = spark.createDataFrame(rows, "session_id binary, created_at timestamp_ntz, bet int")
+    found = play_spells(table.selectExpr("session_id", "created_at", "cast(bet as decimal(38,2)) total_bet", "cast(null as decimal(38,2)) win"))
+    assert [(r.spell, r.rounds, int(r.total_bet), r.win) for r in found.orderBy("spell").collect()] == [(1, 4, 4, None), (2, 2, 2, None), (3, 1, 1, None)]
