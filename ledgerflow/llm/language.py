@@ -26,7 +26,6 @@ from ..sources.sinks import stage
 
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]{1,24}")  # longer runs of letters are scored in stretches of 24
-LONGEST_PIECE = 12
 OUTSIDE_VOCABULARY = 1e-7
 REMEMBERED_WORDS = 300_000
 TEXTS_AT_ONCE = 500  # bounds the memory for split texts
@@ -42,7 +41,8 @@ class Vocabulary:
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
-        self.pieces = sorted(p for p in pieces if WORD.fullmatch(p.removeprefix("▁")) and len(p) <= LONGEST_PIECE)
+        self.pieces = sorted(p for p in pieces if WORD.fullmatch(p.removeprefix("▁")))
+        self.longest = max(map(len, self.pieces))
         self.keys = np.zeros(8 * 2 ** len(self.pieces).bit_length(), dtype=np.uint64)
         self.numbers = np.zeros(len(self.keys), dtype=np.int32)
         for number, piece in enumerate(self.pieces, start=1):
@@ -92,7 +92,7 @@ def segments(words: list[str], pieces: Vocabulary) -> dict[tuple[int, int], np.n
     found = {}
     for i in range(size):
         key = np.zeros(len(words), dtype=np.uint64)
-        for j in range(i + 1, min(size, i + LONGEST_PIECE) + 1):
+        for j in range(i + 1, min(size, i + pieces.longest) + 1):
             key = pieces.extend(key, characters[j - 1])
             numbers = pieces.find(key)
             if j == i + 1:

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from ledgerflow.llm import similar_documents as similar
 from ledgerflow.llm.decontamination import covered_words, find_contamination
-from ledgerflow.llm.language import identify_language, learn_languages
+from ledgerflow.llm.language import LanguageModel, identify_language, learn_languages, vocabulary
 from ledgerflow.llm.lines import remove_repeated_passages
 from ledgerflow.llm.packing import best_fit_decreasing, id_bytes, pack_documents
 from ledgerflow.operators.components import connected_components
@@ -206,3 +206,24 @@ def test_languages_of_held_out_documents(spark, tokenizers):
     assert [got[i] for i in range(3)] == [("und", 0.0)] * 3
     assert [got[i][0] for i in range(3, 43)] == ["aa"] * 20 + ["bb"] * 20
     assert all(0 < got[i][1] <= 1 for i in range(3, 43))
+
+
+def test_word_scores_sum_all_segmentations(tokenizers):
+    path = f"{tokenizers}/piece_bpe_32k.model"
+    pieces = vocabulary(path).pieces
+    numbers = {piece: i for i, piece in enumerate(pieces, start=1)}
+    chances = np.random.default_rng(3).random((len(pieces) + 2, 2))
+    chances[0] = 0
+
+    def total(word):
+        """Sum over all first pieces, and all ways to cut what follows."""
+        if not word:
+            return np.ones(2)
+        known = [n for n in range(1, len(word) + 1) if n == 1 or word[:n] in numbers]
+        return sum(chances[numbers.get(word[:n], -1)] * total(word[n:]) for n in known)
+
+    longest = max(pieces, key=len)
+    assert len(longest) > 12
+    words = ["▁", "▁a", "▁being", "▁straße", "▁ñandú", "▁語", longest]
+    scores = LanguageModel(["x", "y"], np.full(2, 0.5), chances, path).score_words(words)
+    assert np.allclose(scores, [np.log(total(w)) for w in words])
